@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from issuelake.plans import analysis, gold, history, quality, reports, silver
-from issuelake.session import ensure_utc
+from issuelake import schemas
+from issuelake.plans import analysis, batch, gold, history, quality, reports, silver
+from issuelake.session import ensure_utc, new_run_dir
 from issuelake.sources import tables
+from issuelake.sources.storage import StagedWrite
 
 
 def _silver_prs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -379,3 +381,167 @@ def label_change_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label added and removed events between PR versions."""
     ensure_utc(spark)
     return history.label_change_events(_silver_prs(spark, tables_dir))
+
+
+# ---------------------------------------------------------------------------
+# Stored warehouse jobs.
+
+
+def _warehouse(spark: SparkSession, warehouse: str | None, purpose: str) -> batch.Warehouse:
+    return batch.Warehouse(warehouse or new_run_dir(spark, purpose))
+
+
+def _load_one_table(spark, tables_dir, table, load_day, warehouse, purpose) -> DataFrame:
+    ensure_utc(spark)
+    prs, iss = _raw(spark, tables_dir)
+    day = load_day or _last_export_day(spark, tables_dir)
+    wh = _warehouse(spark, warehouse, purpose)
+    if table == batch.ISSUES:
+        batch.load_days(spark, wh, [day], raw_issues=iss, tables=[table])
+    else:
+        batch.load_days(spark, wh, [day], raw_prs=prs, tables=[table])
+    return batch.read_silver(spark, wh, table, [day])
+
+
+def load_pull_requests_day(spark: SparkSession, tables_dir: str, load_day=None, warehouse: str | None = None) -> DataFrame:
+    """Load one export day (the last by default) of PRs into its silver partition; return it."""
+    return _load_one_table(spark, tables_dir, batch.PULL_REQUESTS, load_day, warehouse, "load-prs")
+
+
+def load_issues_day(spark: SparkSession, tables_dir: str, load_day=None, warehouse: str | None = None) -> DataFrame:
+    """Load one export day (the last by default) of issues into its silver partition; return it."""
+    return _load_one_table(spark, tables_dir, batch.ISSUES, load_day, warehouse, "load-issues")
+
+
+def load_pr_labels_day(spark: SparkSession, tables_dir: str, load_day=None, warehouse: str | None = None) -> DataFrame:
+    """Load one export day (the last by default) of label assignments; return the partition."""
+    return _load_one_table(spark, tables_dir, batch.PULL_REQUESTS_LABELS, load_day, warehouse, "load-labels")
+
+
+def build_label_metrics(spark: SparkSession, tables_dir: str, run_day=None, warehouse: str | None = None) -> DataFrame:
+    """Replace the label metrics table from the label rows of every export day; return it."""
+    ensure_utc(spark)
+    wh = _warehouse(spark, warehouse, "label-metrics")
+    day = run_day or _last_export_day(spark, tables_dir)
+    writer = StagedWrite(spark, f"{wh.staging}/labels")
+    try:
+        staged = writer.stage(gold.label_metrics(_silver_labels(spark, tables_dir), day), schemas.LABEL_METRICS)
+        writer.check(staged, "labels_metrics", schemas.required_columns(schemas.LABEL_METRICS), schemas.LABEL_METRICS_KEY)
+        writer.publish_table(staged, wh.gold("labels_metrics"))
+    finally:
+        writer.cleanup()
+    return batch.read_gold(spark, wh, "labels_metrics")
+
+
+def build_pr_metrics(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Replace the pull-request metrics table from every export day; return it."""
+    ensure_utc(spark)
+    wh = _warehouse(spark, warehouse, "pr-metrics")
+    writer = StagedWrite(spark, f"{wh.staging}/metrics")
+    try:
+        staged = writer.stage(_metrics(spark, tables_dir), schemas.PR_METRICS)
+        writer.check(staged, "pull_requests_metrics", schemas.required_columns(schemas.PR_METRICS), schemas.PR_METRICS_KEY)
+        writer.publish_table(staged, wh.gold("pull_requests_metrics"))
+    finally:
+        writer.cleanup()
+    return batch.read_gold(spark, wh, "pull_requests_metrics")
+
+
+def run_daily_batch(spark: SparkSession, tables_dir: str, load_day=None, warehouse: str | None = None) -> DataFrame:
+    """Run the daily batch for ``load_day`` (the last export day by default).
+
+    On a new warehouse the earlier days are first loaded by the backfill, as
+    their own daily batches would have done, so the returned metrics cover
+    every day up to ``load_day``.
+    """
+    ensure_utc(spark)
+    prs, iss = _raw(spark, tables_dir)
+    wh = _warehouse(spark, warehouse, "daily")
+    day = str(load_day or _last_export_day(spark, tables_dir))
+    earlier = [d for d in batch.export_days(prs, iss) if d < day]
+    loaded = batch.completed_days(spark, wh, "backfill")
+    todo = [d for d in earlier if d not in loaded]
+    if todo:
+        batch.load_days(spark, wh, todo, prs, iss)
+        batch._record_days(spark, wh, "backfill", todo)
+    return batch.run_daily_batch(spark, wh, prs, iss, day)
+
+
+def backfill_all_days(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Load every export day, resuming after a stop, rebuild gold; return rows per day and table."""
+    ensure_utc(spark)
+    prs, iss = _raw(spark, tables_dir)
+    return batch.backfill_all_days(spark, _warehouse(spark, warehouse, "backfill"), prs, iss)
+
+
+def snapshots_in_range(
+    spark: SparkSession, tables_dir: str, from_day=None, to_day=None, warehouse: str | None = None
+) -> DataFrame:
+    """Silver PR snapshots of the load days in [from_day, to_day] (all days by default)."""
+    ensure_utc(spark)
+    prs = tables.pr_exports(spark, tables_dir)
+    wh = _warehouse(spark, warehouse, "snapshots")
+    days = [str(r[0]) for r in prs.select("export_day").distinct().collect() if r[0] is not None]
+    batch.load_days(spark, wh, days, raw_prs=prs, tables=[batch.PULL_REQUESTS])
+    lo = str(from_day or min(days))
+    hi = str(to_day or max(days))
+    stored = batch.read_silver(spark, wh, batch.PULL_REQUESTS)
+    return stored.where((F.col("integrated_at") >= F.lit(lo).cast("date")) & (F.col("integrated_at") <= F.lit(hi).cast("date")))
+
+
+def _merge_all(spark, tables_dir, table, warehouse, purpose) -> DataFrame:
+    ensure_utc(spark)
+    prs, iss = _raw(spark, tables_dir)
+    wh = _warehouse(spark, warehouse, purpose)
+    days = batch.export_days(prs, iss)
+    if table == batch.ISSUES:
+        batch.load_days(spark, wh, days, raw_issues=iss, tables=[table])
+    else:
+        batch.load_days(spark, wh, days, raw_prs=prs, tables=[table])
+    return batch.merge_days_into_current(spark, wh, table)
+
+
+def merge_current_pull_requests(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Upsert every loaded PR day into the current-state table; return it."""
+    return _merge_all(spark, tables_dir, batch.PULL_REQUESTS, warehouse, "current-prs")
+
+
+def merge_current_issues(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Upsert every loaded issue day into the current-state table; return it."""
+    return _merge_all(spark, tables_dir, batch.ISSUES, warehouse, "current-issues")
+
+
+def incremental_label_metrics(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Fold every export day's label rows into the label metrics; return the table."""
+    ensure_utc(spark)
+    prs = tables.pr_exports(spark, tables_dir)
+    wh = _warehouse(spark, warehouse, "label-increments")
+    days = [str(r[0]) for r in prs.select("export_day").distinct().collect() if r[0] is not None]
+    return batch.add_label_day(spark, wh, silver.silver_pr_labels(prs), days, max(days))
+
+
+def quarantine_bad_records(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Write the quarantine of rejected raw records by export day; return its rows."""
+    ensure_utc(spark)
+    prs, iss = _raw(spark, tables_dir)
+    wh = _warehouse(spark, warehouse, "quarantine")
+    days = batch.export_days(prs, iss)
+    writer = StagedWrite(spark, f"{wh.staging}/quarantine")
+    try:
+        staged = writer.stage(batch.quarantined_records(prs, iss), batch.QUARANTINE, partition="export_day")
+        for entity in (batch.PULL_REQUESTS, batch.ISSUES):
+            writer.publish_days(staged.where(F.col("entity") == entity), wh.quarantine(entity), "export_day", days)
+    finally:
+        writer.cleanup()
+    return batch.read_quarantine(spark, wh).select(
+        "entity", "export_day", "export_file", "id", "number", "raw_created_at", "reason"
+    )
+
+
+def pr_state_history(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Store the PR state history table rebuilt from every day; return it."""
+    ensure_utc(spark)
+    wh = _warehouse(spark, warehouse, "history")
+    path = f"{wh.root}/gold/pr_state_history"
+    history.pr_state_history(_silver_prs(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -146,7 +146,7 @@ def load_days(
             if build is None:
                 continue
             schema = SILVER_SCHEMAS[table]
-            df = writer.stage(build(), schema, partition="integrated_at")
+            df = writer.stage(build(), schema, partition="integrated_at", rebalance=len(days) > 1)
             writer.check(
                 df,
                 table,
@@ -158,7 +158,9 @@ def load_days(
             staged[table] = df
         rejected = None
         if prs is not None or iss is not None:
-            rejected = writer.stage(quarantined_records(prs, iss), QUARANTINE, partition="export_day")
+            rejected = writer.stage(
+                quarantined_records(prs, iss), QUARANTINE, partition="export_day", rebalance=len(days) > 1
+            )
         for table, df in staged.items():
             writer.publish_days(df, wh.silver(table), "integrated_at", days)
         if rejected is not None:
@@ -233,13 +235,19 @@ def export_days(raw_prs: DataFrame, raw_issues: DataFrame) -> list[str]:
 
 def completed_days(spark: SparkSession, wh: Warehouse, job: str) -> set[str]:
     """Days a resumable job recorded as fully loaded."""
-    return {name.split("=", 1)[1] for name in list_subfolders(spark, wh.progress(job)) if name.startswith("day=")
-            and path_exists(spark, f"{wh.progress(job)}/{name}/{SUCCESS_MARKER}")}
+    root = wh.progress(job)
+    batches = [f"{root}/{name}" for name in list_subfolders(spark, root)
+               if path_exists(spark, f"{root}/{name}/{SUCCESS_MARKER}")]
+    if not batches:
+        return set()
+    rows = spark.read.schema("day string").json(batches).distinct().collect()
+    return {r[0] for r in rows}
 
 
 def _record_days(spark: SparkSession, wh: Warehouse, job: str, days: Sequence[str]) -> None:
-    for day in days:
-        spark.createDataFrame([(day,)], "day string").write.mode("overwrite").json(f"{wh.progress(job)}/day={day}")
+    """Record a finished batch of days with one small write."""
+    marker = f"{wh.progress(job)}/batch-{uuid.uuid4().hex[:12]}"
+    spark.createDataFrame([(d,) for d in days], "day string").coalesce(1).write.mode("overwrite").json(marker)
 
 
 def silver_row_counts(spark: SparkSession, wh: Warehouse) -> DataFrame:

@@ -75,6 +75,16 @@ def read_table(spark: SparkSession, root: str, schema: T.StructType) -> DataFram
     return spark.read.schema(schema).parquet(root)
 
 
+def rebalanced(df: DataFrame, partition: str) -> DataFrame:
+    """Group rows by the output partition before a partitioned write.
+
+    The rebalance hint lets adaptive execution coalesce small days into few
+    files and split a large day across many tasks, so each day gets files of
+    the advisory size instead of one small file per task and day.
+    """
+    return df.hint("rebalance", partition)
+
+
 class StagedWrite:
     """Rows written to a staging folder, checked, then published.
 
@@ -87,8 +97,17 @@ class StagedWrite:
         self.staging_root = staging_root.rstrip("/")
         self._staged: list[str] = []
 
-    def stage(self, df: DataFrame, schema: T.StructType, partition: str | None = None) -> DataFrame:
+    def stage(
+        self, df: DataFrame, schema: T.StructType, partition: str | None = None, rebalance: bool = False
+    ) -> DataFrame:
+        """Write ``df`` to a new staging folder and return it read back with ``schema``.
+
+        ``rebalance`` groups rows by ``partition`` first; worth its shuffle
+        when many days are written at once.
+        """
         path = f"{self.staging_root}/{uuid.uuid4().hex}"
+        if partition and rebalance:
+            df = rebalanced(df, partition)
         writer = df.write.mode("overwrite")
         if partition:
             writer = writer.partitionBy(partition)
@@ -127,8 +146,9 @@ class StagedWrite:
         )
         empty = staged.limit(0).drop(partition)
         for day in days:
-            if day_literal(day) not in present:
-                empty.write.mode("overwrite").parquet(f"{root}/{partition}={day_literal(day)}")
+            folder = f"{root}/{partition}={day_literal(day)}"
+            if day_literal(day) not in present and path_exists(self.spark, folder):
+                empty.write.mode("overwrite").parquet(folder)
 
     def publish_table(self, staged: DataFrame, root: str) -> None:
         """Replace every row of an unpartitioned table with the staged rows."""
