@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from issuelake import schemas
 from issuelake.plans import analysis, batch, gold, history, quality, reports, silver
 from issuelake.session import ensure_utc, new_run_dir
-from issuelake.sources import tables
+from issuelake.sources import archives, landing, tables
 from issuelake.sources.storage import StagedWrite
 
 
@@ -545,3 +545,57 @@ def pr_state_history(spark: SparkSession, tables_dir: str, warehouse: str | None
     path = f"{wh.root}/gold/pr_state_history"
     history.pr_state_history(_silver_prs(spark, tables_dir)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def reference_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clusters of issues and PRs connected by '#number' references."""
+    ensure_utc(spark)
+    sp, si = _silver_prs(spark, tables_dir), _silver_issues(spark, tables_dir)
+    return analysis.reference_components(silver.current_pull_requests(sp), analysis.known_numbers(sp, si))
+
+
+# ---------------------------------------------------------------------------
+# Landed files and archives.
+
+
+def parse_pull_request_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed raw PR records from the landed export files."""
+    ensure_utc(spark)
+    return landing.parse_pull_request_files(tables.export_files(spark, tables_dir))
+
+
+def parse_issue_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed raw issue records from the landed export files."""
+    ensure_utc(spark)
+    return landing.parse_issue_files(tables.export_files(spark, tables_dir))
+
+
+def corrupt_export_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed files and JSON Lines lines that do not parse."""
+    ensure_utc(spark)
+    return landing.corrupt_export_files(tables.export_files(spark, tables_dir))
+
+
+def schema_drift_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed records whose top-level fields depart from the declared schema."""
+    ensure_utc(spark)
+    return landing.schema_drift_by_day(tables.export_files(spark, tables_dir))
+
+
+def land_zip_exports(spark: SparkSession, tables_dir: str, landing_root: str | None = None) -> DataFrame:
+    """Unpack every zipped export into landing folders; return one row per unpacked member."""
+    ensure_utc(spark)
+    root = landing_root or new_run_dir(spark, "landing")
+    members, _rejected = archives.land_zip_exports(spark, tables.export_archives(spark, tables_dir), root)
+    return members
+
+
+def register_report_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Register issues, pull_requests, pull_requests_labels and pull_requests_metrics as views.
+
+    Returns the list of views with their row counts, computed through the
+    views with Spark SQL.
+    """
+    ensure_utc(spark)
+    sp, si = _silver_prs(spark, tables_dir), _silver_issues(spark, tables_dir)
+    return reports.register_report_views(spark, si, sp, _silver_labels(spark, tables_dir), gold.pr_metrics(sp, si))

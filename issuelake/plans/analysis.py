@@ -516,3 +516,40 @@ def ingestion_latency(raw_prs: DataFrame) -> DataFrame:
     lagged = versions.withColumn("lag_days", F.datediff("export_day", F.to_date("updated_at")).cast("int"))
     return lagged.groupBy("repo_name", "export_day", "lag_days").agg(F.count(F.lit(1)).alias("versions"))
 
+
+
+# ---------------------------------------------------------------------------
+# Reference graph.
+
+# '#<digits>' not directly preceded by a letter, digit, underscore or slash.
+ISSUE_REFERENCE = r"(?<![\p{L}\p{Nd}_/])#([0-9]+)"
+
+
+def reference_edges(current_prs: DataFrame, known: DataFrame) -> DataFrame:
+    """Links from each current PR to every known number its body references in its repository."""
+    refs = current_prs.select(
+        "repo_name",
+        F.col("number").cast("bigint").alias("src"),
+        F.explode(F.regexp_extract_all(F.col("body"), F.lit(ISSUE_REFERENCE), 1)).alias("ref"),
+    ).select("repo_name", "src", F.col("ref").try_cast("bigint").alias("dst"))
+    targets = known.select("repo_name", F.col("number").alias("dst"))
+    return refs.where(F.col("dst").isNotNull()).join(targets, ["repo_name", "dst"]).select("repo_name", "src", "dst")
+
+
+def reference_components(current_prs: DataFrame, known: DataFrame) -> DataFrame:
+    """Issues and PRs grouped into connected clusters through '#number' references.
+
+    One row per node of a cluster of two or more nodes, with the cluster's
+    least number and its size.
+    """
+    from issuelake.operators.graph import connected_components
+
+    comps = connected_components(known, reference_edges(current_prs, known), "repo_name", "number")
+    sizes = comps.groupBy("repo_name", "component").agg(F.count(F.lit(1)).alias("component_size"))
+    joined = comps.join(sizes, ["repo_name", "component"]).where(F.col("component_size") >= 2)
+    return joined.select(
+        "repo_name",
+        "number",
+        F.col("component").alias("component_min_number"),
+        F.col("component_size").cast("bigint"),
+    )
