@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from issuelake import schemas
-from issuelake.plans import analysis, batch, gold, history, quality, reports, silver
-from issuelake.session import ensure_utc, new_run_dir
+from issuelake.plans import analysis, batch, gold, history, models, quality, reports, silver
+from issuelake.session import ensure_utc, new_run_dir, shared_dir
 from issuelake.sources import archives, landing, tables
 from issuelake.sources.storage import StagedWrite
 
@@ -550,6 +550,7 @@ def pr_state_history(spark: SparkSession, tables_dir: str, warehouse: str | None
 def reference_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clusters of issues and PRs connected by '#number' references."""
     ensure_utc(spark)
+    shared_dir(spark)
     sp, si = _silver_prs(spark, tables_dir), _silver_issues(spark, tables_dir)
     return analysis.reference_components(silver.current_pull_requests(sp), analysis.known_numbers(sp, si))
 
@@ -599,3 +600,30 @@ def register_report_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     ensure_utc(spark)
     sp, si = _silver_prs(spark, tables_dir), _silver_issues(spark, tables_dir)
     return reports.register_report_views(spark, si, sp, _silver_labels(spark, tables_dir), gold.pr_metrics(sp, si))
+
+
+# ---------------------------------------------------------------------------
+# Models.
+
+
+def merge_outcome_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train the merge-outcome classifier on closed PRs; return merge probabilities of open PRs."""
+    ensure_utc(spark)
+    features = models.pr_features(_current_raw(spark, tables_dir))
+    return models.merge_outcome_predictions(features, models.train_merge_outcome(features))
+
+
+def lead_time_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train the hours-to-close regression on closed PRs; return predictions for open PRs."""
+    ensure_utc(spark)
+    features = models.pr_features(_current_raw(spark, tables_dir))
+    return models.lead_time_predictions(features, models.train_lead_time(features))
+
+
+def label_suggestion_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train label suggestions on labelled PRs and issues; return top-3 labels for unlabelled ones."""
+    ensure_utc(spark)
+    prs, iss = _raw(spark, tables_dir)
+    items = models.labelled_texts(silver.current_raw_pull_requests(prs), silver.current_raw_issues(iss))
+    suggester = models.train_label_suggester(items)
+    return models.suggest_labels(suggester, items.where(F.size("label_names") == 0))

@@ -88,6 +88,7 @@ def prepare_issues(raw: DataFrame) -> DataFrame:
         F.col("number"),
         F.col("id"),
         F.col("title"),
+        F.col("body"),
         repo_from_repository_url("repository_url").alias("repo_name"),
         F.col("milestone"),
         F.col("labels"),
@@ -222,3 +223,18 @@ def current_raw_pull_requests(raw: DataFrame) -> DataFrame:
         ["id"],
         newest_first("updated_at", "export_day", "__fp"),
     ).drop("__fp")
+
+
+def current_raw_issues(raw: DataFrame) -> DataFrame:
+    """For each (repo_name, number), the raw issue row that is its current version.
+
+    Rows without a parseable repository or a number are ignored. Order:
+    greatest parsed updated_at (NULL lowest), latest export day, then id.
+    Keeps the body and the labels array.
+    """
+    prepared = prepare_issues(raw).where(F.col("repo_name").isNotNull() & F.col("number").isNotNull())
+    return latest_per_key(
+        prepared.withColumn("__fp", row_fingerprint(prepared)),
+        ["repo_name", "number"],
+        newest_first("updated_at", "export_day", "id", "__fp"),
+    ).drop("__fp")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -20,16 +21,21 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs that must store tables when the caller gives no location put them
-    under this folder, which every executor can reach.
+    under this folder, which every executor can reach, and ``checkpoint()``
+    cuts lineage into it. A session running in local mode without the
+    setting gets a temporary folder on its one machine; a cluster session
+    without it is an error, since a machine-local folder would not be shared.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; pass an explicit warehouse path "
-            "or configure a shared checkpoint folder for the cluster"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; configure a shared checkpoint folder for the cluster "
+                "or pass an explicit warehouse path"
+            )
+        configured = tempfile.mkdtemp(prefix="issuelake-")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")
 
 
