@@ -105,12 +105,33 @@ def prepare_issues(raw: DataFrame) -> DataFrame:
     return parsed.withColumn("reject_reason", _reject_reason())
 
 
-def _latest_per_day(valid: DataFrame) -> DataFrame:
+# Rows that tie on the version order (same key, update time and id) can
+# still differ in content; these columns, compared descending, then a row
+# hash make the choice repeatable.
+PR_TIE_BREAK = [
+    "additions",
+    "deletions",
+    "title",
+    "body",
+    "state",
+    "mergeable_state",
+    "draft",
+    "merged",
+    "closed_at",
+    "merged_at",
+    "milestone_number",
+    "milestone_title",
+    "export_file",
+]
+ISSUE_TIE_BREAK = ["title", "body", "state", "state_reason", "closed_at", "export_file"]
+
+
+def _latest_per_day(valid: DataFrame, tie_break: list[str]) -> DataFrame:
     """One row per (load day, repo_name, number): newest updated_at, then greatest id."""
     return latest_per_key(
         valid.withColumn("__fp", row_fingerprint(valid)),
         ["integrated_at", "repo_name", "number"],
-        newest_first("updated_at", "id", "__fp"),
+        newest_first("updated_at", "id", *tie_break, "__fp"),
     ).drop("__fp")
 
 
@@ -123,9 +144,9 @@ def silver_pull_requests(raw: DataFrame) -> DataFrame:
         prepare_pull_requests(raw)
         .where(F.col("reject_reason").isNull())
         .withColumn("integrated_at", F.col("export_day"))
-        .drop("export_day", "export_file", "user", "raw_created_at", "raw_updated_at", "reject_reason")
+        .drop("export_day", "user", "raw_created_at", "raw_updated_at", "reject_reason")
     )
-    latest = _latest_per_day(valid).withColumn("labels", labels_json("labels"))
+    latest = _latest_per_day(valid, PR_TIE_BREAK).withColumn("labels", labels_json("labels"))
     return conform(latest, schemas.SILVER_PULL_REQUESTS)
 
 
@@ -135,10 +156,10 @@ def silver_issues(raw: DataFrame) -> DataFrame:
         prepare_issues(raw)
         .where(F.col("reject_reason").isNull())
         .withColumn("integrated_at", F.col("export_day"))
-        .drop("export_day", "export_file", "raw_created_at", "raw_updated_at", "reject_reason")
+        .drop("export_day", "raw_created_at", "raw_updated_at", "reject_reason")
     )
     latest = (
-        _latest_per_day(valid)
+        _latest_per_day(valid, ISSUE_TIE_BREAK)
         .withColumn("milestone", labels_json("milestone"))
         .withColumn("labels", labels_json("labels"))
     )
@@ -221,7 +242,7 @@ def current_raw_pull_requests(raw: DataFrame) -> DataFrame:
     return latest_per_key(
         prepared.withColumn("__fp", row_fingerprint(prepared)),
         ["id"],
-        newest_first("updated_at", "export_day", "__fp"),
+        newest_first("updated_at", "export_day", *PR_TIE_BREAK, "__fp"),
     ).drop("__fp")
 
 
@@ -236,5 +257,5 @@ def current_raw_issues(raw: DataFrame) -> DataFrame:
     return latest_per_key(
         prepared.withColumn("__fp", row_fingerprint(prepared)),
         ["repo_name", "number"],
-        newest_first("updated_at", "export_day", "id", "__fp"),
+        newest_first("updated_at", "export_day", "id", *ISSUE_TIE_BREAK, "__fp"),
     ).drop("__fp")
