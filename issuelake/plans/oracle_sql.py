@@ -108,7 +108,8 @@ iss_silver AS (
     AND state IS NOT NULL AND created_at IS NOT NULL
   QUALIFY row_number() OVER (
     PARTITION BY export_day, repo_name, number
-    ORDER BY updated_at DESC NULLS LAST, id DESC, title DESC NULLS LAST, body DESC NULLS LAST,
+    ORDER BY updated_at DESC NULLS LAST, id DESC, pull_request_number DESC NULLS LAST,
+      pull_request_merged_at DESC NULLS LAST, title DESC NULLS LAST, body DESC NULLS LAST,
       state DESC NULLS LAST, state_reason DESC NULLS LAST, closed_at DESC NULLS LAST,
       export_file DESC NULLS LAST) = 1
 ),

@@ -123,7 +123,16 @@ PR_TIE_BREAK = [
     "milestone_title",
     "export_file",
 ]
-ISSUE_TIE_BREAK = ["title", "body", "state", "state_reason", "closed_at", "export_file"]
+ISSUE_TIE_BREAK = [
+    "pull_request_number",
+    "pull_request_merged_at",
+    "title",
+    "body",
+    "state",
+    "state_reason",
+    "closed_at",
+    "export_file",
+]
 
 
 def _latest_per_day(valid: DataFrame, tie_break: list[str]) -> DataFrame:
