@@ -137,18 +137,21 @@ class StagedWrite:
         A day with no staged rows is emptied, so rerunning a day that lost
         all its rows does not leave the old rows behind.
         """
-        present = {str(r[0]) for r in staged.select(partition).distinct().collect()}
+        existing = [d for d in days if path_exists(self.spark, f"{root}/{partition}={day_literal(d)}")]
         (
             staged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(partition)
             .parquet(root)
         )
+        if not existing:
+            return
+        # Days that were stored before but have no staged rows now must end empty.
+        present = {str(r[0]) for r in staged.select(partition).distinct().collect()}
         empty = staged.limit(0).drop(partition)
-        for day in days:
-            folder = f"{root}/{partition}={day_literal(day)}"
-            if day_literal(day) not in present and path_exists(self.spark, folder):
-                empty.write.mode("overwrite").parquet(folder)
+        for day in existing:
+            if day_literal(day) not in present:
+                empty.write.mode("overwrite").parquet(f"{root}/{partition}={day_literal(day)}")
 
     def publish_table(self, staged: DataFrame, root: str) -> None:
         """Replace every row of an unpartitioned table with the staged rows."""
