@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from issuelake.functions.arith import hours_between, round_ratio, seconds_between
 from issuelake.functions.parsing import linked_issue_number
-from issuelake.operators.stats import exact_median, exact_percentiles, share_of_group
+from issuelake.operators.quantiles import with_quantiles
+from issuelake.operators.stats import share_of_group
 from issuelake.plans.reports import label_distribution, milestone_lines
 
 # ---------------------------------------------------------------------------
@@ -31,27 +32,21 @@ def milestone_lines_by_repo(metrics: DataFrame) -> DataFrame:
 def lead_time_by_repo(metrics: DataFrame) -> DataFrame:
     """Per repository: PRs, closed PRs, mean and exact median hours open (unrounded)."""
     hours = F.col("pull_request_lead_time_mins") / F.lit(60.0)
-    return metrics.groupBy("repo_name").agg(
+    grouped = metrics.groupBy("repo_name").agg(
         F.count(F.lit(1)).alias("prs"),
         F.count("pull_request_lead_time_mins").alias("closed_prs"),
         F.avg(hours).alias("mean_open_hours"),
-        exact_median(hours).alias("median_open_hours"),
     )
+    return with_quantiles(grouped, metrics, ["repo_name"], hours, [0.5], ["median_open_hours"])
 
 
 def lead_time_percentiles(metrics: DataFrame) -> DataFrame:
     """Exact 50th, 90th and 99th percentile of hours open per repository."""
     hours = F.col("pull_request_lead_time_mins") / F.lit(60.0)
     closed = metrics.where(F.col("pull_request_lead_time_mins").isNotNull())
-    agg = closed.groupBy("repo_name").agg(
-        F.count(F.lit(1)).alias("closed_prs"), exact_percentiles(hours, [0.5, 0.9, 0.99]).alias("p")
-    )
-    return agg.select(
-        "repo_name",
-        "closed_prs",
-        F.col("p")[0].alias("p50_hours"),
-        F.col("p")[1].alias("p90_hours"),
-        F.col("p")[2].alias("p99_hours"),
+    counts = closed.groupBy("repo_name").agg(F.count(F.lit(1)).alias("closed_prs"))
+    return with_quantiles(
+        counts, closed, ["repo_name"], hours, [0.5, 0.9, 0.99], ["p50_hours", "p90_hours", "p99_hours"]
     )
 
 
@@ -108,20 +103,21 @@ def pr_size_outliers(metrics: DataFrame, threshold: float = 3.5, min_rows: int =
     """PRs whose total lines have |robust z| > ``threshold`` within their repository.
 
     robust_z = (total - median) / (1.4826 * MAD). The median and the median
-    absolute deviation are per-repository aggregates (one row per repository)
-    joined back on the repository; adaptive execution broadcasts them when
+    absolute deviation are exact per-repository quantiles computed without
+    gathering a repository's values in one task, joined back on the
+    repository; adaptive execution broadcasts the per-repository rows when
     small and splits a skewed repository otherwise.
     """
     sized = metrics.where(F.col("total_lines_changed").isNotNull()).select(
         "pull_requests_id", "repo_name", "total_lines_changed"
     )
-    med = sized.groupBy("repo_name").agg(
-        F.count(F.lit(1)).alias("n"), exact_median("total_lines_changed").alias("m")
-    ).where(F.col("n") >= min_rows)
+    counts = sized.groupBy("repo_name").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_rows)
+    med = with_quantiles(counts, sized, ["repo_name"], "total_lines_changed", [0.5], ["m"])
     with_med = sized.join(med, "repo_name")
-    mad = with_med.groupBy("repo_name").agg(
-        exact_median(F.abs(F.col("total_lines_changed") - F.col("m"))).alias("mad")
-    ).where(F.col("mad") > 0)
+    deviation = F.abs(F.col("total_lines_changed") - F.col("m"))
+    mad = with_quantiles(med.select("repo_name"), with_med, ["repo_name"], deviation, [0.5], ["mad"]).where(
+        F.col("mad") > 0
+    )
     scored = with_med.join(mad, "repo_name").withColumn(
         "robust_z", (F.col("total_lines_changed") - F.col("m")) / (F.lit(1.4826) * F.col("mad"))
     )
@@ -360,11 +356,10 @@ def issue_time_to_close(current_iss: DataFrame) -> DataFrame:
         F.col("created_at").isNotNull() & F.col("closed_at").isNotNull()
     )
     hours = hours_between("created_at", "closed_at")
-    return rows.groupBy("repo_name").agg(
-        F.count(F.lit(1)).alias("closed_issues"),
-        F.avg(hours).alias("mean_close_hours"),
-        exact_median(hours).alias("median_close_hours"),
+    grouped = rows.groupBy("repo_name").agg(
+        F.count(F.lit(1)).alias("closed_issues"), F.avg(hours).alias("mean_close_hours")
     )
+    return with_quantiles(grouped, rows, ["repo_name"], hours, [0.5], ["median_close_hours"])
 
 
 # ---------------------------------------------------------------------------
