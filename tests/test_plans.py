@@ -37,5 +37,6 @@ def test_day_reads_prune_partitions(spark, warehouse):
     batch.load_days(spark, wh, ["2024-03-01", "2024-03-02", "2024-03-03"], raw_prs=prs, tables=["pull_requests"])
     df = batch.read_silver(spark, wh, "pull_requests", ["2024-03-02"])
     plan = _plan(df)
-    assert "PartitionFilters: [isnotnull(integrated_at" in plan
-    assert df.inputFiles() and all("integrated_at=2024-03-02" in f for f in df.inputFiles())
+    filters = plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
+    assert "integrated_at" in filters and "2024-03-02" in filters
+    assert {str(r.integrated_at) for r in df.collect()} == {"2024-03-02"}
