@@ -627,3 +627,9 @@ def label_suggestion_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     items = models.labelled_texts(silver.current_raw_pull_requests(prs), silver.current_raw_issues(iss))
     suggester = models.train_label_suggester(items)
     return models.suggest_labels(suggester, items.where(F.size("label_names") == 0))
+
+
+def label_rejections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Label assignments the daily label load sets aside, with the first missing field."""
+    ensure_utc(spark)
+    return silver.rejected_label_rows(tables.pr_exports(spark, tables_dir))

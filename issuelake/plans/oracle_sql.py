@@ -577,6 +577,17 @@ DAILY_CHANGE_FEED_SQL = _q(
       FROM {_AS_OF} WINDOW w AS (PARTITION BY id ORDER BY export_day))
     WHERE prev_day IS NULL OR prev_updated IS DISTINCT FROM updated_at"""
 )
+LABEL_REJECTIONS_SQL = _q(
+    """SELECT integrated_at, pull_requests_id, pull_request_number, repo_name, label_id, label_name,
+      CASE WHEN pull_requests_id IS NULL THEN 'missing_pull_requests_id'
+        WHEN pull_request_number IS NULL THEN 'missing_pull_request_number'
+        WHEN repo_name IS NULL THEN 'missing_repo_name' WHEN label_id IS NULL THEN 'missing_label_id'
+        WHEN label_name IS NULL THEN 'missing_label_name' WHEN integrated_at IS NULL THEN 'missing_integrated_at'
+      END AS reason
+    FROM label_silver
+    WHERE pull_requests_id IS NULL OR pull_request_number IS NULL OR repo_name IS NULL OR label_id IS NULL
+      OR label_name IS NULL OR integrated_at IS NULL"""
+)
 
 
 def oracle_queries() -> dict[str, str]:
@@ -641,4 +652,5 @@ def oracle_queries() -> dict[str, str]:
         "missing_from_recent_exports": MISSING_FROM_RECENT_EXPORTS_SQL,
         "ingestion_latency": INGESTION_LATENCY_SQL,
         "label_change_events": LABEL_CHANGE_EVENTS_SQL,
+        "label_rejections": LABEL_REJECTIONS_SQL,
     }

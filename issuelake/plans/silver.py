@@ -208,13 +208,16 @@ def silver_pr_labels(raw: DataFrame) -> DataFrame:
 
 
 def rejected_label_rows(raw: DataFrame) -> DataFrame:
-    """Label rows the silver load sets aside, with the first missing column."""
+    """Label rows the silver load sets aside, with the first missing column as ``reason``."""
     required = schemas.required_columns(schemas.SILVER_PR_LABELS)
     reason = None
     for c in required:
         test = F.col(c).isNull()
         reason = F.when(test, f"missing_{c}") if reason is None else reason.when(test, f"missing_{c}")
-    return label_rows(raw).withColumn("reject_reason", reason).where(F.col("reject_reason").isNotNull())
+    rows = label_rows(raw).withColumn("reason", reason).where(F.col("reason").isNotNull())
+    return rows.select(
+        "integrated_at", "pull_requests_id", "pull_request_number", "repo_name", "label_id", "label_name", "reason"
+    )
 
 
 def current_pull_requests(silver_prs: DataFrame) -> DataFrame:
