@@ -3,9 +3,9 @@
 Labels start as each node's own number and every round takes the least
 label among a node and its neighbours, until no label changes. Each round is
 a join and an aggregation keyed by node, so a node with many neighbours is
-spread by adaptive skew handling, and the labels are checkpointed to the
-cluster's checkpoint folder every round so the plan never grows with the
-number of rounds.
+spread by adaptive skew handling, and each round's labels are written as a
+table in the cluster's checkpoint folder, so the plan never grows with the
+number of rounds and a lost executor only repeats the current round.
 """
 
 from __future__ import annotations
@@ -13,6 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from issuelake.session import new_run_dir
+
+
+def _written(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` once under the shared checkpoint folder and read it back, cutting lineage."""
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
 
 def connected_components(
     nodes: DataFrame, edges: DataFrame, group: str, node: str, max_rounds: int = 100
@@ -23,19 +31,18 @@ def connected_components(
     both ends within the same group (for example a repository). Edges are
     undirected. Returns (group, node, component).
     """
+    work = new_run_dir(nodes.sparkSession, "components")
     links = edges.select(group, F.col("src").alias("a"), F.col("dst").alias("b")).where(F.col("a") != F.col("b"))
     both_ways = links.unionByName(links.select(group, F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both_ways = both_ways.checkpoint()
-    labels = nodes.select(group, F.col(node).alias("n"), F.col(node).alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
+    both_ways = _written(both_ways, f"{work}/edges")
+    labels = _written(nodes.select(group, F.col(node).alias("n"), F.col(node).alias("label")).distinct(), f"{work}/labels-0")
+    for round_no in range(1, max_rounds + 1):
         offered = both_ways.join(labels.withColumnRenamed("n", "a"), [group, "a"]).select(
             group, F.col("b").alias("n"), "label"
         )
-        updated = (
-            labels.unionByName(offered)
-            .groupBy(group, "n")
-            .agg(F.min("label").alias("label"))
-            .checkpoint()
+        updated = _written(
+            labels.unionByName(offered).groupBy(group, "n").agg(F.min("label").alias("label")),
+            f"{work}/labels-{round_no}",
         )
         changed = (
             updated.alias("u")
