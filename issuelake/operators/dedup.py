@@ -16,16 +16,11 @@ from pyspark.sql import functions as F
 _RANK = "__version_rank"
 
 
-def row_fingerprint(df: DataFrame) -> Column:
-    """A 64-bit hash of every column, used as the last tie-breaker."""
-    return F.xxhash64(*[F.col(c) for c in df.columns])
-
-
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """One row per ``keys``: the first row under ``order``.
 
-    ``order`` should end with enough tie-breakers to be total; callers add
-    :func:`row_fingerprint` so reruns pick the same row.
+    ``order`` should end with enough tie-breakers for reruns to pick the same
+    row; rows still tied are interchangeable for the caller.
     """
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn(_RANK, F.row_number().over(w)).where(F.col(_RANK) == 1).drop(_RANK)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from issuelake import schemas
-from issuelake.operators.dedup import latest_per_key, newest_first, row_fingerprint
+from issuelake.operators.dedup import latest_per_key, newest_first
 from issuelake.plans import gold, silver
 from issuelake.sources.storage import (
     SUCCESS_MARKER,
@@ -306,7 +306,12 @@ def newest_version_order() -> list:
 
 
 def merge_current(
-    spark: SparkSession, root: str, incoming: DataFrame, schema: T.StructType, key: Sequence[str]
+    spark: SparkSession,
+    root: str,
+    incoming: DataFrame,
+    schema: T.StructType,
+    key: Sequence[str],
+    tie_break: Sequence[str] = (),
 ) -> DataFrame:
     """Upsert ``incoming`` silver rows into the current-state table under ``root``.
 
@@ -317,9 +322,7 @@ def merge_current(
     """
     current = read_current(spark, root, schema)
     both = current.unionByName(incoming.select(*schema.fieldNames()))
-    merged = latest_per_key(
-        both.withColumn("__fp", row_fingerprint(both)), key, [*newest_version_order(), F.col("__fp").desc()]
-    ).drop("__fp")
+    merged = latest_per_key(both, key, [*newest_version_order(), *newest_first(*tie_break)])
     versions = _versions(spark, root)
     nxt = (versions[-1] + 1) if versions else 1
     merged.write.mode("overwrite").parquet(f"{root}/v={nxt}")
@@ -332,7 +335,8 @@ def merge_days_into_current(
     """Merge stored silver days of ``table`` (all by default) into its current-state table."""
     schema = SILVER_SCHEMAS[table]
     incoming = read_silver(spark, wh, table, days)
-    return merge_current(spark, wh.current(table), incoming, schema, SILVER_KEYS[table])
+    tie_break = silver.ISSUE_TIE_BREAK if table == ISSUES else silver.PR_TIE_BREAK
+    return merge_current(spark, wh.current(table), incoming, schema, SILVER_KEYS[table], tie_break)
 
 
 # ---------------------------------------------------------------------------

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from issuelake import schemas
 from issuelake.functions.arith import minutes_between
-from issuelake.operators.dedup import latest_per_key, newest_first, row_fingerprint
+from issuelake.operators.dedup import latest_per_key, newest_first
 from issuelake.operators.shaping import conform
-from issuelake.plans.silver import current_pull_requests
+from issuelake.plans.silver import ISSUE_TIE_BREAK, current_pull_requests
 
 
 def issue_records_of_prs(silver_iss: DataFrame) -> DataFrame:
@@ -22,10 +22,10 @@ def issue_records_of_prs(silver_iss: DataFrame) -> DataFrame:
     """
     linked = silver_iss.where(F.col("pull_request_number").isNotNull())
     return latest_per_key(
-        linked.withColumn("__fp", row_fingerprint(linked)),
+        linked,
         ["repo_name", "pull_request_number"],
-        newest_first("updated_at", "integrated_at", "id", "__fp"),
-    ).drop("__fp")
+        newest_first("updated_at", "integrated_at", "id", *ISSUE_TIE_BREAK),
+    )
 
 
 def pr_metrics(silver_prs: DataFrame, silver_iss: DataFrame) -> DataFrame:

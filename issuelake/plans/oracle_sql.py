@@ -49,7 +49,6 @@ _PR_TIES = ", ".join(
         "additions",
         "deletions",
         "title",
-        "body",
         "state",
         "mergeable_state",
         "draft",
@@ -58,10 +57,14 @@ _PR_TIES = ", ".join(
         "merged_at",
         "milestone_number",
         "milestone_title",
-        "export_file",
     ]
 )
 
+_ISSUE_TIES = ", ".join(
+    f"{c} DESC NULLS LAST"
+    for c in ["pull_request_number", "pull_request_merged_at", "title", "state", "state_reason", "closed_at"]
+)
+
 PARSED_CTES = f"""
 pr_parsed AS (
   SELECT export_day, export_file, id, number,
@@ -97,7 +100,7 @@ pr_silver AS (
     AND state IS NOT NULL AND created_at IS NOT NULL
   QUALIFY row_number() OVER (
     PARTITION BY export_day, repo_name, number
-    ORDER BY updated_at DESC NULLS LAST, id DESC, {_PR_TIES}) = 1
+    ORDER BY updated_at DESC NULLS LAST, id DESC, {_PR_TIES}, export_file DESC NULLS LAST) = 1
 ),
 iss_silver AS (
   SELECT CAST(number AS INTEGER) AS number, id, title, repo_name, coalesce(to_json(milestone), '{{}}') AS milestone,
@@ -108,10 +111,7 @@ iss_silver AS (
     AND state IS NOT NULL AND created_at IS NOT NULL
   QUALIFY row_number() OVER (
     PARTITION BY export_day, repo_name, number
-    ORDER BY updated_at DESC NULLS LAST, id DESC, pull_request_number DESC NULLS LAST,
-      pull_request_merged_at DESC NULLS LAST, title DESC NULLS LAST, body DESC NULLS LAST,
-      state DESC NULLS LAST, state_reason DESC NULLS LAST, closed_at DESC NULLS LAST,
-      export_file DESC NULLS LAST) = 1
+    ORDER BY updated_at DESC NULLS LAST, id DESC, {_ISSUE_TIES}, export_file DESC NULLS LAST) = 1
 ),
 label_silver AS (
   SELECT id AS pull_requests_id, CAST(number AS INTEGER) AS pull_request_number,
@@ -127,18 +127,19 @@ labels_ok AS (
 ),
 pr_current AS (
   SELECT * FROM pr_silver
-  QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC NULLS LAST, integrated_at DESC) = 1
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC NULLS LAST, integrated_at DESC, {_PR_TIES}) = 1
 ),
 iss_current AS (
   SELECT * FROM iss_silver
   QUALIFY row_number() OVER (
-    PARTITION BY repo_name, number ORDER BY updated_at DESC NULLS LAST, integrated_at DESC, id DESC) = 1
+    PARTITION BY repo_name, number ORDER BY updated_at DESC NULLS LAST, integrated_at DESC, id DESC,
+      {_ISSUE_TIES}) = 1
 ),
 pr_issue_records AS (
   SELECT * FROM iss_silver WHERE pull_request_number IS NOT NULL
   QUALIFY row_number() OVER (
     PARTITION BY repo_name, pull_request_number
-    ORDER BY updated_at DESC NULLS LAST, integrated_at DESC, id DESC) = 1
+    ORDER BY updated_at DESC NULLS LAST, integrated_at DESC, id DESC, {_ISSUE_TIES}) = 1
 ),
 metrics AS (
   SELECT p.id AS pull_requests_id, p.repo_name, p.title AS pull_request_title,
@@ -157,7 +158,8 @@ pr_raw_current AS (
   SELECT * FROM pr_parsed
   WHERE id IS NOT NULL AND repo_name IS NOT NULL AND number IS NOT NULL
   QUALIFY row_number() OVER (
-    PARTITION BY id ORDER BY updated_at DESC NULLS LAST, export_day DESC, {_PR_TIES}) = 1
+    PARTITION BY id ORDER BY updated_at DESC NULLS LAST, export_day DESC, {_PR_TIES},
+      export_file DESC NULLS LAST) = 1
 ),
 both_raw AS (
   SELECT 'pull_requests' AS entity, export_day, export_file, id, number, repo_name, title, state, created_at,

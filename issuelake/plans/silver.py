@@ -20,7 +20,7 @@ from issuelake.functions.parsing import (
     repo_from_repository_url,
     repo_from_resource_url,
 )
-from issuelake.operators.dedup import latest_per_key, newest_first, row_fingerprint
+from issuelake.operators.dedup import latest_per_key, newest_first
 from issuelake.operators.shaping import conform
 
 # Quarantine reasons, in the order they are tested.
@@ -106,13 +106,14 @@ def prepare_issues(raw: DataFrame) -> DataFrame:
 
 
 # Rows that tie on the version order (same key, update time and id) can
-# still differ in content; these columns, compared descending, then a row
-# hash make the choice repeatable.
+# still differ in content. These small columns, compared descending, pick
+# the same row on every run; long text is left out so that queries which do
+# not need the body never read it. Rows equal in all of them may differ only
+# in body or labels, and either may be kept.
 PR_TIE_BREAK = [
     "additions",
     "deletions",
     "title",
-    "body",
     "state",
     "mergeable_state",
     "draft",
@@ -121,27 +122,22 @@ PR_TIE_BREAK = [
     "merged_at",
     "milestone_number",
     "milestone_title",
-    "export_file",
 ]
 ISSUE_TIE_BREAK = [
     "pull_request_number",
     "pull_request_merged_at",
     "title",
-    "body",
     "state",
     "state_reason",
     "closed_at",
-    "export_file",
 ]
 
 
 def _latest_per_day(valid: DataFrame, tie_break: list[str]) -> DataFrame:
     """One row per (load day, repo_name, number): newest updated_at, then greatest id."""
     return latest_per_key(
-        valid.withColumn("__fp", row_fingerprint(valid)),
-        ["integrated_at", "repo_name", "number"],
-        newest_first("updated_at", "id", *tie_break, "__fp"),
-    ).drop("__fp")
+        valid, ["integrated_at", "repo_name", "number"], newest_first("updated_at", "id", *tie_break, "export_file")
+    )
 
 
 def silver_pull_requests(raw: DataFrame) -> DataFrame:
@@ -225,20 +221,14 @@ def current_pull_requests(silver_prs: DataFrame) -> DataFrame:
 
     Order: greatest updated_at (NULL lowest), then greatest load day.
     """
-    return latest_per_key(
-        silver_prs.withColumn("__fp", row_fingerprint(silver_prs)),
-        ["id"],
-        newest_first("updated_at", "integrated_at", "__fp"),
-    ).drop("__fp")
+    return latest_per_key(silver_prs, ["id"], newest_first("updated_at", "integrated_at", *PR_TIE_BREAK))
 
 
 def current_issues(silver_iss: DataFrame) -> DataFrame:
     """The newest version of each (repo_name, number) issue across all loaded days."""
     return latest_per_key(
-        silver_iss.withColumn("__fp", row_fingerprint(silver_iss)),
-        ["repo_name", "number"],
-        newest_first("updated_at", "integrated_at", "id", "__fp"),
-    ).drop("__fp")
+        silver_iss, ["repo_name", "number"], newest_first("updated_at", "integrated_at", "id", *ISSUE_TIE_BREAK)
+    )
 
 
 def current_raw_pull_requests(raw: DataFrame) -> DataFrame:
@@ -251,11 +241,7 @@ def current_raw_pull_requests(raw: DataFrame) -> DataFrame:
     prepared = prepare_pull_requests(raw).where(
         F.col("id").isNotNull() & F.col("repo_name").isNotNull() & F.col("number").isNotNull()
     )
-    return latest_per_key(
-        prepared.withColumn("__fp", row_fingerprint(prepared)),
-        ["id"],
-        newest_first("updated_at", "export_day", *PR_TIE_BREAK, "__fp"),
-    ).drop("__fp")
+    return latest_per_key(prepared, ["id"], newest_first("updated_at", "export_day", *PR_TIE_BREAK, "export_file"))
 
 
 def current_raw_issues(raw: DataFrame) -> DataFrame:
@@ -267,7 +253,5 @@ def current_raw_issues(raw: DataFrame) -> DataFrame:
     """
     prepared = prepare_issues(raw).where(F.col("repo_name").isNotNull() & F.col("number").isNotNull())
     return latest_per_key(
-        prepared.withColumn("__fp", row_fingerprint(prepared)),
-        ["repo_name", "number"],
-        newest_first("updated_at", "export_day", "id", *ISSUE_TIE_BREAK, "__fp"),
-    ).drop("__fp")
+        prepared, ["repo_name", "number"], newest_first("updated_at", "export_day", "id", *ISSUE_TIE_BREAK, "export_file")
+    )

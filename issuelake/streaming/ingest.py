@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from issuelake import schemas
-from issuelake.operators.dedup import latest_per_key, newest_first, row_fingerprint
+from issuelake.operators.dedup import latest_per_key, newest_first
 from issuelake.operators.shaping import conform
 from issuelake.plans import silver
 from issuelake.sources.storage import path_exists
@@ -77,9 +77,7 @@ def read_current_prs(spark: SparkSession, table_root: str) -> DataFrame:
         return spark.createDataFrame([], schemas.SILVER_PULL_REQUESTS).select(*CURRENT_COLUMNS)
     rows = conform(spark.read.parquet(changes), schemas.SILVER_PULL_REQUESTS)
     latest = latest_per_key(
-        rows.withColumn("__fp", row_fingerprint(rows)),
-        ["repo_name", "number"],
-        [*newest_first("updated_at", "integrated_at", "id"), F.col("__fp").desc()],
+        rows, ["repo_name", "number"], newest_first("updated_at", "integrated_at", "id", *silver.PR_TIE_BREAK)
     )
     return latest.select(*CURRENT_COLUMNS)
 

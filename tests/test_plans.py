@@ -40,3 +40,12 @@ def test_day_reads_prune_partitions(spark, warehouse):
     filters = plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
     assert "integrated_at" in filters and "2024-03-02" in filters
     assert {str(r.integrated_at) for r in df.collect()} == {"2024-03-02"}
+
+
+def test_metrics_reports_never_read_bodies_or_labels(spark, sf001):
+    plan = _plan(jobs.report_open_hours(spark, sf001))
+    scans = [line for line in plan.split("\n") if "FileScan" in line]
+    assert len(scans) == 2
+    for line in scans:
+        columns = line.split("FileScan parquet [", 1)[1].split("]", 1)[0]
+        assert "body" not in columns and "labels" not in columns
