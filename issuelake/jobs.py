@@ -463,7 +463,7 @@ def run_daily_batch(spark: SparkSession, tables_dir: str, load_day=None, warehou
     todo = [d for d in earlier if d not in loaded]
     if todo:
         batch.load_days(spark, wh, todo, prs, iss)
-        batch._record_days(spark, wh, "backfill", todo)
+        batch.record_days(spark, wh, "backfill", todo)
     return batch.run_daily_batch(spark, wh, prs, iss, day)
 
 

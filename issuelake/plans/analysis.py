@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from issuelake.functions.arith import hours_between, round_ratio, seconds_between
-from issuelake.functions.parsing import linked_issue_number
+from issuelake.functions.parsing import linked_issue_number, parse_instant, repo_from_resource_url
+from issuelake.operators.graph import connected_components
 from issuelake.operators.quantiles import with_quantiles
 from issuelake.operators.stats import share_of_group
 from issuelake.plans.reports import label_distribution, milestone_lines
@@ -479,8 +480,6 @@ def author_merge_rates(current_raw: DataFrame) -> DataFrame:
 
 def approx_distinct_authors(raw_prs: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Raw records and estimated distinct author logins per repository (HyperLogLog++)."""
-    from issuelake.functions.parsing import repo_from_resource_url
-
     rows = raw_prs.select(repo_from_resource_url("url").alias("repo_name"), F.col("user.login").alias("login"))
     rows = rows.where(F.col("repo_name").isNotNull() & F.col("login").isNotNull())
     return rows.groupBy("repo_name").agg(
@@ -497,8 +496,6 @@ def approx_distinct_prs_per_label(silver_labels: DataFrame, rsd: float = 0.01) -
 
 def ingestion_latency(raw_prs: DataFrame) -> DataFrame:
     """Versions per (repository, first export day, days between update and first export)."""
-    from issuelake.functions.parsing import parse_instant, repo_from_resource_url
-
     rows = raw_prs.select(
         "id",
         "export_day",
@@ -537,8 +534,6 @@ def reference_components(current_prs: DataFrame, known: DataFrame) -> DataFrame:
     One row per node of a cluster of two or more nodes, with the cluster's
     least number and its size.
     """
-    from issuelake.operators.graph import connected_components
-
     comps = connected_components(known, reference_edges(current_prs, known), "repo_name", "number")
     sizes = comps.groupBy("repo_name", "component").agg(F.count(F.lit(1)).alias("component_size"))
     joined = comps.join(sizes, ["repo_name", "component"]).where(F.col("component_size") >= 2)

@@ -244,7 +244,7 @@ def completed_days(spark: SparkSession, wh: Warehouse, job: str) -> set[str]:
     return {r[0] for r in rows}
 
 
-def _record_days(spark: SparkSession, wh: Warehouse, job: str, days: Sequence[str]) -> None:
+def record_days(spark: SparkSession, wh: Warehouse, job: str, days: Sequence[str]) -> None:
     """Record a finished batch of days with one small write."""
     marker = f"{wh.progress(job)}/batch-{uuid.uuid4().hex[:12]}"
     spark.createDataFrame([(d,) for d in days], "day string").coalesce(1).write.mode("overwrite").json(marker)
@@ -276,7 +276,7 @@ def backfill_all_days(
     for start in range(0, len(todo), step):
         batch = todo[start : start + step]
         load_days(spark, wh, batch, raw_prs, raw_issues)
-        _record_days(spark, wh, job, batch)
+        record_days(spark, wh, job, batch)
     last = max(export_days(raw_prs, raw_issues), default=None)
     rebuild_gold(spark, wh, last or dt.date.today())
     return silver_row_counts(spark, wh)

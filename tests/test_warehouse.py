@@ -84,7 +84,7 @@ def test_backfill_resumes_and_matches_the_daily_batches(spark, warehouse, tmp_pa
     wh = batch.Warehouse(warehouse)
     # A backfill that stopped after the first day: only that day is recorded.
     batch.load_days(spark, wh, ["2024-03-01"], prs, iss)
-    batch._record_days(spark, wh, "backfill", ["2024-03-01"])
+    batch.record_days(spark, wh, "backfill", ["2024-03-01"])
     assert batch.completed_days(spark, wh, "backfill") == {"2024-03-01"}
     counts = sorted(tuple(r) for r in batch.backfill_all_days(spark, wh, prs, iss).collect())
     assert [(str(d), t, n) for d, t, n in counts] == [
