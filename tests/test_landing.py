@@ -7,6 +7,7 @@ import io
 import json
 import zipfile
 
+from issuelake import schemas
 from issuelake.sources import archives, landing
 
 DAY = dt.date(2024, 3, 2)
@@ -113,3 +114,7 @@ def test_zip_landing_round_trip(spark, tmp_path):
     # A rerun replaces the landed days instead of adding to them.
     archives.land_zip_exports(spark, arch, root)
     assert spark.read.text(root).count() == 4
+    typed = landing.parse_landed_records(landing.read_landing_folder(spark, root), "pull_requests", schemas.PR_RECORD)
+    got = sorted((str(r.export_day), r.id, r.labels[0].name, r.milestone.title) for r in typed.collect())
+    assert got == [("2024-03-01", 1, "bug", "9.5"), ("2024-03-01", 2, "bug", "9.5"), ("2024-03-02", 3, "bug", "9.5"),
+                   ("2024-03-02", 4, "bug", "9.5")]
