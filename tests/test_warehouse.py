@@ -128,3 +128,25 @@ def test_label_increments_never_double_count(spark, warehouse):
     for d in ["2024-03-02", "2024-03-01", "2024-03-02"]:
         out = batch.add_label_day(spark, wh, labels.where(F.col("integrated_at") == d), [d], d)
     assert [(r.label_id, r.label_name, r.nb_pull_requests) for r in out.collect()] == [("1", "bug", 1)]
+
+
+def test_day_without_labels_or_milestones_loads(spark, warehouse):
+    prs = prs_df(spark, [pr("2024-03-05", 1, labels=None, milestone=None), pr("2024-03-05", 2, labels=[])])
+    wh = batch.Warehouse(warehouse)
+    batch.load_days(spark, wh, ["2024-03-05"], raw_prs=prs, tables=["pull_requests", "pull_requests_labels"])
+    assert batch.read_silver(spark, wh, "pull_requests").count() == 2
+    assert batch.read_silver(spark, wh, "pull_requests_labels").count() == 0
+
+
+def test_later_day_omissions_and_stale_versions_keep_the_newest(spark, warehouse):
+    prs = prs_df(
+        spark,
+        [
+            pr("2024-03-01", 1, updated_at="2024-03-01T10:00:00Z", title="one v2"),
+            pr("2024-03-01", 2, updated_at="2024-03-01T10:00:00Z", title="two v2"),
+            # Day 2 omits PR 1 and resends an older version of PR 2.
+            pr("2024-03-02", 2, updated_at="2024-02-28T10:00:00Z", title="two v1"),
+        ],
+    )
+    metrics = gold.pr_metrics(silver.silver_pull_requests(prs), silver.silver_issues(issues_df(spark, [])))
+    assert sorted(r.pull_request_title for r in metrics.collect()) == ["one v2", "two v2"]
