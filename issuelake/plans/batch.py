@@ -286,19 +286,24 @@ def backfill_all_days(
 # Current-state tables: upsert by key, newest version wins.
 
 def _versions(spark: SparkSession, root: str) -> list[int]:
+    """Completed versions of a current-state table, from its small version markers."""
     out = []
-    for name in list_subfolders(spark, root):
-        if name.startswith("v=") and path_exists(spark, f"{root}/{name}/{SUCCESS_MARKER}"):
+    for name in list_subfolders(spark, f"{root}/_versions"):
+        if name.startswith("v=") and path_exists(spark, f"{root}/_versions/{name}/{SUCCESS_MARKER}"):
             out.append(int(name[2:]))
     return sorted(out)
 
 
+def _slot(root: str, version: int) -> str:
+    return f"{root}/slot={version % 2}"
+
+
 def read_current(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """The latest complete version of a current-state table (empty if none)."""
     versions = _versions(spark, root)
     if not versions:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{root}/v={versions[-1]}")
+    return spark.read.schema(schema).parquet(_slot(root, versions[-1]))
 
 
 def newest_version_order() -> list:
@@ -318,14 +323,19 @@ def merge_current(
     A row replaces the stored one for its key only when its (updated_at,
     integrated_at, id) is greater, NULL updated_at lowest, so stale resends
     never win and merging the same rows again changes nothing. The merged
-    table is written as a new version; readers see it once it is complete.
+    table is written to the older of two slots and becomes current once its
+    version marker is written, so storage stays at two copies of the table.
     """
     current = read_current(spark, root, schema)
     both = current.unionByName(incoming.select(*schema.fieldNames()))
     merged = latest_per_key(both, key, [*newest_version_order(), *newest_first(*tie_break)])
     versions = _versions(spark, root)
     nxt = (versions[-1] + 1) if versions else 1
-    merged.write.mode("overwrite").parquet(f"{root}/v={nxt}")
+    # Two slots alternate: the new version overwrites the slot of the version
+    # before the current one, then a marker makes it current. A stop before
+    # the marker leaves the current slot untouched.
+    merged.write.mode("overwrite").parquet(_slot(root, nxt))
+    spark.createDataFrame([(nxt,)], "version int").write.mode("overwrite").json(f"{root}/_versions/v={nxt}")
     return read_current(spark, root, schema)
 
 
