@@ -21,6 +21,7 @@ def _files(spark, rows):
 
 
 def test_parse_files_keeps_types_strictly(spark):
+    # Made-up files for the test, some deliberately truncated or empty.
     text_number = dict(REC, id=2, number="42", title=5, extra_field=True)
     files = _files(
         spark,
@@ -43,6 +44,7 @@ def test_parse_files_keeps_types_strictly(spark):
     assert [(r.id, r.pull_request.url, r.pull_request.merged_at) for r in issues] == [(9, "u", None)]
 
 
+# Made-up JSON Lines content with deliberately broken lines.
 JSONL = '{"id": 1}\n\nnot json\n[1]\n  {"id": 2}  \n'
 
 
@@ -64,6 +66,7 @@ def test_corrupt_files_and_lines(spark):
 
 
 def test_schema_drift(spark):
+    # Made-up records with an extra field, a missing field and a number sent as text.
     missing_milestone = {k: v for k, v in REC.items() if k != "milestone"}
     files = _files(
         spark,
@@ -86,6 +89,7 @@ def _zip(members: dict[str, str], cut: int | None = None) -> bytes:
 
 
 def test_zip_landing_round_trip(spark, tmp_path):
+    # Made-up archives for the test; "cut.zip" is deliberately truncated.
     one = json.dumps([REC, dict(REC, id=2)])
     lines = json.dumps(dict(REC, id=3)) + "\n\n" + json.dumps(dict(REC, id=4)) + "\n"
     rows = [
