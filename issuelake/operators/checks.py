@@ -51,24 +51,30 @@ def validate(
 ) -> None:
     """Raise :class:`DataQualityError` if ``df`` breaks a declared rule.
 
-    NULL counts and day bounds share one aggregation; the key check is a
-    second aggregation that stops at the first duplicate found.
+    All rules are checked in one job: rows are grouped by the key (with
+    map-side combining), each group carries its NULL and out-of-bounds
+    counts, and one final aggregation sums them and finds the largest group.
     """
-    problems: list[str] = []
-    aggs = [F.count_if(F.col(c).isNull()).alias(f"null:{c}") for c in required]
+    names = [f"null_{c}" for c in required]
+    checks = [F.count_if(F.col(c).isNull()).alias(n) for c, n in zip(required, names)]
     if day_column is not None and days is not None:
         allowed = [F.lit(str(d)).cast("date") for d in days]
-        aggs.append(
-            F.count_if(F.col(day_column).isNull() | ~F.col(day_column).isin(*allowed)).alias("bounds")
+        names.append("out_of_bounds")
+        checks.append(
+            F.count_if(F.col(day_column).isNull() | ~F.col(day_column).isin(*allowed)).alias("out_of_bounds")
         )
-    if aggs:
-        row = df.agg(*aggs).first()
-        for name, value in row.asDict().items():
-            if value:
-                problems.append(f"{value} rows violate {name}")
     if key:
-        dup = duplicate_keys(df, key).limit(1).collect()
-        if dup:
-            problems.append(f"duplicate key {tuple(dup[0][k] for k in key)}")
+        grouped = df.groupBy(*key).agg(F.count(F.lit(1)).alias("__rows"), *checks)
+        summary = grouped.agg(
+            F.max("__rows").alias("__largest"), *[F.sum(n).alias(n) for n in names]
+        )
+    elif checks:
+        summary = df.agg(*checks)
+    else:
+        return
+    row = summary.first().asDict()
+    problems = [f"{row[n]} rows violate {n}" for n in names if row.get(n)]
+    if key and (row.get("__largest") or 0) > 1:
+        problems.append(f"duplicate values of key {tuple(key)}")
     if problems:
         raise DataQualityError(f"{table}: " + "; ".join(problems))
