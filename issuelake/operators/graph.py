@@ -1,59 +1,76 @@
 """Connected components of a graph held as DataFrames.
 
-Labels start as each node's own number and every round takes the least
-label among a node and its neighbours, until no label changes. Each round is
-a join and an aggregation keyed by node, so a node with many neighbours is
-spread by adaptive skew handling, and each round's labels are written as a
-table in the cluster's checkpoint folder, so the plan never grows with the
-number of rounds and a lost executor only repeats the current round.
+Every round makes two moves: each node's larger neighbours are tied to the
+least node around it, then each node's smaller neighbours are. Paths shrink by
+about half each time, so the number of rounds follows the logarithm of the
+longest chain, not its length. A round is a few joins and aggregations keyed
+by node, so a node with many neighbours is spread by adaptive skew handling,
+and its links are written as a table in the cluster's checkpoint folder: the
+plan never grows, and a lost executor only repeats the current round.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from issuelake.session import new_run_dir
+from issuelake.session import written
 
 
-def _written(df: DataFrame, folder: str) -> DataFrame:
-    """Write ``df`` once under the shared checkpoint folder and read it back, cutting lineage."""
-    df.write.parquet(folder)
-    return df.sparkSession.read.parquet(folder)
+def _state(links: DataFrame) -> tuple:
+    """Row count and hash sum of the links, equal from one round to the next once they are settled."""
+    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first())
 
 
-def connected_components(
-    nodes: DataFrame, edges: DataFrame, group: str, node: str, max_rounds: int = 100
-) -> DataFrame:
+def component_roots(edges: DataFrame) -> DataFrame:
+    """Map every node that has a link to the least node of its component.
+
+    ``edges`` has columns (a, b) of one orderable type, undirected; repeated
+    links, links of a node to itself and links with a null end do no harm.
+    Returns (node, root).
+    """
+    proper = edges.where(F.col("a") != F.col("b"))
+    links = written(proper.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct(), "components")
+    state = _state(links)
+    while state[0]:
+        around = links.select(F.col("high").alias("node"), F.col("low").alias("other")).unionByName(
+            links.select(F.col("low").alias("node"), F.col("high").alias("other"))
+        )
+        least = around.groupBy("node").agg(F.min("other").alias("least")).withColumn("least", F.least("node", "least"))
+        tied = around.where(F.col("other") > F.col("node")).join(least, "node")
+        tied = tied.select(F.col("other").alias("high"), F.col("least").alias("low")).distinct()
+        least = tied.groupBy("high").agg(F.min("low").alias("least"))
+        below = tied.join(least, "high").where(F.col("low") != F.col("least"))
+        links = written(
+            below.select(F.col("low").alias("high"), F.col("least").alias("low"))
+            .unionByName(least.select("high", F.col("least").alias("low")))
+            .distinct(),
+            "components",
+        )
+        before, state = state, _state(links)
+        if state == before:
+            break
+    return links.select(F.col("high").alias("node"), F.col("low").alias("root")).unionByName(
+        links.select(F.col("low").alias("node"), F.col("low").alias("root")).distinct()
+    )
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame, group: str, node: str) -> DataFrame:
     """Label every node with the least node value of its component.
 
     ``nodes`` has columns (group, node); ``edges`` has (group, src, dst),
     both ends within the same group (for example a repository). Edges are
     undirected. Returns (group, node, component).
     """
-    work = new_run_dir(nodes.sparkSession, "components")
-    links = edges.select(group, F.col("src").alias("a"), F.col("dst").alias("b")).where(F.col("a") != F.col("b"))
-    both_ways = links.unionByName(links.select(group, F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both_ways = _written(both_ways, f"{work}/edges")
-    labels = _written(nodes.select(group, F.col(node).alias("n"), F.col(node).alias("label")).distinct(), f"{work}/labels-0")
-    for round_no in range(1, max_rounds + 1):
-        offered = both_ways.join(labels.withColumnRenamed("n", "a"), [group, "a"]).select(
-            group, F.col("b").alias("n"), "label"
-        )
-        updated = _written(
-            labels.unionByName(offered).groupBy(group, "n").agg(F.min("label").alias("label")),
-            f"{work}/labels-{round_no}",
-        )
-        changed = (
-            updated.alias("u")
-            .join(labels.alias("o"), [group, "n"])
-            .where(F.col("u.label") < F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = updated
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.select(group, F.col("n").alias(node), F.col("label").alias("component"))
+
+    def place(end: str) -> Column:
+        return F.struct(F.col(group).alias("group"), F.col(end).alias("value"))
+
+    roots = component_roots(edges.select(place("src").alias("a"), place("dst").alias("b")))
+    roots = roots.select(F.col("node.group").alias(group), F.col("node.value").alias(node), F.col("root.value").alias("component"))
+    return (
+        nodes.select(group, node)
+        .distinct()
+        .join(roots, [group, node], "left")
+        .withColumn("component", F.coalesce("component", node))
+    )

@@ -101,3 +101,10 @@ def test_estimates_within_stated_error(spark, sf001):
             tol = max(0.01, 1 / len(xs)) + 1e-9
             ok = any(min(abs(k / len(xs) - p), abs((k - 1) / len(xs) - p)) <= tol for k in ranks)
             assert ok, (r.repo_name, p, v, ranks, len(xs))
+
+
+def test_a_long_chain_is_one_component(spark):
+    chain = spark.range(1, 1000).selectExpr("'r' AS repo", "id AS src", "id + 1 AS dst")
+    nodes = spark.range(1, 1003).selectExpr("'r' AS repo", "id AS number")
+    sizes = connected_components(nodes, chain, "repo", "number").groupBy("component").count().collect()
+    assert sorted(map(tuple, sizes)) == [(1, 1000), (1001, 1), (1002, 1)]
