@@ -13,13 +13,16 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Bytes of text that a worker handles at a time.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 #: Distinct pieces a worker remembers before it starts afresh.
-CACHED_PIECES = 400_000
+CACHED_PIECES = 1_500_000
+#: Pieces handed to a tokeniser in one call.
+ENCODED_AT_ONCE = 4_096
 
 
 def text_bytes(text: str) -> Column:
@@ -76,26 +79,32 @@ class PieceCache:
         self._forget()
 
     def _forget(self) -> None:
-        self.numbers: dict[bytes, int] = {}
+        self.known = pa.array([], pa.large_binary())
         self.ids = np.zeros(0, dtype=np.uint32)
         self.ends = np.zeros(1, dtype=np.int64)
 
-    def _number(self, pieces: list[bytes]) -> np.ndarray:
-        if len(self.numbers) > self.limit:
-            self._forget()
-        new = [p for p in pieces if p not in self.numbers]
-        if new:
-            encoded = self.encode(new)
-            lengths = np.fromiter(map(len, encoded), dtype=np.int64, count=len(new))
-            ids = np.fromiter((i for e in encoded for i in e), dtype=np.uint32, count=int(lengths.sum()))
-            self.numbers.update(zip(new, range(len(self.numbers), len(self.numbers) + len(new)), strict=True))
-            self.ids = np.concatenate((self.ids, ids))
-            self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum(lengths)))
-        return np.fromiter(map(self.numbers.__getitem__, pieces), dtype=np.int64, count=len(pieces))
+    def _add(self, new: pa.Array) -> None:
+        ids, lengths = [self.ids], []
+        for at in range(0, len(new), ENCODED_AT_ONCE):
+            encoded = self.encode(new.slice(at, ENCODED_AT_ONCE).to_pylist())
+            lengths += map(len, encoded)
+            ids.append(np.fromiter((i for e in encoded for i in e), dtype=np.uint32))
+        self.ids = np.concatenate(ids)
+        self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum(lengths, dtype=np.int64)))
+        self.known = pa.concat_arrays([self.known, new])
 
     def _look_up(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """The number of every piece in the order in which pieces were first met."""
+        if len(self.known) > self.limit:
+            self._forget()
         coded = from_offsets(data, np.append(starts, len(data))).dictionary_encode()
-        return self._number(coded.dictionary.to_pylist())[coded.indices.to_numpy(zero_copy_only=False)]
+        numbers = pc.index_in(coded.dictionary, value_set=self.known)
+        if numbers.null_count:
+            first = len(self.known)
+            self._add(coded.dictionary.filter(numbers.is_null()))
+            numbers = numbers.to_numpy(zero_copy_only=False)
+            numbers[np.isnan(numbers)] = np.arange(first, len(self.known))
+        return np.asarray(numbers).astype(np.int64)[coded.indices.to_numpy(zero_copy_only=False)]
 
     def counts(self, data: np.ndarray, offsets: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Tokens of each text, given where its pieces start."""
