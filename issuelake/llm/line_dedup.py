@@ -89,5 +89,7 @@ def remove_boilerplate(
         .agg(F.array_sort(F.collect_set("pos")).alias("removed_lines"))
     )
     gone = written(gone, "removed-lines")
-    rows = docs.drop("removed_lines").join(gone.withColumnRenamed("id", "__id"), F.col(id_col) == F.col("__id"), "left").drop("__id")
+    # The list of removed lines grows with the corpus, so it is merged by id at every size, never sent to all tasks.
+    gone = gone.withColumnRenamed("id", "__id").hint("merge")
+    rows = docs.drop("removed_lines").join(gone, F.col(id_col) == F.col("__id"), "left").drop("__id")
     return rows.withColumn(text_col, _without(F.col(text_col), F.col("removed_lines")))
