@@ -25,8 +25,12 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The keyed rows of ``docs`` whose key isn't in ``rejected``."""
-    return docs.join(written(rejected.select(KEY).distinct(), "rejected"), KEY, "left_anti").drop(KEY)
+    """The keyed rows of ``docs`` whose key isn't in ``rejected``.
+
+    The rejected keys grow with the corpus, so both sides are merged by key at
+    every size.
+    """
+    return docs.join(written(rejected.select(KEY).distinct(), "rejected").hint("merge"), KEY, "left_anti").drop(KEY)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

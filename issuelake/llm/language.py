@@ -137,7 +137,8 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
     draw = F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(1_000_000)) / 1_000_000
     shares = [(lang, MAX_SAMPLE / len(languages) / n) for lang, n in sizes.items()]
     wanted = known.sparkSession.createDataFrame(shares, "lang string, share double")
-    drawn = known.withColumn("draw", draw).join(wanted, "lang").where(F.col("draw") < F.col("share"))
+    # One row per language; the weights, a column per language, are sent to all tasks as well.
+    drawn = known.withColumn("draw", draw).join(F.broadcast(wanted), "lang").where(F.col("draw") < F.col("share"))
     drawn = drawn.select((F.col("draw") / F.col("share")).alias("id"), "lang", "text")
     rows = drawn.mapInArrow(vectors, "draw double, lang string, at array<int>, values array<float>").toArrow().to_pylist()
     rows.sort(key=lambda r: (r["draw"], r["lang"]))

@@ -18,9 +18,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Bytes of text that a worker handles at a time.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 #: Distinct pieces a worker remembers before it starts afresh.
-CACHED_PIECES = 1_500_000
+CACHED_PIECES = 500_000
 #: Pieces handed to a tokeniser in one call.
 ENCODED_AT_ONCE = 4_096
 

@@ -30,6 +30,8 @@ DICTIONARY_BYTES = 65_536
 #: Texts (about) that the dictionary is trained on, and the longest that may be among them.
 DICTIONARY_TEXTS, DICTIONARY_TEXT_BYTES = 2_000, 16_384
 LEVEL = 3
+#: This tokenizer is slow to start on a piece, so a worker remembers more of them than others do.
+CACHED_PIECES = 1_500_000
 
 
 @lru_cache(maxsize=2)
@@ -40,7 +42,11 @@ def token_cache(tokenizer: bytes) -> PieceCache:
     loaded = Tokenizer.from_buffer(tokenizer)
     loaded.no_padding()
     loaded.no_truncation()
-    return PieceCache(lambda pieces: [e.ids for e in loaded.encode_batch_fast([p.decode() for p in pieces], add_special_tokens=False)])
+
+    def encode(pieces: list[bytes]) -> list[list[int]]:
+        return [e.ids for e in loaded.encode_batch_fast([p.decode() for p in pieces], add_special_tokens=False)]
+
+    return PieceCache(encode, CACHED_PIECES)
 
 
 def bpe_pieces(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
