@@ -41,16 +41,16 @@ def round_ratio(numerator: Column, denominator: Column, digits: int = 2) -> Colu
     is a double; NULL when the denominator is 0 or NULL.
     """
     scale = 10**digits
-    n = numerator.cast("long")
-    d = denominator.cast("long")
+    n = numerator.cast("decimal(25,0)")
+    d = denominator.cast("decimal(25,0)")
     x = F.abs(n) * F.lit(2 * scale) + F.abs(d)
     y = F.abs(d) * F.lit(2)
-    # Floor division in whole numbers: x - (x mod y) is an exact multiple of y.
-    rounded = ((x - F.pmod(x, y)) / y).cast("long")
+    # x less its remainder is a multiple of y, so the decimal division is exact at any size.
+    rounded = ((x - F.pmod(x, y)) / F.nullif(y, F.lit(0))).cast("decimal(38,0)")
     signed = F.when((n < 0) != (d < 0), -rounded).otherwise(rounded)
     return F.when(d != 0, signed.cast("double") / F.lit(float(scale)))
 
 
 def percentage(part: Column, whole: Column, digits: int = 2) -> Column:
     """100 * part / whole, rounded half up to ``digits`` decimals."""
-    return round_ratio(part.cast("long") * F.lit(100), whole, digits)
+    return round_ratio(part.cast("decimal(22,0)") * F.lit(100), whole, digits)

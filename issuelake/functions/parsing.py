@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 # An ISO-8601 instant: date, 'T', time with optional fraction, then 'Z' or an offset.
 ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
+# Its rarer forms: without signs between the parts, without seconds, with a short offset.
+SHORT_INSTANT = r"^\d{4}-?\d{2}-?\d{2}T\d{2}:?\d{2}(:?\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)$"
 
 # Closing keywords recognised in pull-request bodies.
 CLOSING_KEYWORDS = ["fix", "fixes", "fixed", "close", "closes", "closed", "resolve", "resolves", "resolved"]
@@ -30,11 +32,15 @@ def _col(c: Column | str) -> Column:
 def parse_instant(c: Column | str) -> Column:
     """Parse an ISO-8601 instant string to a timestamp.
 
-    'Z', numeric offsets and fractional seconds are honoured; empty, invalid
-    or impossible values (such as month 00) give NULL.
+    'Z', numeric offsets (``+02:00``, ``+0200``, ``+02``) and fractional seconds
+    are honoured, and the basic form (``20240302T081500Z``) is read too; empty,
+    invalid or impossible values (such as month 00) give NULL.
     """
     s = _col(c)
-    return F.when(s.rlike(ISO_INSTANT), F.try_to_timestamp(s))
+    full = F.regexp_replace(s, r"^(\d{4})-?(\d{2})-?(\d{2})T(\d{2}):?(\d{2})(?=[Z+-])", "$1-$2-$3T$4:$5:00")
+    full = F.regexp_replace(full, r"^(\d{4})-?(\d{2})-?(\d{2})T(\d{2}):?(\d{2}):?(\d{2})", "$1-$2-$3T$4:$5:$6")
+    full = F.regexp_replace(full, r"(T.*[+-]\d{2})$", "$1:00")
+    return F.when(s.rlike(ISO_INSTANT), F.try_to_timestamp(s)).when(s.rlike(SHORT_INSTANT), F.try_to_timestamp(full))
 
 
 def url_path(c: Column | str) -> Column:

@@ -34,8 +34,8 @@ def _metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gold.pr_metrics(_silver_prs(spark, tables_dir), _silver_issues(spark, tables_dir))
 
 
-def _last_export_day(spark: SparkSession, tables_dir: str):
-    return tables.pr_exports(spark, tables_dir).agg(F.max("export_day")).first()[0]
+def _last_export_day(spark: SparkSession, tables_dir: str, table: str = tables.PR_EXPORTS):
+    return tables.read_table(spark, tables_dir, table).agg(F.max("export_day")).first()[0]
 
 
 def pr_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -394,7 +394,8 @@ def _warehouse(spark: SparkSession, warehouse: str | None, purpose: str) -> batc
 def _load_one_table(spark, tables_dir, table, load_day, warehouse, purpose) -> DataFrame:
     ensure_utc(spark)
     prs, iss = _raw(spark, tables_dir)
-    day = load_day or _last_export_day(spark, tables_dir)
+    source = tables.ISSUE_EXPORTS if table == batch.ISSUES else tables.PR_EXPORTS
+    day = load_day or _last_export_day(spark, tables_dir, source)
     wh = _warehouse(spark, warehouse, purpose)
     if table == batch.ISSUES:
         batch.load_days(spark, wh, [day], raw_issues=iss, tables=[table])

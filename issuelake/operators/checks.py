@@ -19,28 +19,6 @@ class DataQualityError(RuntimeError):
     """A table failed a check and was not written."""
 
 
-def null_violations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per required column holding NULL: (column_name, rows)."""
-    if not columns:
-        spark = df.sparkSession
-        return spark.createDataFrame([], "column_name string, rows bigint")
-    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
-    stacked = counts.unpivot([], list(columns), "column_name", "rows")
-    return stacked.where(F.col("rows") > 0)
-
-
-def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Key values that occur more than once, with their row counts."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
-
-
-def partition_bound_violations(
-    df: DataFrame, load_day: dt.date | str, column: str = "integrated_at"
-) -> DataFrame:
-    """Rows whose load-day column is not ``load_day`` (NULL included)."""
-    return df.where(~F.col(column).eqNullSafe(F.lit(str(load_day)).cast("date")))
-
-
 def validate(
     df: DataFrame,
     table: str,

@@ -1,10 +1,7 @@
-"""Schema-level DataFrame steps: conforming, serialising and exploding."""
+"""Conforming a DataFrame to a declared schema."""
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,41 +22,3 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
     return df.select(*cols)
-
-
-def nested_to_json(df: DataFrame, empty: str = "{}") -> DataFrame:
-    """Serialise every top-level struct or array column to JSON text, NULL as ``empty``."""
-    cols = []
-    for field in df.schema.fields:
-        if isinstance(field.dataType, (T.StructType, T.ArrayType)):
-            cols.append(F.coalesce(F.to_json(F.col(field.name)), F.lit(empty)).alias(field.name))
-        else:
-            cols.append(F.col(field.name))
-    return df.select(*cols)
-
-
-def stamp_load_date(df: DataFrame, load_day: dt.date | str, column: str = "integrated_at") -> DataFrame:
-    """Set the load-day column on every row."""
-    return df.withColumn(column, F.lit(str(load_day)).cast("date"))
-
-
-def compose(df: DataFrame, *steps: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply reusable table transforms in order."""
-    for step in steps:
-        df = df.transform(step)
-    return df
-
-
-def explode_labels(df: DataFrame, labels: str = "labels", keep: Sequence[str] = ()) -> DataFrame:
-    """One row per element of the ``labels`` array; NULL or empty arrays give none.
-
-    Repeated elements give repeated rows. Output columns are ``keep`` plus
-    ``label_id`` (bigint), ``label_name`` and ``label_default``.
-    """
-    exploded = df.select(*keep, F.explode(F.col(labels)).alias("__label"))
-    return exploded.select(
-        *keep,
-        F.col("__label.id").alias("label_id"),
-        F.col("__label.name").alias("label_name"),
-        F.col("__label.default").alias("label_default"),
-    )

@@ -42,6 +42,17 @@ SILVER_SCHEMAS = {
 }
 SILVER_KEYS = {ISSUES: ["repo_name", "number"], PULL_REQUESTS: ["repo_name", "number"], PULL_REQUESTS_LABELS: []}
 
+LABEL_QUARANTINE = T.StructType(
+    [
+        T.StructField("integrated_at", T.DateType()),
+        T.StructField("pull_requests_id", T.LongType()),
+        T.StructField("pull_request_number", T.LongType()),
+        T.StructField("repo_name", T.StringType()),
+        T.StructField("label_id", T.StringType()),
+        T.StructField("label_name", T.StringType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)
 QUARANTINE = T.StructType(
     [
         T.StructField("entity", T.StringType()),
@@ -161,8 +172,15 @@ def load_days(
             rejected = writer.stage(
                 quarantined_records(prs, iss), QUARANTINE, partition="export_day", rebalance=len(days) > 1
             )
+        labels = None
+        if PULL_REQUESTS_LABELS in staged:
+            labels = writer.stage(
+                silver.rejected_label_rows(prs), LABEL_QUARANTINE, partition="integrated_at", rebalance=len(days) > 1
+            )
         for table, df in staged.items():
             writer.publish_days(df, wh.silver(table), "integrated_at", days)
+        if labels is not None:
+            writer.publish_days(labels, wh.quarantine(PULL_REQUESTS_LABELS), "integrated_at", days)
         if rejected is not None:
             for entity in (PULL_REQUESTS, ISSUES):
                 if (entity == PULL_REQUESTS and prs is None) or (entity == ISSUES and iss is None):
@@ -187,6 +205,11 @@ def read_quarantine(spark: SparkSession, wh: Warehouse) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def read_label_quarantine(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """Stored label assignments that a load set aside, with the first missing column as ``reason``."""
+    return read_partitioned(spark, wh.quarantine(PULL_REQUESTS_LABELS), LABEL_QUARANTINE)
+
+
 def rebuild_gold(spark: SparkSession, wh: Warehouse, run_day: dt.date | str) -> DataFrame:
     """Rebuild labels_metrics and pull_requests_metrics from every stored silver day.
 

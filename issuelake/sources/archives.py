@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from issuelake.sources.landing import _is_object, _stripped
+from issuelake.sources.landing import _is_object, _stripped, array_items, one_value
 from issuelake.sources.storage import remove_own_folder
 
 MEMBER_SCHEMA = (
@@ -30,11 +30,6 @@ MEMBER_SCHEMA = (
 _MEMBER_COLUMNS = ["archive_name", "entity", "export_day", "opened", "member_name", "bytes", "text"]
 
 
-def wanted_member(name: str) -> bool:
-    """Members that hold export records: .json or .jsonl files outside __MACOSX/."""
-    return (name.endswith(".json") or name.endswith(".jsonl")) and not name.startswith("__MACOSX/")
-
-
 def _unzipper():
     """The per-task unzip function.
 
@@ -47,26 +42,22 @@ def _unzipper():
 
     def unzip_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            out = []
             for row in pdf.itertuples(index=False):
                 head = (row.archive_name, row.entity, row.export_day)
                 try:
-                    members = []
-                    with zipfile.ZipFile(io.BytesIO(bytes(row.content))) as zf:
-                        for info in zf.infolist():
-                            name = info.filename
-                            wanted = (name.endswith(".json") or name.endswith(".jsonl")) and not name.startswith(
-                                "__MACOSX/"
-                            )
-                            if info.is_dir() or not wanted:
-                                continue
-                            data = zf.read(info)
-                            members.append((name, int(info.file_size), data.decode("utf-8", errors="replace")))
-                except zip_errors:
-                    out.append((*head, False, None, None, None))
+                    archive = zipfile.ZipFile(io.BytesIO(bytes(row.content)))
+                except (*zip_errors, TypeError):
+                    yield pd.DataFrame([(*head, False, None, None, None)], columns=columns)
                     continue
-                out.extend((*head, True, *m) for m in members)
-            yield pd.DataFrame(out, columns=columns)
+                for info in archive.infolist():
+                    name = info.filename
+                    if not name.endswith((".json", ".jsonl")) or name.startswith("__MACOSX/"):
+                        continue
+                    try:
+                        text = archive.read(info).decode("utf-8")
+                    except zip_errors:
+                        text = None
+                    yield pd.DataFrame([(*head, True, name, int(info.file_size), text)], columns=columns)
 
     return unzip_batches
 
@@ -91,9 +82,9 @@ def member_records(members: DataFrame) -> DataFrame:
 
     NULL when the member is not valid JSON in its layout.
     """
-    items = F.try_variant_get(F.try_parse_json(F.col("text")), "$", "array<variant>")
+    items = array_items(F.col("text"))
     lines = _jsonl_record_lines()
-    all_objects = F.forall(lines, lambda x: _is_object(F.try_parse_json(x)))
+    all_objects = F.forall(lines, lambda x: _is_object(one_value(x)))
     records = F.when(
         F.col("member_name").endswith(".jsonl"), F.when(all_objects, F.size(lines))
     ).otherwise(F.size(items))
@@ -103,9 +94,11 @@ def member_records(members: DataFrame) -> DataFrame:
 def land_zip_exports(spark: SparkSession, archives: DataFrame, landing_root: str) -> tuple[DataFrame, DataFrame]:
     """Unpack every archive into ``landing_root`` as JSON Lines; report members and rejects.
 
-    Valid members' records are written under ``entity=<e>/day=<d>`` taken from
-    each member path, with dynamic partition overwrite, so a rerun replaces
-    exactly the days it lands. Returns (members, rejected): one row per
+    Valid members' records are written under ``entity=<e>/day=<d>/archive=<a>``,
+    with entity and day taken from each member path. A rerun replaces exactly
+    what the same archives landed before; records of a day that came in other
+    archives stay. A member that is damaged or not UTF-8 counts no records and
+    leaves the rest of its archive alone. Returns (members, rejected): one row per
     unpacked member with its byte and record counts, and the archives that
     could not be opened. The unpacked members are written once to a staging
     folder, which also cuts the lineage back to the archives.
@@ -119,20 +112,21 @@ def land_zip_exports(spark: SparkSession, archives: DataFrame, landing_root: str
         parts = F.regexp_extract(F.col("member_name"), r"^([^/]+)/([^/]+)/", 0)
         located = valid.withColumn("m_entity", F.regexp_extract("member_name", r"^([^/]+)/([^/]+)/", 1)).withColumn(
             "m_day", F.regexp_extract("member_name", r"^([^/]+)/([^/]+)/", 2)
-        ).where(F.length(parts) > 0)
+        ).withColumn("archive", F.col("archive_name")).where(F.length(parts) > 0)
         json_lines = located.where(~F.col("member_name").endswith(".jsonl")).select(
             F.col("m_entity").alias("entity"),
             F.col("m_day").alias("day"),
-            F.explode(F.try_variant_get(F.try_parse_json(F.col("text")), "$", "array<variant>")).alias("v"),
-        ).select("entity", "day", F.to_json("v").alias("value"))
+            "archive",
+            F.explode(array_items(F.col("text"))).alias("value"),
+        )
         jsonl_lines = located.where(F.col("member_name").endswith(".jsonl")).select(
-            F.col("m_entity").alias("entity"), F.col("m_day").alias("day"), F.explode(_jsonl_record_lines()).alias("value")
+            F.col("m_entity").alias("entity"), F.col("m_day").alias("day"), "archive", F.explode(_jsonl_record_lines()).alias("value")
         )
         (
             json_lines.unionByName(jsonl_lines)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("entity", "day")
+            .partitionBy("entity", "day", "archive")
             .text(root)
         )
         report = members.where(F.col("opened")).select(

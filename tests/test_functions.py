@@ -101,3 +101,16 @@ def test_minutes_between(spark):
         "a timestamp, b timestamp",
     )
     assert [r[0] for r in df.select(minutes_between("a", "b")).collect()] == [1.67, -1.0, None]
+
+
+def test_ratios_are_exact_at_any_size(spark):
+    rows = [(2_410_476_411_152_841, 607_488_273 * 3600, 1102.21), (6 * 10**16, 5 * 10**10 * 3600, 333.33), (-1, 200, -0.01), (1, 0, None)]
+    df = spark.createDataFrame(rows, "n long, d long, want double")
+    assert [r[0] for r in df.select(round_ratio(F.col("n"), F.col("d"))).collect()] == [r[2] for r in rows]
+
+
+def test_every_iso_form_of_an_instant_is_read(spark):
+    same = ["2024-03-02T08:15:00Z", "2024-03-02T10:15:00+0200", "2024-03-02T10:15+02", "20240302T081500Z", "20240302T0815Z", "20240302T081500.000+00:00"]
+    df = spark.createDataFrame([(t,) for t in [*same, "2024-13-02T08:15:00Z", "2024-03-02", ""]], "t string")
+    got = [r[0] for r in df.select(F.unix_seconds(parse_instant("t"))).collect()]
+    assert got == [1709367300] * len(same) + [None] * 3

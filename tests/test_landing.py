@@ -7,6 +7,8 @@ import io
 import json
 import zipfile
 
+from pyspark.sql import functions as F
+
 from issuelake import schemas
 from issuelake.sources import archives, landing
 
@@ -122,3 +124,13 @@ def test_zip_landing_round_trip(spark, tmp_path):
     got = sorted((str(r.export_day), r.id, r.labels[0].name, r.milestone.title) for r in typed.collect())
     assert got == [("2024-03-01", 1, "bug", "9.5"), ("2024-03-01", 2, "bug", "9.5"), ("2024-03-02", 3, "bug", "9.5"),
                    ("2024-03-02", 4, "bug", "9.5")]
+
+
+def test_text_behind_a_json_value_is_noticed(spark):
+    # Made-up broken files: a second value follows the first, or a bracket is left over.
+    texts = ['[{"id":1},{"id":2}]', '[{"id":1}][{"id":2}]', '[{"id":1}]]', '[{"id":1}],["end"]', "[]", "", "null", '{"id":1}', '[{"id":1}, 7, "x"] ']
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string")
+    got = {r.i: r.items for r in rows.select("i", landing.array_items(F.col("text")).alias("items")).collect()}
+    assert got == {0: ['{"id":1}', '{"id":2}'], 1: None, 2: None, 3: None, 4: [], 5: None, 6: None, 7: None, 8: ['{"id":1}', "7", "x"]}
+    lines = spark.createDataFrame([('{"a":1}',), ('{"a":1}{"b":2}',), ('{"a":1} x',)], "line string")
+    assert [r[0] for r in lines.select(landing.one_value(F.col("line")).isNotNull()).collect()] == [True, False, False]
