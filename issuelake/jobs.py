@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from issuelake import schemas
-from issuelake.plans import analysis, batch, gold, history, models, quality, reports, silver
+from issuelake.plans import analysis, batch, gold, history, models, people, quality, reports, silver
 from issuelake.session import ensure_utc, new_run_dir, shared_dir
 from issuelake.sources import archives, landing, tables
 from issuelake.sources.storage import StagedWrite
@@ -383,6 +383,20 @@ def label_change_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.label_change_events(_silver_prs(spark, tables_dir))
 
 
+def pr_review_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours from a pull request's creation to its first review, per repository."""
+    ensure_utc(spark)
+    current = silver.current_pull_requests(_silver_prs(spark, tables_dir))
+    reviews = tables.read_table(spark, tables_dir, "pr_reviews")
+    return people.pr_review_latency(current, tables.pr_exports(spark, tables_dir), reviews)
+
+
+def contributor_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each month's new authors who open pull requests again in later months."""
+    ensure_utc(spark)
+    return people.contributor_retention(tables.pr_exports(spark, tables_dir))
+
+
 # ---------------------------------------------------------------------------
 # Stored warehouse jobs.
 
