@@ -30,14 +30,14 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     The rejected keys grow with the corpus, so both sides are merged by key at
     every size.
     """
-    return docs.join(written(rejected.select(KEY).distinct(), "rejected").hint("merge"), KEY, "left_anti").drop(KEY)
+    return docs.join(written(rejected.select(KEY).distinct(), "rejected").hint("merge"), KEY, "left_anti")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the documents that pass the quality rules."""
     keyed = _keyed(docs)
     verdicts = quality.judge_texts(keyed, queries.tokenizer_file("piece_bpe_32k.model"), id_col=KEY)
-    return _without(keyed, verdicts.where(~F.col("kept")))
+    return _without(keyed, verdicts.where(~F.col("kept"))).drop(KEY)
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -52,14 +52,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     keyed = _keyed(docs)
     groups = simhash.near_duplicates(keyed.withColumn(KEY, F.struct("doc_id", KEY)), id_col=KEY)
     others = groups.where(F.col(KEY) != F.col("component_id")).select(F.col(f"{KEY}.{KEY}").alias(KEY))
-    return _without(keyed, others).dropDuplicates(["doc_id", "text"])
+    # Repeated rows share their key, and the join has already brought them together.
+    return _without(keyed, others).dropDuplicates([KEY]).drop(KEY)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the documents that hold no benchmark passage."""
     keyed = _keyed(docs)
     found = decontamination.contamination(keyed, read_table(spark, tables_dir, "benchmark"), id_col=KEY)
-    return _without(keyed, found.where("contaminated"))
+    return _without(keyed, found.where("contaminated")).drop(KEY)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
