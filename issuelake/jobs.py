@@ -4,6 +4,7 @@ A job reads the bronze tables it needs, builds the silver and gold plans it
 depends on, and returns the result as a lazy DataFrame. Jobs that must store
 tables (daily loads, merges, publishing) write under a fresh folder inside the
 cluster's shared checkpoint folder unless the caller passes ``warehouse``.
+Reports and views given a ``warehouse`` read its stored tables instead of the exports.
 """
 
 from __future__ import annotations
@@ -30,7 +31,9 @@ def _silver_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return silver.silver_pr_labels(tables.pr_exports(spark, tables_dir))
 
 
-def _metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _metrics(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    if warehouse:
+        return batch.read_gold(spark, batch.Warehouse(warehouse), "pull_requests_metrics")
     return gold.pr_metrics(_silver_prs(spark, tables_dir), _silver_issues(spark, tables_dir))
 
 
@@ -44,28 +47,31 @@ def pr_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _metrics(spark, tables_dir)
 
 
-def report_open_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+def report_open_hours(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Mean hours pull requests stay open, over every export day."""
     ensure_utc(spark)
-    return reports.report_open_hours(_metrics(spark, tables_dir))
+    return reports.report_open_hours(_metrics(spark, tables_dir, warehouse))
 
 
-def report_issue_to_merge_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+def report_issue_to_merge_hours(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Mean hours from issue creation to merge, over every export day."""
     ensure_utc(spark)
-    return reports.report_issue_to_merge_hours(_metrics(spark, tables_dir))
+    return reports.report_issue_to_merge_hours(_metrics(spark, tables_dir, warehouse))
 
 
-def report_label_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+def report_label_distribution(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Label assignments and shares per repository, over every export day."""
     ensure_utc(spark)
+    if warehouse:
+        stored = batch.read_silver(spark, batch.Warehouse(warehouse), batch.PULL_REQUESTS_LABELS)
+        return reports.report_label_distribution(stored)
     return reports.report_label_distribution(_silver_labels(spark, tables_dir))
 
 
-def report_milestone_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+def report_milestone_lines(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Mean and median lines changed per milestone, over every export day."""
     ensure_utc(spark)
-    return reports.report_milestone_lines(_metrics(spark, tables_dir))
+    return reports.report_milestone_lines(_metrics(spark, tables_dir, warehouse))
 
 
 # ---------------------------------------------------------------------------
@@ -352,12 +358,6 @@ def ingestion_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Version history.
 
 
-def pr_state_history_view(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """State, merged and draft runs of each PR, computed without storing."""
-    ensure_utc(spark)
-    return history.pr_state_history(_silver_prs(spark, tables_dir))
-
-
 def reopened_pull_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PRs closed and later reopened."""
     ensure_utc(spark)
@@ -474,11 +474,7 @@ def run_daily_batch(spark: SparkSession, tables_dir: str, load_day=None, warehou
     wh = _warehouse(spark, warehouse, "daily")
     day = str(load_day or _last_export_day(spark, tables_dir))
     earlier = [d for d in batch.export_days(prs, iss) if d < day]
-    loaded = batch.completed_days(spark, wh, "backfill")
-    todo = [d for d in earlier if d not in loaded]
-    if todo:
-        batch.load_days(spark, wh, todo, prs, iss)
-        batch.record_days(spark, wh, "backfill", todo)
+    batch.load_missing_days(spark, wh, prs, iss, earlier)
     return batch.run_daily_batch(spark, wh, prs, iss, day)
 
 
@@ -492,16 +488,20 @@ def backfill_all_days(spark: SparkSession, tables_dir: str, warehouse: str | Non
 def snapshots_in_range(
     spark: SparkSession, tables_dir: str, from_day=None, to_day=None, warehouse: str | None = None
 ) -> DataFrame:
-    """Silver PR snapshots of the load days in [from_day, to_day] (all days by default)."""
+    """Silver PR snapshots of the load days in [from_day, to_day] (all days by default).
+
+    Days of the range that the warehouse lacks are loaded first; others aren't touched.
+    """
     ensure_utc(spark)
     prs = tables.pr_exports(spark, tables_dir)
     wh = _warehouse(spark, warehouse, "snapshots")
-    days = [str(r[0]) for r in prs.select("export_day").distinct().collect() if r[0] is not None]
-    batch.load_days(spark, wh, days, raw_prs=prs, tables=[batch.PULL_REQUESTS])
-    lo = str(from_day or min(days))
-    hi = str(to_day or max(days))
-    stored = batch.read_silver(spark, wh, batch.PULL_REQUESTS)
-    return stored.where((F.col("integrated_at") >= F.lit(lo).cast("date")) & (F.col("integrated_at") <= F.lit(hi).cast("date")))
+    exported = sorted(str(r[0]) for r in prs.select("export_day").distinct().collect() if r[0] is not None)
+    days = [d for d in exported if str(from_day or d) <= d <= str(to_day or d)]
+    stored = batch.completed_days(spark, wh, batch.LOADED)
+    missing = [d for d in days if d not in stored]
+    if missing:
+        batch.load_days(spark, wh, missing, raw_prs=prs, tables=[batch.PULL_REQUESTS])
+    return batch.read_silver(spark, wh, batch.PULL_REQUESTS, days)
 
 
 def _merge_all(spark, tables_dir, table, warehouse, purpose) -> DataFrame:
@@ -606,13 +606,36 @@ def land_zip_exports(spark: SparkSession, tables_dir: str, landing_root: str | N
     return members
 
 
-def register_report_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+def load_landed_days(spark: SparkSession, landing_root: str, warehouse: str) -> DataFrame:
+    """Load every day found in a landing folder into the silver tables; return rows per day and table.
+
+    ``landing_root`` is a folder that :func:`land_zip_exports` filled. A day
+    that landed for one entity only leaves the other entity's tables as they are.
+    """
+    ensure_utc(spark)
+    wh = batch.Warehouse(warehouse)
+    for argument, entity, targets in (
+        ("raw_prs", batch.PULL_REQUESTS, [batch.PULL_REQUESTS, batch.PULL_REQUESTS_LABELS]),
+        ("raw_issues", batch.ISSUES, [batch.ISSUES]),
+    ):
+        raw = landing.landed_exports(spark, landing_root, entity)
+        days = sorted(str(r[0]) for r in raw.select("export_day").distinct().collect())
+        if days:
+            batch.load_days(spark, wh, days, tables=targets, **{argument: raw})
+    return batch.silver_row_counts(spark, wh)
+
+
+def register_report_views(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Register issues, pull_requests, pull_requests_labels and pull_requests_metrics as views.
 
     Returns the list of views with their row counts, computed through the
     views with Spark SQL.
     """
     ensure_utc(spark)
+    if warehouse:
+        wh = batch.Warehouse(warehouse)
+        stored = [batch.read_silver(spark, wh, t) for t in (batch.ISSUES, batch.PULL_REQUESTS, batch.PULL_REQUESTS_LABELS)]
+        return reports.register_report_views(spark, *stored, _metrics(spark, tables_dir, warehouse))
     sp, si = _silver_prs(spark, tables_dir), _silver_issues(spark, tables_dir)
     return reports.register_report_views(spark, si, sp, _silver_labels(spark, tables_dir), gold.pr_metrics(sp, si))
 

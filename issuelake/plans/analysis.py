@@ -20,6 +20,7 @@ from issuelake.operators.graph import connected_components
 from issuelake.operators.quantiles import with_quantiles
 from issuelake.operators.stats import share_of_group
 from issuelake.plans.reports import label_distribution, milestone_lines
+from issuelake.session import written
 
 # ---------------------------------------------------------------------------
 # Over the pull-request metrics table.
@@ -33,6 +34,7 @@ def milestone_lines_by_repo(metrics: DataFrame) -> DataFrame:
 def lead_time_by_repo(metrics: DataFrame) -> DataFrame:
     """Per repository: PRs, closed PRs, mean and exact median hours open (unrounded)."""
     hours = F.col("pull_request_lead_time_mins") / F.lit(60.0)
+    metrics = written(metrics.select("repo_name", "pull_request_lead_time_mins"), "lead-times")
     grouped = metrics.groupBy("repo_name").agg(
         F.count(F.lit(1)).alias("prs"),
         F.count("pull_request_lead_time_mins").alias("closed_prs"),
@@ -45,6 +47,7 @@ def lead_time_percentiles(metrics: DataFrame) -> DataFrame:
     """Exact 50th, 90th and 99th percentile of hours open per repository."""
     hours = F.col("pull_request_lead_time_mins") / F.lit(60.0)
     closed = metrics.where(F.col("pull_request_lead_time_mins").isNotNull())
+    closed = written(closed.select("repo_name", "pull_request_lead_time_mins"), "lead-times")
     counts = closed.groupBy("repo_name").agg(F.count(F.lit(1)).alias("closed_prs"))
     return with_quantiles(
         counts, closed, ["repo_name"], hours, [0.5, 0.9, 0.99], ["p50_hours", "p90_hours", "p99_hours"]
@@ -112,6 +115,7 @@ def pr_size_outliers(metrics: DataFrame, threshold: float = 3.5, min_rows: int =
     sized = metrics.where(F.col("total_lines_changed").isNotNull()).select(
         "pull_requests_id", "repo_name", "total_lines_changed"
     )
+    sized = written(sized, "pull-request-sizes")
     counts = sized.groupBy("repo_name").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_rows)
     med = with_quantiles(counts, sized, ["repo_name"], "total_lines_changed", [0.5], ["m"])
     with_med = sized.join(med, "repo_name")
@@ -356,6 +360,7 @@ def issue_time_to_close(current_iss: DataFrame) -> DataFrame:
     rows = _closed_plain_issues(current_iss).where(
         F.col("created_at").isNotNull() & F.col("closed_at").isNotNull()
     )
+    rows = written(rows.select("repo_name", "created_at", "closed_at"), "close-times")
     hours = hours_between("created_at", "closed_at")
     grouped = rows.groupBy("repo_name").agg(
         F.count(F.lit(1)).alias("closed_issues"), F.avg(hours).alias("mean_close_hours")

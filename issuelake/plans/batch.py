@@ -33,6 +33,10 @@ from issuelake.sources.storage import (
 ISSUES = "issues"
 PULL_REQUESTS = "pull_requests"
 PULL_REQUESTS_LABELS = "pull_requests_labels"
+#: Progress of full day loads, shared by the backfill and the daily batch.
+LOADED = "backfill"
+#: Days loaded and recorded at a time, so that a stop costs at most these.
+BATCH_DAYS = 30
 SILVER_TABLES = (ISSUES, PULL_REQUESTS, PULL_REQUESTS_LABELS)
 
 SILVER_SCHEMAS = {
@@ -244,9 +248,11 @@ def run_daily_batch(
 ) -> DataFrame:
     """One day's batch: load its three silver partitions, then rebuild both gold tables.
 
-    Returns the stored pull-request metrics over every day loaded so far.
+    The day is recorded as loaded, so a later backfill or daily batch leaves
+    it alone. Returns the stored pull-request metrics over every day loaded so far.
     """
     load_days(spark, wh, [load_day], raw_prs, raw_issues)
+    record_days(spark, wh, LOADED, [str(load_day)])
     return rebuild_gold(spark, wh, load_day)
 
 
@@ -283,25 +289,35 @@ def silver_row_counts(spark: SparkSession, wh: Warehouse) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+def load_missing_days(
+    spark: SparkSession,
+    wh: Warehouse,
+    raw_prs: DataFrame,
+    raw_issues: DataFrame,
+    days: Sequence[str],
+    batch_days: int = BATCH_DAYS,
+) -> None:
+    """Load those of ``days`` that aren't recorded as loaded, recording each finished batch."""
+    loaded = completed_days(spark, wh, LOADED)
+    todo = [d for d in days if d not in loaded]
+    for start in range(0, len(todo), batch_days):
+        batch = todo[start : start + batch_days]
+        load_days(spark, wh, batch, raw_prs, raw_issues)
+        record_days(spark, wh, LOADED, batch)
+
+
 def backfill_all_days(
-    spark: SparkSession, wh: Warehouse, raw_prs: DataFrame, raw_issues: DataFrame, batch_days: int | None = None
+    spark: SparkSession, wh: Warehouse, raw_prs: DataFrame, raw_issues: DataFrame, batch_days: int = BATCH_DAYS
 ) -> DataFrame:
     """Load every export day not yet loaded, then rebuild the gold tables once.
 
-    Days are loaded in batches of ``batch_days`` (all at once by default),
-    each batch one staged, checked job per table. A finished batch is
-    recorded, so a stopped backfill resumes with the first unrecorded day and
-    never loads a day twice into different states.
+    Each batch of ``batch_days`` days is one staged, checked job per table. A
+    finished batch is recorded, so a stopped backfill resumes with the first
+    unrecorded day and never loads a day twice into different states.
     """
-    job = "backfill"
-    todo = [d for d in export_days(raw_prs, raw_issues) if d not in completed_days(spark, wh, job)]
-    step = batch_days or max(len(todo), 1)
-    for start in range(0, len(todo), step):
-        batch = todo[start : start + step]
-        load_days(spark, wh, batch, raw_prs, raw_issues)
-        record_days(spark, wh, job, batch)
-    last = max(export_days(raw_prs, raw_issues), default=None)
-    rebuild_gold(spark, wh, last or dt.date.today())
+    days = export_days(raw_prs, raw_issues)
+    load_missing_days(spark, wh, raw_prs, raw_issues, days, batch_days)
+    rebuild_gold(spark, wh, max(days, default=dt.date.today()))
     return silver_row_counts(spark, wh)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from issuelake.functions import parse_instant, repo_from_resource_url, seconds_between
 from issuelake.operators.quantiles import with_quantiles
+from issuelake.session import written
 
 
 def pr_review_latency(current_prs: DataFrame, raw_prs: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -26,6 +27,7 @@ def pr_review_latency(current_prs: DataFrame, raw_prs: DataFrame, reviews: DataF
     )
     prs = current_prs.select(F.col("id").alias("pull_request_id"), "repo_name", "created_at").join(first, "pull_request_id", "left")
     timed = prs.select("repo_name", "first_review", (seconds_between("created_at", "first_review") / 3600).alias("hours"))
+    timed = written(timed, "review-times")
     grouped = timed.groupBy("repo_name").agg(
         F.count("*").alias("prs"), F.count("first_review").alias("reviewed_prs"), F.avg("hours").alias("mean_hours")
     )

@@ -37,7 +37,7 @@ REJECT_REASONS = [
 def _reject_reason() -> Column:
     return (
         F.when(F.col("id").isNull(), "missing_id")
-        .when(F.col("number").isNull(), "missing_number")
+        .when(F.col("number").try_cast("int").isNull(), "missing_number")
         .when(F.col("repo_name").isNull(), "missing_repo_name")
         .when(F.col("title").isNull(), "missing_title")
         .when(F.col("state").isNull(), "missing_state")
