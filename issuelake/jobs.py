@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from issuelake import schemas
-from issuelake.plans import analysis, batch, gold, history, models, people, quality, reports, silver
-from issuelake.session import ensure_utc, new_run_dir, shared_dir
+from issuelake.plans import analysis, batch, duplicates, gold, history, models, people, quality, reports, silver
+from issuelake.session import ensure_utc, new_run_dir, shared_dir, written
 from issuelake.sources import archives, landing, tables
 from issuelake.sources.storage import StagedWrite
 
@@ -146,6 +146,13 @@ def label_name_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.label_name_conflicts(*_raw(spark, tables_dir))
 
 
+def reconcile_prs_with_issue_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields on which a pull request and its issue record disagree."""
+    ensure_utc(spark)
+    prs = silver.newest_pull_requests_by_number(_silver_prs(spark, tables_dir))
+    return quality.reconcile_prs_with_issue_records(prs, _current_issues(spark, tables_dir))
+
+
 # ---------------------------------------------------------------------------
 # Analyses over the metrics table.
 
@@ -276,6 +283,12 @@ def issues_without_pr(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analysis.issues_without_pr(_current_issues(spark, tables_dir), _current_prs(spark, tables_dir))
 
 
+def likely_duplicate_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each open issue, the earlier issue of its repository with the most similar title."""
+    ensure_utc(spark)
+    return duplicates.likely_duplicate_issues(_current_issues(spark, tables_dir))
+
+
 def issue_close_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Why plain issues were closed, per repository."""
     ensure_utc(spark)
@@ -383,6 +396,21 @@ def label_change_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.label_change_events(_silver_prs(spark, tables_dir))
 
 
+def headline_metrics_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean time open and mean issue-to-merge time as known on each export day."""
+    ensure_utc(spark)
+    prs, iss = _raw(spark, tables_dir)
+    days = prs.select("export_day").union(iss.select("export_day")).where(F.col("export_day").isNotNull())
+    return history.headline_metrics_history(silver.silver_pull_requests(prs), silver.silver_issues(iss), days)
+
+
+def merges_without_approval(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merged pull requests that no one but their author had approved by then."""
+    ensure_utc(spark)
+    reviews = tables.read_table(spark, tables_dir, "pr_reviews")
+    return people.merges_without_approval(_current_prs(spark, tables_dir), tables.pr_exports(spark, tables_dir), reviews)
+
+
 def pr_review_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hours from a pull request's creation to its first review, per repository."""
     ensure_utc(spark)
@@ -485,6 +513,33 @@ def backfill_all_days(spark: SparkSession, tables_dir: str, warehouse: str | Non
     return batch.backfill_all_days(spark, _warehouse(spark, warehouse, "backfill"), prs, iss)
 
 
+def _replace_table(spark: SparkSession, wh: batch.Warehouse, name: str, rows: DataFrame) -> DataFrame:
+    """Replace a stored table with ``rows``, which may be computed from its old content; return it."""
+    writer = StagedWrite(spark, f"{wh.staging}/{name}")
+    try:
+        writer.publish_table(writer.stage(rows, rows.schema), wh.gold(name))
+    finally:
+        writer.cleanup()
+    return spark.read.schema(rows.schema).parquet(wh.gold(name))
+
+
+def audit_daily_loads(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Store and return the audit of the daily loads: rows read, rejected, replaced and stored per day."""
+    ensure_utc(spark)
+    audit = quality.audit_daily_loads(*_raw(spark, tables_dir))
+    return _replace_table(spark, _warehouse(spark, warehouse, "audit"), "daily_load_audit", audit)
+
+
+def reports_from_stored_tables(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Load the days that the warehouse lacks, then store and return its four reports as one table."""
+    ensure_utc(spark)
+    wh = _warehouse(spark, warehouse, "reports")
+    batch.backfill_all_days(spark, wh, *_raw(spark, tables_dir))
+    four = (report_open_hours, report_issue_to_merge_hours, report_label_distribution, report_milestone_lines)
+    table = reports.all_reports(*[report(spark, tables_dir, wh.root) for report in four])
+    return _replace_table(spark, wh, "reports", table)
+
+
 def snapshots_in_range(
     spark: SparkSession, tables_dir: str, from_day=None, to_day=None, warehouse: str | None = None
 ) -> DataFrame:
@@ -618,13 +673,32 @@ def load_landed_days(spark: SparkSession, landing_root: str, warehouse: str) ->
         ("raw_prs", batch.PULL_REQUESTS, [batch.PULL_REQUESTS, batch.PULL_REQUESTS_LABELS]),
         ("raw_issues", batch.ISSUES, [batch.ISSUES]),
     ):
-        raw = landing.landed_exports(spark, landing_root, entity)
+        landed = landing.landed_exports(spark, landing_root, entity)
+        raw = written(landed.where(F.col("export_day").isNotNull()), f"landed-{entity}")
         days = sorted(str(r[0]) for r in raw.select("export_day").distinct().collect())
         if days:
             batch.load_days(spark, wh, days, tables=targets, **{argument: raw})
     return batch.silver_row_counts(spark, wh)
 
 
+def metrics_from_zip_exports(
+    spark: SparkSession, tables_dir: str, landing_root: str | None = None, warehouse: str | None = None
+) -> DataFrame:
+    """Take every zipped export to the pull-request metrics: land, load each landed day, rebuild gold; return them.
+
+    Archives and members that can't be read are listed under the landing
+    folder and stop nothing.
+    """
+    ensure_utc(spark)
+    root = landing_root or new_run_dir(spark, "landing")
+    wh = _warehouse(spark, warehouse, "zip-metrics")
+    members, _rejected = archives.land_zip_exports(spark, tables.export_archives(spark, tables_dir), root)
+    if members.where("records > 0").isEmpty():
+        return batch.read_gold(spark, wh, "pull_requests_metrics")
+    loaded = load_landed_days(spark, root, wh.root)
+    return batch.rebuild_gold(spark, wh, loaded.agg(F.max("integrated_at")).first()[0])
+
+
 def register_report_views(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Register issues, pull_requests, pull_requests_labels and pull_requests_metrics as views.
 

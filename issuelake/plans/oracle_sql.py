@@ -591,6 +591,123 @@ LABEL_REJECTIONS_SQL = _q(
       OR label_name IS NULL OR integrated_at IS NULL"""
 )
 
+_DAY_COUNTS = """(SELECT entity, export_day, count(*) AS read_rows, count_if(bad) AS quarantined_rows,
+    count(DISTINCT CASE WHEN NOT bad THEN (repo_name, number) END) AS stored_rows
+  FROM (SELECT *, id IS NULL OR number IS NULL OR repo_name IS NULL OR title IS NULL OR state IS NULL
+    OR created_at IS NULL AS bad FROM both_raw) GROUP BY ALL)"""
+_AUDITED_DAYS = f"""(SELECT r.entity, r.export_day, coalesce(read_rows, 0) AS read_rows,
+    coalesce(quarantined_rows, 0) AS quarantined_rows, coalesce(stored_rows, 0) AS stored_rows
+  FROM (SELECT entity, CAST(unnest(generate_series(min(export_day), max(export_day), INTERVAL 1 DAY)) AS DATE) AS export_day
+    FROM both_raw GROUP BY entity) r
+  LEFT JOIN {_DAY_COUNTS} c ON r.entity = c.entity AND r.export_day = c.export_day)"""
+AUDIT_DAILY_LOADS_SQL = _q(
+    f"""SELECT entity, export_day, read_rows, quarantined_rows,
+      read_rows - quarantined_rows - stored_rows AS superseded_rows, stored_rows, usual_rows,
+      coalesce(read_rows < usual_rows / 2 OR read_rows > usual_rows * 2, false) AS suspicious
+    FROM (SELECT a.*, (SELECT median(b.read_rows) FROM {_AUDITED_DAYS} b WHERE b.entity = a.entity
+        AND b.export_day < a.export_day AND b.export_day >= a.export_day - INTERVAL 7 DAY) AS usual_rows
+      FROM {_AUDITED_DAYS} a)"""
+)
+HEADLINE_METRICS_HISTORY_SQL = _q(
+    f"""SELECT d.export_day, count(p.id) AS prs, count(p.lead) AS closed_prs, avg(p.lead / 60) AS stay_open_hours,
+      count(wait) AS merged_prs, avg(wait / 60) AS issue_to_merge_hours
+    FROM (SELECT export_day FROM pr_exports UNION SELECT export_day FROM issue_exports) d
+    LEFT JOIN (
+      SELECT p.*, round(({_secs('p.closed_at')} - {_secs('p.created_at')}) / 60.0, 2) AS lead,
+        round(({_secs('p.merged_at')} - {_secs('i.created_at')}) / 60.0, 2) AS wait
+      FROM (SELECT d.export_day, s.* FROM (SELECT export_day FROM pr_exports UNION SELECT export_day FROM issue_exports) d
+          JOIN pr_silver s ON s.integrated_at <= d.export_day
+          QUALIFY row_number() OVER (PARTITION BY d.export_day, id
+            ORDER BY updated_at DESC NULLS LAST, integrated_at DESC, {_PR_TIES}) = 1) p
+      LEFT JOIN (SELECT d.export_day, s.* FROM (SELECT export_day FROM pr_exports UNION SELECT export_day FROM issue_exports) d
+          JOIN iss_silver s ON s.integrated_at <= d.export_day WHERE pull_request_number IS NOT NULL
+          QUALIFY row_number() OVER (PARTITION BY d.export_day, repo_name, pull_request_number
+            ORDER BY updated_at DESC NULLS LAST, integrated_at DESC, id DESC, {_ISSUE_TIES}) = 1) i
+        ON i.export_day = p.export_day AND i.repo_name = p.repo_name AND i.pull_request_number = p.number
+    ) p ON p.export_day = d.export_day
+    GROUP BY d.export_day"""
+)
+MERGES_WITHOUT_APPROVAL_SQL = _q(
+    f"""SELECT p.id, p.repo_name, p.number, p.merged_at, count(v.who) AS reviewers,
+      count(*) FILTER (v.verdict = 'CHANGES_REQUESTED') AS changes_requested
+    FROM pr_current p LEFT JOIN (
+      SELECT pull_request_id, who, arg_max(upper(state), (submitted, id))
+        FILTER (upper(state) IN ('APPROVED', 'CHANGES_REQUESTED', 'DISMISSED')) AS verdict
+      FROM (SELECT r.*, {_instant('r.submitted_at')} AS submitted,
+          coalesce('user ' || r."user".id, 'review ' || r.id) AS who FROM pr_reviews r) r
+      JOIN (SELECT id AS pr_id, merged_at FROM pr_current) m ON m.pr_id = r.pull_request_id AND submitted <= m.merged_at
+      WHERE NOT EXISTS (SELECT 1 FROM pr_exports a WHERE a.id = r.pull_request_id AND a."user".id = r."user".id)
+      GROUP BY pull_request_id, who) v ON v.pull_request_id = p.id
+    WHERE p.merged_at IS NOT NULL
+    GROUP BY ALL HAVING count(*) FILTER (v.verdict = 'APPROVED') = 0"""
+)
+
+
+def _stored_label_ids(c: str) -> str:
+    return (
+        f"list_sort(list_distinct(list_filter(coalesce(list_transform("
+        f"try_cast({c} AS STRUCT(\"default\" BOOLEAN, id BIGINT, name VARCHAR)[]), lambda x: x.id), []), "
+        f"lambda x: x IS NOT NULL)))"
+    )
+
+
+_PAIR_FIELDS = {
+    "title": ("p.title", "i.title"),
+    "state": ("lower(p.state)", "lower(i.state)"),
+    "closed_at": ("p.closed_at", "i.closed_at"),
+    "merged_at": ("p.merged_at", "i.pull_request_merged_at"),
+    "milestone": ("p.milestone_number", "CAST(i.milestone ->> '$.number' AS BIGINT)"),
+    "labels": (_stored_label_ids("p.labels"), _stored_label_ids("i.labels")),
+}
+RECONCILE_PRS_WITH_ISSUE_RECORDS_SQL = _q(
+    " UNION ALL ".join(
+        f"""SELECT p.repo_name, p.number, '{field}' AS field, p.id AS pull_requests_id, i.id AS issue_id,
+      p.updated_at AS pr_updated_at, i.updated_at AS issue_updated_at,
+      CASE WHEN p.updated_at > i.updated_at THEN 'pull_request' WHEN p.updated_at < i.updated_at THEN 'issue'
+        WHEN p.updated_at = i.updated_at THEN 'same' END AS newer
+    FROM (SELECT * FROM pr_silver QUALIFY row_number() OVER (PARTITION BY repo_name, number
+        ORDER BY updated_at DESC NULLS LAST, integrated_at DESC, id DESC, {_PR_TIES}) = 1) p
+      JOIN iss_current i ON p.repo_name = i.repo_name AND p.number = i.number
+    WHERE {pr_value} IS DISTINCT FROM {issue_value}"""
+        for field, (pr_value, issue_value) in _PAIR_FIELDS.items()
+    )
+)
+_TITLES = r"""(SELECT repo_name, number, lower(state) AS state,
+    list_distinct(regexp_extract_all(lower(title), '[\p{L}\p{Nd}]+')) AS words
+  FROM iss_current WHERE pull_request_number IS NULL)"""
+LIKELY_DUPLICATE_ISSUES_SQL = _q(
+    f"""SELECT repo_name, number, duplicate_of, common / (n - common) AS similarity FROM (
+      SELECT a.repo_name, a.number, b.number AS duplicate_of, len(list_intersect(a.words, b.words)) AS common,
+        len(a.words) + len(b.words) AS n
+      FROM {_TITLES} a JOIN {_TITLES} b ON a.repo_name = b.repo_name AND b.number < a.number
+      WHERE a.state = 'open')
+    WHERE common > 0 AND common * 5 >= (n - common) * 3
+    QUALIFY row_number() OVER (PARTITION BY repo_name, number ORDER BY common / (n - common) DESC, duplicate_of) = 1"""
+)
+
+
+def _report(name: str, sql: str, columns: str) -> str:
+    return f"SELECT '{name}' AS report, {columns} FROM ({sql})"
+
+
+REPORTS_FROM_STORED_TABLES_SQL = " UNION ALL ".join(
+    [
+        _report(
+            "label_distribution",
+            REPORT_LABEL_DISTRIBUTION_SQL,
+            "repo_name, label_name, NULL::BIGINT AS milestone_number, NULL::VARCHAR AS milestone_title, NULL::DOUBLE AS hours, "
+            "count, distribution_percentage, NULL::DOUBLE AS avg_total_lines_changed, NULL::DOUBLE AS median_total_lines_changed",
+        ),
+        _report("open_hours", REPORT_OPEN_HOURS_SQL, "NULL, NULL, NULL, NULL, pull_requests_stay_open_hours, NULL, NULL, NULL, NULL"),
+        _report("issue_to_merge_hours", REPORT_ISSUE_TO_MERGE_HOURS_SQL, "NULL, NULL, NULL, NULL, issue_to_merge_hours, NULL, NULL, NULL, NULL"),
+        _report(
+            "milestone_lines",
+            REPORT_MILESTONE_LINES_SQL,
+            "NULL, NULL, milestone_number, milestone_title, NULL, NULL, NULL, avg_total_lines_changed, median_total_lines_changed",
+        ),
+    ]
+)
+
 
 def oracle_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL stating its result."""
@@ -655,4 +772,10 @@ def oracle_queries() -> dict[str, str]:
         "ingestion_latency": INGESTION_LATENCY_SQL,
         "label_change_events": LABEL_CHANGE_EVENTS_SQL,
         "label_rejections": LABEL_REJECTIONS_SQL,
+        "audit_daily_loads": AUDIT_DAILY_LOADS_SQL,
+        "headline_metrics_history": HEADLINE_METRICS_HISTORY_SQL,
+        "merges_without_approval": MERGES_WITHOUT_APPROVAL_SQL,
+        "reconcile_prs_with_issue_records": RECONCILE_PRS_WITH_ISSUE_RECORDS_SQL,
+        "likely_duplicate_issues": LIKELY_DUPLICATE_ISSUES_SQL,
+        "reports_from_stored_tables": REPORTS_FROM_STORED_TABLES_SQL,
     }

@@ -1,4 +1,4 @@
-"""How fast pull requests are reviewed, and whether their authors come back."""
+"""How pull requests are reviewed, and whether their authors come back."""
 
 from __future__ import annotations
 
@@ -10,6 +10,13 @@ from issuelake.operators.quantiles import with_quantiles
 from issuelake.session import written
 
 
+def _reviews_by_others(raw_prs: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Reviews that have a time and don't come from an author of the pull request."""
+    authors = raw_prs.select(F.col("id").alias("pull_request_id"), F.col("user.id").alias("reviewer")).distinct()
+    timed = reviews.withColumns({"reviewer": F.col("user.id"), "submitted_at": parse_instant("submitted_at")})
+    return timed.where(F.col("submitted_at").isNotNull()).join(authors, ["pull_request_id", "reviewer"], "left_anti")
+
+
 def pr_review_latency(current_prs: DataFrame, raw_prs: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per repository: pull requests, those reviewed, and hours from creation to the first review.
 
@@ -17,14 +24,8 @@ def pr_review_latency(current_prs: DataFrame, raw_prs: DataFrame, reviews: DataF
     pull request; one from a deleted account counts. Hours may be negative
     where the reviewer's clock was behind.
     """
-    authors = raw_prs.select(F.col("id").alias("pull_request_id"), F.col("user.id").alias("reviewer")).distinct()
-    first = (
-        reviews.select("pull_request_id", F.col("user.id").alias("reviewer"), parse_instant("submitted_at").alias("submitted_at"))
-        .where(F.col("submitted_at").isNotNull())
-        .join(authors, ["pull_request_id", "reviewer"], "left_anti")
-        .groupBy("pull_request_id")
-        .agg(F.min("submitted_at").alias("first_review"))
-    )
+    counted = _reviews_by_others(raw_prs, reviews)
+    first = counted.groupBy("pull_request_id").agg(F.min("submitted_at").alias("first_review"))
     prs = current_prs.select(F.col("id").alias("pull_request_id"), "repo_name", "created_at").join(first, "pull_request_id", "left")
     timed = prs.select("repo_name", "first_review", (seconds_between("created_at", "first_review") / 3600).alias("hours"))
     timed = written(timed, "review-times")
@@ -34,6 +35,31 @@ def pr_review_latency(current_prs: DataFrame, raw_prs: DataFrame, reviews: DataF
     return with_quantiles(grouped, timed, ["repo_name"], F.col("hours"), [0.5], ["median_hours"])
 
 
+def merges_without_approval(current_prs: DataFrame, raw_prs: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Merged pull requests that no one but their author had approved by the time of the merge.
+
+    A reviewer's verdict is their latest approval, request for changes or
+    dismissal; comments leave it as it is. Each review from a deleted account
+    stands for a reviewer of its own.
+    """
+    merged = current_prs.where(F.col("merged_at").isNotNull()).select("id", "repo_name", "number", "merged_at")
+    by_others = _reviews_by_others(raw_prs, reviews.withColumnRenamed("id", "review_id"))
+    in_time = by_others.join(merged.select(F.col("id").alias("pull_request_id"), "merged_at"), "pull_request_id").where(
+        F.col("submitted_at") <= F.col("merged_at")
+    )
+    state = F.upper("state")
+    rules = F.when(state.isin("APPROVED", "CHANGES_REQUESTED", "DISMISSED"), F.struct("submitted_at", "review_id", state.alias("state")))
+    unknown = F.when(F.col("reviewer").isNull(), F.col("review_id"))
+    verdicts = in_time.groupBy("pull_request_id", "reviewer", unknown.alias("unknown")).agg(F.max(rules)["state"].alias("verdict"))
+    counts = verdicts.groupBy(F.col("pull_request_id").alias("id")).agg(
+        F.count("*").alias("reviewers"),
+        F.count_if(F.col("verdict") == "CHANGES_REQUESTED").alias("changes_requested"),
+        F.count_if(F.col("verdict") == "APPROVED").alias("approvals"),
+    )
+    found = merged.join(counts, "id", "left").fillna(0, ["reviewers", "changes_requested", "approvals"])
+    return found.where(F.col("approvals") == 0).drop("approvals")
+
+
 def contributor_retention(raw_prs: DataFrame) -> DataFrame:
     """Per repository and month of first pull requests: the share of authors active in each later month.
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from issuelake import schemas
 from issuelake.plans import silver
 
 PULL_REQUESTS = "pull_requests"
@@ -190,3 +191,84 @@ def label_name_conflicts(raw_prs: DataFrame, raw_issues: DataFrame) -> DataFrame
     return grouped.where(F.size("names") >= 2).select(
         "label_id", F.size("names").cast("bigint").alias("name_count"), "names"
     )
+
+
+#: Days before an export day whose volumes say what is usual.
+USUAL_DAYS = 7
+
+
+def audit_daily_loads(raw_prs: DataFrame, raw_issues: DataFrame) -> DataFrame:
+    """What each day's export brought, what its load set aside, replaced and stored, and odd volumes.
+
+    Every calendar day between an entity's first and last export is listed. A
+    day is suspicious with less than half or more than twice the median volume
+    of the seven days before it.
+    """
+    return _audit(PULL_REQUESTS, silver.prepare_pull_requests(raw_prs)).unionByName(
+        _audit(ISSUES, silver.prepare_issues(raw_issues))
+    )
+
+
+def _audit(entity: str, prepared: DataFrame) -> DataFrame:
+    valid_key = F.when(F.col("reject_reason").isNull(), F.struct("repo_name", "number"))
+    counts = prepared.where(F.col("export_day").isNotNull()).groupBy("export_day").agg(
+        F.count("*").alias("read_rows"),
+        F.count("reject_reason").alias("quarantined_rows"),
+        F.count_distinct(valid_key).alias("stored_rows"),
+    )
+    every_day = counts.agg(F.explode(F.sequence(F.min("export_day"), F.max("export_day"))).alias("export_day"))
+    days = every_day.join(counts, "export_day", "left").fillna(0).withColumn("entity", F.lit(entity))
+    # One row per calendar day, so one task can hold an entity's days.
+    week_before = Window.partitionBy("entity").orderBy("export_day").rowsBetween(-USUAL_DAYS, -1)
+    volumes = days.withColumn("before", F.array_sort(F.collect_list("read_rows").over(week_before)))
+    n = F.size("before")
+    middle = F.get("before", F.floor((n - 1) / 2).cast("int")) + F.get("before", F.floor(n / 2).cast("int"))
+    audited = volumes.withColumn("usual_rows", F.when(n > 0, middle / 2))
+    odd = (F.col("read_rows") * 2 < F.col("usual_rows")) | (F.col("read_rows") > F.col("usual_rows") * 2)
+    return audited.select(
+        "entity", "export_day", "read_rows", "quarantined_rows",
+        (F.col("read_rows") - F.col("quarantined_rows") - F.col("stored_rows")).alias("superseded_rows"),
+        "stored_rows", "usual_rows", F.coalesce(odd, F.lit(False)).alias("suspicious"),
+    )
+
+
+def _label_ids(labels: str) -> Column:
+    ids = F.transform(F.from_json(labels, schemas.LABELS), lambda x: x["id"])
+    known = F.array_sort(F.array_distinct(F.filter(ids, lambda x: x.isNotNull())))
+    return F.coalesce(known, F.array().cast("array<bigint>"))
+
+
+def reconcile_prs_with_issue_records(prs: DataFrame, issues: DataFrame) -> DataFrame:
+    """Fields on which a pull request and its issue record disagree, one row each.
+
+    Both tables hold the newest version per (repo_name, number). ``newer``
+    names the side that was updated later, which is the one to trust.
+    """
+    milestone = F.get_json_object("milestone", "$.number").cast("long")
+    sides = [
+        prs.select(
+            "repo_name", "number",
+            F.struct(
+                "id", "updated_at", "title", F.lower("state").alias("state"), "closed_at", "merged_at",
+                F.col("milestone_number").alias("milestone"), _label_ids("labels").alias("labels"),
+            ).alias("pr"),
+        ),
+        issues.select(
+            "repo_name", "number",
+            F.struct(
+                "id", "updated_at", "title", F.lower("state").alias("state"), "closed_at",
+                F.col("pull_request_merged_at").alias("merged_at"), milestone.alias("milestone"), _label_ids("labels").alias("labels"),
+            ).alias("issue"),
+        ),
+    ]
+    fields = ["title", "state", "closed_at", "merged_at", "milestone", "labels"]
+    differing = F.array_compact(
+        F.array(*[F.when(~F.col(f"pr.{f}").eqNullSafe(F.col(f"issue.{f}")), F.lit(f)) for f in fields])
+    )
+    pr_time, issue_time = F.col("pr.updated_at"), F.col("issue.updated_at")
+    newer = F.when(pr_time > issue_time, "pull_request").when(pr_time < issue_time, "issue").when(pr_time == issue_time, "same")
+    return sides[0].join(sides[1], ["repo_name", "number"]).select(
+        "repo_name", "number", F.explode(differing).alias("field"),
+        F.col("pr.id").alias("pull_requests_id"), F.col("issue.id").alias("issue_id"),
+        pr_time.alias("pr_updated_at"), issue_time.alias("issue_updated_at"), newer.alias("newer"),
+    )

@@ -224,6 +224,13 @@ def current_pull_requests(silver_prs: DataFrame) -> DataFrame:
     return latest_per_key(silver_prs, ["id"], newest_first("updated_at", "integrated_at", *PR_TIE_BREAK))
 
 
+def newest_pull_requests_by_number(silver_prs: DataFrame) -> DataFrame:
+    """The newest version of each (repo_name, number) pull request across all loaded days."""
+    return latest_per_key(
+        silver_prs, ["repo_name", "number"], newest_first("updated_at", "integrated_at", "id", *PR_TIE_BREAK)
+    )
+
+
 def current_issues(silver_iss: DataFrame) -> DataFrame:
     """The newest version of each (repo_name, number) issue across all loaded days."""
     return latest_per_key(

@@ -18,7 +18,7 @@ from issuelake import jobs
 from issuelake.plans.oracle_sql import oracle_queries
 
 ORACLES = oracle_queries()
-TABLES = ["pr_exports", "issue_exports", "export_files", "export_archives"]
+TABLES = ["pr_exports", "issue_exports", "export_files", "export_archives", "pr_reviews"]
 
 
 def _norm(v):
