@@ -612,9 +612,7 @@ def pr_state_history(spark: SparkSession, tables_dir: str, warehouse: str | None
     """Store the PR state history table rebuilt from every day; return it."""
     ensure_utc(spark)
     wh = _warehouse(spark, warehouse, "history")
-    path = f"{wh.root}/gold/pr_state_history"
-    history.pr_state_history(_silver_prs(spark, tables_dir)).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return _replace_table(spark, wh, "pr_state_history", history.pr_state_history(_silver_prs(spark, tables_dir)))
 
 
 def reference_components(spark: SparkSession, tables_dir: str) -> DataFrame:

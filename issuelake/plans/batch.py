@@ -14,7 +14,7 @@ import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,6 +28,7 @@ from issuelake.sources.storage import (
     path_exists,
     read_partitioned,
     read_table,
+    rebalanced,
 )
 
 ISSUES = "issues"
@@ -323,59 +324,74 @@ def backfill_all_days(
 
 # ---------------------------------------------------------------------------
 # Current-state tables: upsert by key, newest version wins.
+#
+# Keys are spread over blocks, neighbouring numbers of a repository together,
+# since a day mostly touches recent ones. Each block has two slots: a merge
+# writes the blocks it touches into their free slots and then names the new
+# slots in a marker, so a stop before the marker leaves the table as it was.
 
-def _versions(spark: SparkSession, root: str) -> list[int]:
-    """Completed versions of a current-state table, from its small version markers."""
-    out = []
-    for name in list_subfolders(spark, f"{root}/_versions"):
-        if name.startswith("v=") and path_exists(spark, f"{root}/_versions/{name}/{SUCCESS_MARKER}"):
-            out.append(int(name[2:]))
-    return sorted(out)
+KEY_BLOCKS = 64
+NEIGHBOURS = 500
 
 
-def _slot(root: str, version: int) -> str:
-    return f"{root}/slot={version % 2}"
+def _key_block() -> Column:
+    neighbours = F.floor(F.col("number") / NEIGHBOURS)
+    return F.pmod(F.xxhash64("repo_name", neighbours), F.lit(KEY_BLOCKS)).cast("int")
 
 
-def read_current(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """The latest complete version of a current-state table (empty if none)."""
-    versions = _versions(spark, root)
-    if not versions:
+def _markers(spark: SparkSession, root: str) -> list[int]:
+    return sorted(int(name[2:]) for name in list_subfolders(spark, f"{root}/_versions") if name.startswith("v="))
+
+
+def _current_slots(spark: SparkSession, root: str) -> dict[int, int]:
+    """The slot that holds each block's rows, by the newest complete marker."""
+    for version in reversed(_markers(spark, root)):
+        marker = f"{root}/_versions/v={version}"
+        if path_exists(spark, f"{marker}/{SUCCESS_MARKER}"):
+            return {r.key_block: r.slot for r in spark.read.schema("key_block int, slot int").json(marker).collect()}
+    return {}
+
+
+def _read_blocks(spark: SparkSession, root: str, schema: T.StructType, slots: dict[int, int]) -> DataFrame:
+    if not slots:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(_slot(root, versions[-1]))
+    return spark.read.schema(schema).parquet(*[f"{root}/slot={slot}/key_block={block}" for block, slot in slots.items()])
 
 
-def newest_version_order() -> list:
-    return newest_first("updated_at", "integrated_at", "id")
+def read_current(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """The rows of a current-state table (empty if nothing was merged yet)."""
+    return _read_blocks(spark, root, schema, _current_slots(spark, root))
 
 
 def merge_current(
-    spark: SparkSession,
-    root: str,
-    incoming: DataFrame,
-    schema: T.StructType,
-    key: Sequence[str],
-    tie_break: Sequence[str] = (),
+    spark: SparkSession, root: str, incoming: DataFrame, schema: T.StructType, tie_break: Sequence[str] = ()
 ) -> DataFrame:
-    """Upsert ``incoming`` silver rows into the current-state table under ``root``.
+    """Upsert ``incoming`` silver rows by (repo_name, number) into the current-state table under ``root``.
 
     A row replaces the stored one for its key only when its (updated_at,
     integrated_at, id) is greater, NULL updated_at lowest, so stale resends
-    never win and merging the same rows again changes nothing. The merged
-    table is written to the older of two slots and becomes current once its
-    version marker is written, so storage stays at two copies of the table.
+    never win and merging the same rows again changes nothing. Only the blocks
+    that hold incoming keys are read and rewritten.
     """
-    current = read_current(spark, root, schema)
-    both = current.unionByName(incoming.select(*schema.fieldNames()))
-    merged = latest_per_key(both, key, [*newest_version_order(), *newest_first(*tie_break)])
-    versions = _versions(spark, root)
-    nxt = (versions[-1] + 1) if versions else 1
-    # Two slots alternate: the new version overwrites the slot of the version
-    # before the current one, then a marker makes it current. A stop before
-    # the marker leaves the current slot untouched.
-    merged.write.mode("overwrite").parquet(_slot(root, nxt))
-    spark.createDataFrame([(nxt,)], "version int").write.mode("overwrite").json(f"{root}/_versions/v={nxt}")
-    return read_current(spark, root, schema)
+    touched = {r[0] for r in incoming.select(_key_block()).distinct().collect()}
+    slots = _current_slots(spark, root)
+    if touched:
+        stored = _read_blocks(spark, root, schema, {b: s for b, s in slots.items() if b in touched})
+        order = newest_first("updated_at", "integrated_at", "id", *tie_break)
+        merged = latest_per_key(stored.unionByName(incoming.select(*schema.fieldNames())), ["repo_name", "number"], order)
+        slots |= {block: 1 - slots.get(block, 1) for block in touched}
+        slot = F.create_map(*[F.lit(x) for block in sorted(touched) for x in (block, slots[block])])[F.col("key_block")]
+        (
+            rebalanced(merged.withColumn("key_block", _key_block()).withColumn("slot", slot), "key_block")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("slot", "key_block")
+            .parquet(root)
+        )
+        version = max(_markers(spark, root), default=0) + 1
+        marker = spark.createDataFrame(list(slots.items()), "key_block int, slot int").coalesce(1)
+        marker.write.mode("overwrite").json(f"{root}/_versions/v={version}")
+    return _read_blocks(spark, root, schema, slots)
 
 
 def merge_days_into_current(
@@ -385,7 +401,7 @@ def merge_days_into_current(
     schema = SILVER_SCHEMAS[table]
     incoming = read_silver(spark, wh, table, days)
     tie_break = silver.ISSUE_TIE_BREAK if table == ISSUES else silver.PR_TIE_BREAK
-    return merge_current(spark, wh.current(table), incoming, schema, SILVER_KEYS[table], tie_break)
+    return merge_current(spark, wh.current(table), incoming, schema, tie_break)
 
 
 # ---------------------------------------------------------------------------

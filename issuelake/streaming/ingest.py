@@ -16,9 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from issuelake import schemas
 from issuelake.functions.parsing import parse_instant, repo_from_resource_url
-from issuelake.operators.dedup import latest_per_key, newest_first
-from issuelake.operators.shaping import conform
 from issuelake.plans import silver
+from issuelake.plans.batch import merge_current, read_current
 from issuelake.sources.storage import path_exists
 
 CURRENT_COLUMNS = [
@@ -52,20 +51,23 @@ def start_pr_ingest(
 ) -> StreamingQuery:
     """Clean, validate and upsert streamed PR export rows into a current-state table.
 
-    Each micro-batch writes its accepted rows (one per key and day) to the
-    table's change log and its rejected rows to the quarantine, both under a
-    folder named by the batch id, so replaying a batch after a restart
-    overwrites its own output. :func:`read_current_prs` folds the change log
-    to one row per (repo_name, number).
+    Each micro-batch is merged into the stored table by (repo_name, number),
+    which changes nothing when a batch is replayed after a restart. Its
+    rejected rows go to the quarantine, in a folder named by the batch id that
+    a replay overwrites. :func:`read_current_prs` reads the table.
     """
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        silver_rows = silver.silver_pull_requests(batch)
-        silver_rows.write.mode("overwrite").parquet(_batch_folder(f"{table_root}/changes", batch_id))
-        rejected = silver.prepare_pull_requests(batch).where(F.col("reject_reason").isNotNull()).select(
-            "export_day", "export_file", "id", "number", "raw_created_at", F.col("reject_reason").alias("reason")
-        )
-        rejected.write.mode("overwrite").parquet(_batch_folder(f"{table_root}/quarantine", batch_id))
+    def upsert(rows: DataFrame, batch_id: int) -> None:
+        rows = rows.persist()
+        try:
+            accepted = silver.silver_pull_requests(rows)
+            merge_current(rows.sparkSession, f"{table_root}/current", accepted, schemas.SILVER_PULL_REQUESTS, silver.PR_TIE_BREAK)
+            rejected = silver.prepare_pull_requests(rows).where(F.col("reject_reason").isNotNull()).select(
+                "export_day", "export_file", "id", "number", "raw_created_at", F.col("reject_reason").alias("reason")
+            )
+            rejected.write.mode("overwrite").parquet(_batch_folder(f"{table_root}/quarantine", batch_id))
+        finally:
+            rows.unpersist()
 
     writer = source.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
@@ -73,14 +75,7 @@ def start_pr_ingest(
 
 def read_current_prs(spark: SparkSession, table_root: str) -> DataFrame:
     """The current-state table: the greatest (updated_at, integrated_at, id) per key."""
-    changes = f"{table_root}/changes"
-    if not path_exists(spark, changes):
-        return spark.createDataFrame([], schemas.SILVER_PULL_REQUESTS).select(*CURRENT_COLUMNS)
-    rows = conform(spark.read.parquet(changes), schemas.SILVER_PULL_REQUESTS)
-    latest = latest_per_key(
-        rows, ["repo_name", "number"], newest_first("updated_at", "integrated_at", "id", *silver.PR_TIE_BREAK)
-    )
-    return latest.select(*CURRENT_COLUMNS)
+    return read_current(spark, f"{table_root}/current", schemas.SILVER_PULL_REQUESTS).select(*CURRENT_COLUMNS)
 
 
 def start_label_counts(

@@ -121,6 +121,21 @@ def test_current_state_merge_is_order_free_and_idempotent(spark, warehouse, tmp_
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
 
 
+def test_merge_rewrites_only_the_blocks_it_touches(spark, warehouse):
+    prs = prs_df(spark, [pr("2024-03-01", 1), pr("2024-03-01", 9000), pr("2024-03-02", 1, updated_at="2024-03-02T10:00:00Z", title="newer")])
+    wh = batch.Warehouse(warehouse)
+    batch.load_days(spark, wh, ["2024-03-01", "2024-03-02"], raw_prs=prs, tables=["pull_requests"])
+
+    def files(rows):
+        return {r.number: r.file for r in rows.select("number", F.input_file_name().alias("file")).collect()}
+
+    before = files(batch.merge_days_into_current(spark, wh, "pull_requests", ["2024-03-01"]))
+    merged = batch.merge_days_into_current(spark, wh, "pull_requests", ["2024-03-02"])
+    after = files(merged)
+    assert after[9000] == before[9000] and after[1] != before[1]
+    assert {r.number: r.title for r in merged.collect()} == {1: "newer", 9000: "A change"}
+
+
 def test_label_increments_never_double_count(spark, warehouse):
     prs, _ = _two_days(spark)
     wh = batch.Warehouse(warehouse)
