@@ -97,12 +97,23 @@ def fit_temperature(scores: np.ndarray, labels: np.ndarray) -> float:
     return float(tried[int(np.argmin(losses))])
 
 
+def calibration_rows(labels: np.ndarray) -> np.ndarray:
+    """Marks the first ``CALIBRATION_SHARE`` of each label's rows, rounded down, so that every label keeps most for fitting."""
+    order = np.argsort(labels, kind="stable")
+    sizes = np.bincount(labels)
+    rank = np.arange(len(labels)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    marked = np.zeros(len(labels), dtype=bool)
+    marked[order] = rank < np.floor(sizes * CALIBRATION_SHARE)[labels[order]]
+    return marked
+
+
 def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
     """Fit a model on all rows that have an id, a text and a language.
 
     Document frequencies and class sizes cover every such row. The weights see
     about ``MAX_SAMPLE`` rows, drawn evenly over the languages by a hash of the
-    id. Without any labelled row the model knows no language.
+    id; a fifth of each language's are kept for the temperature, chosen by another
+    hash. Without any labelled row the model knows no language.
     """
     known = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull() & F.col(id_col).isNotNull())
     known = known.select(F.col(id_col).alias("id"), text_bytes(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"))
@@ -131,7 +142,7 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
             values = [v[i].astype(np.float32) for v, i in zip(found, at, strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), batch.column("lang"), pa.array(at, pa.list_(pa.int32())), pa.array(values, pa.list_(pa.float32()))],
-                ["draw", "lang", "at", "values"],
+                ["place", "lang", "at", "values"],
             )
 
     draw = F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(1_000_000)) / 1_000_000
@@ -139,15 +150,15 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
     wanted = known.sparkSession.createDataFrame(shares, "lang string, share double")
     # One row per language; the weights, a column per language, are sent to all tasks as well.
     drawn = known.withColumn("draw", draw).join(F.broadcast(wanted), "lang").where(F.col("draw") < F.col("share"))
-    drawn = drawn.select((F.col("draw") / F.col("share")).alias("id"), "lang", "text")
-    rows = drawn.mapInArrow(vectors, "draw double, lang string, at array<int>, values array<float>").toArrow().to_pylist()
-    rows.sort(key=lambda r: (r["draw"], r["lang"]))
+    drawn = drawn.select(F.xxhash64("id", "text", F.lit("place")).alias("id"), "lang", "text")
+    rows = drawn.mapInArrow(vectors, "place long, lang string, at array<int>, values array<float>").toArrow().to_pylist()
+    rows.sort(key=lambda r: (r["place"], r["lang"]))
     labels = np.array([languages.index(r["lang"]) for r in rows], dtype=np.int64)
     sparse = [(np.array(r["at"]), np.array(r["values"])) for r in rows]
-    kept_out = int(len(rows) * CALIBRATION_SHARE)
-    weights = fit_weights(sparse[kept_out:], labels[kept_out:], len(languages))
-    scores = np.array([x @ weights[at] for at, x in sparse[:kept_out]]).reshape(-1, len(languages))
-    return LanguageModel(languages, idf, weights, fit_temperature(scores, labels[:kept_out]) if kept_out else 1.0)
+    kept_out = calibration_rows(labels)
+    weights = fit_weights([sparse[i] for i in np.flatnonzero(~kept_out)], labels[~kept_out], len(languages))
+    scores = np.array([sparse[i][1] @ weights[sparse[i][0]] for i in np.flatnonzero(kept_out)]).reshape(-1, len(languages))
+    return LanguageModel(languages, idf, weights, fit_temperature(scores, labels[kept_out]) if kept_out.any() else 1.0)
 
 
 def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

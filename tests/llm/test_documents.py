@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -166,6 +167,20 @@ def test_languages_of_unseen_documents(spark, data_root):
     assert unseen[0] > 0.98 and abs(unseen[0] - unseen[1]) < 0.03
 
 
+def test_a_rare_language_is_learned_beside_common_ones(spark):
+    # Made-up languages: each has its own syllables.
+    syllables = {"aa": "ba be bi bo", "bb": "ka ke ki ko", "cc": "ma me mi mo", "dd": "ta te ti to", "rare": "zu xu vu wu"}
+    draw = random.Random(5)
+    rows = []
+    for lang, known in syllables.items():
+        for _ in range(60 if lang == "rare" else 1_000):
+            words = ["".join(draw.choices(known.split(), k=3)) for _ in range(12)]
+            rows.append((len(rows), " ".join(words), lang, "a"))
+    df = made(spark, rows)
+    found = language.identify(df.where("lang = 'rare'"), language.train(df))
+    assert {r.lang_pred for r in found.collect()} == {"rare"}
+
+
 def test_texts_without_letters_have_no_language(spark, docs):
     model = language.train(docs)
     got = [(r.doc_id, r.lang_pred, r.score) for r in language.identify(docs, model).where("doc_id in (1, 2, 3)").collect()]
