@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from issuelake.llm.pieces import flat, from_offsets, sliced, starts_of, sums
@@ -27,8 +27,15 @@ MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 #: Bits by which a text's token entropy may stay below that of like texts.
 ENTROPY_GAP = 0.45
-#: Texts a language needs for a fit of its own.
-MIN_FITTED = 100
+#: Texts of a language at which its own fit counts as much as the fixed curve.
+FIXED_WEIGHT = 100
+#: Token entropy of ordinary prose as a quadratic of the logarithm of its number of tokens.
+KNOWN_CURVES = {
+    "de": (1.443, 0.8875, -0.0371),
+    "en": (0.866, 1.0116, -0.0420),
+    "es": (1.343, 0.9087, -0.0378),
+    "fr": (1.930, 0.7858, -0.0324),
+}
 #: Byte tokens of the vocabulary: one for each byte value, from this id on.
 FIRST_BYTE_ID = 3
 
@@ -148,28 +155,40 @@ def main_script(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.argmax(np.stack(counts), axis=0)
 
 
-def expected_entropy(measured: DataFrame) -> DataFrame:
+def fixed_entropy(langs: list[str | None], script: np.ndarray, n_tokens: np.ndarray, least_share: np.ndarray) -> np.ndarray:
+    """The token entropy to expect of each text without having seen others of its language.
+
+    Languages of ``KNOWN_CURVES`` have a curve for their Latin script. For all others
+    it lies so that a text fails by it only where the band of its script fails it too.
+    """
+    x = np.log2(np.maximum(n_tokens, 1))
+    expected = least_share * x + ENTROPY_GAP
+    for lang, curve in KNOWN_CURVES.items():
+        known = np.array([name == lang for name in langs], dtype=bool) & (script == list(SCRIPTS).index("latin"))
+        expected[known] = np.polynomial.polynomial.polyval(x[known], curve)
+    return expected
+
+
+def fitted_entropy(measured: DataFrame) -> DataFrame:
     """Fit token entropy as a quadratic of the logarithm of text length, by language.
 
-    Returns ``band_group`` with the coefficients ``c0``, ``c1``, ``c2``. The fit needs
-    only sums, which Spark adds up over all texts; one row per language comes
-    to the driver. A language of under ``MIN_FITTED`` texts takes the fit over
-    all languages.
+    Returns ``band_group`` with the coefficients ``c0``, ``c1``, ``c2`` and ``own``, the
+    weight of the fit against the fixed curve, which grows smoothly with the number of
+    texts. The fit needs only sums, which Spark adds up over all texts; one row per
+    language comes to the driver. No language's fit sees texts of another.
     """
     x, y = F.log2("n_tokens"), F.col("token_entropy")
     terms = {f"x{p}": F.sum(F.pow(x, F.lit(p))) for p in range(5)} | {f"y{p}": F.sum(y * F.pow(x, F.lit(p))) for p in range(3)}
     usable = measured.where(~F.col("base_failed") & (F.col("n_tokens") > 1))
     groups = usable.groupBy("band_group").agg(*(v.alias(k) for k, v in terms.items())).collect()
 
-    def solve(rows: list) -> list[float]:
-        total = {k: sum(r[k] for r in rows) for k in terms}
-        left = np.array([[total[f"x{i + j}"] for j in range(3)] for i in range(3)])
-        right = np.array([total[f"y{i}"] for i in range(3)])
+    def solve(row: Row) -> list[float]:
+        left = np.array([[row[f"x{i + j}"] for j in range(3)] for i in range(3)])
+        right = np.array([row[f"y{i}"] for i in range(3)])
         return [float(c) for c in np.linalg.lstsq(left, right, rcond=None)[0]]
 
-    overall = solve(groups) if groups else [0.0, 0.0, 0.0]
-    fits = [(r["band_group"], *(solve([r]) if r["x0"] >= MIN_FITTED else overall)) for r in groups]
-    return measured.sparkSession.createDataFrame(fits, "band_group string, c0 double, c1 double, c2 double")
+    fits = [(r["band_group"], *solve(r), r["x0"] / (r["x0"] + FIXED_WEIGHT)) for r in groups]
+    return measured.sparkSession.createDataFrame(fits, "band_group string, c0 double, c1 double, c2 double, own double")
 
 
 def judge_texts(
@@ -181,7 +200,8 @@ def judge_texts(
     where over ``MAX_REPEAT_PERCENT`` percent of words lie in repeated 8-word
     windows. The others are kept if they stay within the band of their script
     and their token entropy is at most ``ENTROPY_GAP`` bits below what texts of
-    their language and length have.
+    their language and length have. That is a fixed curve where a language has few
+    texts, and more and more the fit of its own texts where it has many.
 
     A null text has no words and fails. Without a language the script stands
     in for it. Null ids and repeated rows pass through; other columns are not
@@ -209,25 +229,27 @@ def judge_texts(
             fits = (found["chars_per_token"] >= low) & (found["chars_per_token"] <= high)
             fits &= (found["byte_share"] <= most_bytes) & (found["entropy_share"] >= least_entropy)
             found |= {"base_failed": failed, "fits": fits, "script": names[script]}
+            found["fixed_entropy"] = fixed_entropy(batch.column("lang").to_pylist(), script, found["n_tokens"], least_entropy)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), batch.column("lang"), *(pa.array(found[c]) for c in columns)], ["id", "lang", *columns]
             )
 
     columns = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "fits"]
-    columns += ["script", "n_tokens", "chars_per_token", "byte_share", "token_entropy", "entropy_share"]
-    kinds = ["long"] * 5 + ["boolean"] * 2 + ["string", "long"] + ["double"] * 4
+    columns += ["script", "n_tokens", "chars_per_token", "byte_share", "token_entropy", "entropy_share", "fixed_entropy"]
+    kinds = ["long"] * 5 + ["boolean"] * 2 + ["string", "long"] + ["double"] * 5
     id_type = docs.schema[id_col].dataType.simpleString()
     lang = F.col(lang_col).cast("string") if lang_col else F.lit(None).cast("string")
     rows = docs.select(F.col(id_col).alias("id"), lang.alias("lang"), spaced_text(text_col).alias("spaced"))
     schema = ", ".join([f"id {id_type}", "lang string", *(f"{c} {k}" for c, k in zip(columns, kinds, strict=True))])
     measured = rows.mapInArrow(judge, schema).withColumn("band_group", F.coalesce("lang", "script"))
     measured = written(measured, "text-measures")
-    expected = F.col("c0") + F.col("c1") * F.log2("n_tokens") + F.col("c2") * F.pow(F.log2("n_tokens"), F.lit(2))
+    fitted = F.col("c0") + F.col("c1") * F.log2("n_tokens") + F.col("c2") * F.pow(F.log2("n_tokens"), F.lit(2))
+    expected = F.col("own") * fitted + (1 - F.col("own")) * F.col("fixed_entropy")
     gap = F.coalesce(expected - F.col("token_entropy"), F.lit(0.0))
-    return measured.join(expected_entropy(measured), "band_group", "left").select(
+    return measured.join(fitted_entropy(measured), "band_group", "left").select(
         F.col("id").alias(id_col),
         *columns[:6],
         (~F.col("base_failed") & F.col("fits") & (gap <= ENTROPY_GAP)).alias("kept"),
-        *columns[7:],
+        *columns[7:-1],
         gap.alias("entropy_gap"),
     )

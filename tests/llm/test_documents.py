@@ -62,6 +62,17 @@ def test_quality_keeps_good_documents_and_drops_most_junk(spark, data_root):
     assert kept[1] > 0.99 and kept[0] < 0.15
 
 
+def test_quality_keeps_clean_texts_of_a_rare_language(spark, sf001):
+    # Made-up prose in Georgian letters, which the vocabulary covers by bytes.
+    draw = random.Random(4)
+    letters = [chr(c) for c in range(0x10D0, 0x10F1)]
+    words = ["".join(draw.choices(letters, k=draw.randint(2, 9))) for _ in range(400)]
+    rare = made(spark, [(-i, " ".join(draw.choices(words, k=150)), "ka", "a") for i in range(1, 31)])
+    common = table(spark, sf001)
+    found = quality.judge_texts(common.unionByName(rare.select(common.columns)), queries.tokenizer_file("piece_bpe_32k.model"))
+    assert [r.kept for r in found.where("doc_id < 0").collect()] == [True] * 30
+
+
 def plain_removal(rows, min_sites=5):
     sites, first = defaultdict(set), {}
     for i, text, site in rows:
