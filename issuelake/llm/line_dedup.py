@@ -14,20 +14,20 @@ from pyspark.sql import functions as F
 from issuelake.session import written
 
 MIN_SITES = 5
-MIN_WORDS = 3
+#: Every blank of Unicode, taken off the ends of lines before they are compared.
+BLANKS = "".join(chr(c) for c in range(0x3001) if chr(c).isspace())
 SKETCH_LG_K = 10
 #: Standard errors of a sketch within which a line is counted exactly.
 NEAR_ERRORS = 4
 
 
-def _lines(docs: DataFrame, id_col: str, site_col: str, text_col: str, min_words: int) -> DataFrame:
-    """One row per line long enough to judge: id, site, pos and two independent hashes of the trimmed line."""
+def _lines(docs: DataFrame, id_col: str, site_col: str, text_col: str) -> DataFrame:
+    """One row per line that is not blank: id, site, pos and two independent hashes of the trimmed line."""
     lines = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.col(site_col).alias("site"), F.posexplode(F.split(text_col, "\n")).alias("pos", "line")
     )
-    line = F.trim("line")
-    long_enough = line.rlike(rf"^\S+(\s+\S+){{{min_words - 1}}}")
-    return lines.where(long_enough).select("id", "site", "pos", F.xxhash64(line).alias("h1"), F.xxhash64(F.lit(1), line).alias("h2"))
+    line = F.btrim("line", F.lit(BLANKS))
+    return lines.where(line != "").select("id", "site", "pos", F.xxhash64(line).alias("h1"), F.xxhash64(F.lit(1), line).alias("h2"))
 
 
 def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
@@ -65,14 +65,13 @@ def remove_boilerplate(
     site_col: str = "source",
     text_col: str = "text",
     min_sites: int = MIN_SITES,
-    min_words: int = MIN_WORDS,
 ) -> DataFrame:
     """Take lines that stand on ``min_sites`` sites or more out of every text but the first.
 
     Returns all input columns with ``text_col`` cleaned, and
     ``removed_lines`` (positions of the lines taken out, null if none). Lines
-    compare without blanks at their ends; lines of under ``min_words`` words
-    stay. The first occurrence by (id, position) stays, so widely copied
+    compare without blanks at their ends, whatever their length or script;
+    blank lines stay. The first occurrence by (id, position) stays, so widely copied
     writing survives once. No row is dropped: a text made of boilerplate alone
     becomes empty.
 
@@ -80,7 +79,7 @@ def remove_boilerplate(
     is no site. Rows that repeat an id are cleaned alike: a line leaves all of
     them where it leaves one.
     """
-    lines = _lines(docs, id_col, site_col, text_col, min_words)
+    lines = _lines(docs, id_col, site_col, text_col)
     wide = written(widespread_lines(lines, min_sites), "boilerplate")
     gone = (
         lines.join(wide, ["h1", "h2"])

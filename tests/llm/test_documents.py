@@ -77,16 +77,16 @@ def plain_removal(rows, min_sites=5):
     sites, first = defaultdict(set), {}
     for i, text, site in rows:
         for pos, line in enumerate(text.split("\n") if text is not None and i is not None else []):
-            if len(line.split()) >= 3:
-                sites[line.strip(" ")] |= {site} - {None}
-                first[line.strip(" ")] = min(first.get(line.strip(" "), (i, pos)), (i, pos))
+            if line.strip():
+                sites[line.strip()] |= {site} - {None}
+                first[line.strip()] = min(first.get(line.strip(), (i, pos)), (i, pos))
     out = []
     for i, text, _ in rows:
         if text is None or i is None:
             out.append((i, text))
             continue
-        wide = [len(line.split()) >= 3 and len(sites[line.strip(" ")]) >= min_sites for line in text.split("\n")]
-        keep = [line for pos, line in enumerate(text.split("\n")) if not wide[pos] or first[line.strip(" ")] == (i, pos)]
+        wide = [bool(line.strip()) and len(sites[line.strip()]) >= min_sites for line in text.split("\n")]
+        keep = [line for pos, line in enumerate(text.split("\n")) if not wide[pos] or first[line.strip()] == (i, pos)]
         out.append((i, "\n".join(keep)))
     return Counter(out)
 
@@ -101,6 +101,13 @@ def test_boilerplate_leaves_all_but_the_first_text(spark, docs, odd):
         assert Counter((r.doc_id, r.text) for r in got.collect()) == plain_removal([(r.doc_id, r.text, r.source) for r in df.collect()])
 
 
+def test_short_unspaced_and_indented_boilerplate_is_removed(spark):
+    shared = "Share\n版权所有未经许可不得转载\n\tall rights are reserved\r\n\u3000next page\n\n \t"
+    df = made(spark, [(i, f"own line {i}\n{shared}", "en", f"s{i}") for i in range(6)])
+    got = {r.doc_id: r.text for r in line_dedup.remove_boilerplate(df).collect()}
+    assert got == {i: f"own line {i}\n" + ("\n \t" if i else shared) for i in range(6)}
+
+
 def plain_fingerprint(text):
     words = re.findall(WORD.encode(), re.sub(b"[A-Z]", lambda m: m[0].lower(), (text or "").encode()))
     runs = [b" ".join(words[i : i + 3]) for i in range(max(1, len(words) - 2))] if words else []
