@@ -65,7 +65,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every remaining document, with digests of the ids and of what they decode to."""
-    return queries.bpe_digests(docs)
+    return queries.bpe_ids(docs)
 
 
 STAGES = [

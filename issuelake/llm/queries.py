@@ -52,10 +52,16 @@ def bpe_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: str | No
 
 def bpe_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode texts; returns the number of ids and the SHA-256 of ids and decoded bytes."""
+    return bpe_ids(docs, tokenizer_dir).drop("ids")
+
+
+def bpe_ids(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The token ids of texts, with their number and the SHA-256 of the ids and of the bytes they decode to."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir)
     decoded = byte_bpe.decode_ids(byte_bpe.encode_texts(docs, ranks), ranks)
     return decoded.select(
         "doc_id",
+        "ids",
         F.size("ids").cast("long").alias("n_tokens"),
         _sha256(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),

@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from issuelake.llm import decontamination, language, line_dedup, quality, queries, simhash
+from issuelake.llm import byte_bpe, decontamination, language, line_dedup, quality, queries, simhash
 
 WORD = r"[^\x20\x09-\x0D]+"
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, id string, key string, pos string, fp string"
@@ -214,3 +214,9 @@ def test_the_pipeline_keeps_clean_text_once(spark, docs, odd):
             df, before = stage(spark, df, odd), df
             assert df.columns == before.columns and df.count() <= before.count()
         assert corpus_pipeline.STAGES[-1][1](spark, df, odd).count() == df.count()
+
+
+def test_the_pipeline_ends_in_token_ids_that_decode_to_the_texts(spark, docs):
+    encoded = corpus_pipeline.STAGES[-1][1](spark, docs, "")
+    decoded = byte_bpe.decode_ids(encoded, queries.tokenizer_file("byte_bpe_50k.tiktoken"))
+    assert Counter((r.doc_id, r.decoded.decode()) for r in decoded.collect()) == Counter((r.doc_id, r.text or "") for r in docs.collect())
