@@ -21,25 +21,30 @@ SKETCH_LG_K = 10
 NEAR_ERRORS = 4
 
 
+def _row(id_col: str, text_col: str) -> Column:
+    """Tells texts apart where ids are null or repeated; null ids sort last."""
+    return F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
+
+
 def _lines(docs: DataFrame, id_col: str, site_col: str, text_col: str) -> DataFrame:
-    """One row per line that is not blank: id, site, pos and two independent hashes of the trimmed line."""
-    lines = docs.where(F.col(id_col).isNotNull()).select(
-        F.col(id_col).alias("id"), F.col(site_col).alias("site"), F.posexplode(F.split(text_col, "\n")).alias("pos", "line")
+    """One row per line that is not blank: row, site, pos and two independent hashes of the trimmed line."""
+    lines = docs.select(
+        _row(id_col, text_col).alias("row"), F.col(site_col).alias("site"), F.posexplode(F.split(text_col, "\n")).alias("pos", "line")
     )
     line = F.btrim("line", F.lit(BLANKS))
-    return lines.where(line != "").select("id", "site", "pos", F.xxhash64(line).alias("h1"), F.xxhash64(F.lit(1), line).alias("h2"))
+    return lines.where(line != "").select("row", "site", "pos", F.xxhash64(line).alias("h1"), F.xxhash64(F.lit(1), line).alias("h2"))
 
 
 def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
     """Lines on at least ``min_sites`` sites, by hash, with the place where each is kept.
 
-    The place is the least (id, pos) among all occurrences.
+    The place is the least (row, pos) among all occurrences.
     """
     error = NEAR_ERRORS * 1.04 / 2 ** (SKETCH_LG_K / 2)
     band = max(1.0, error * min_sites)
     spread = lines.groupBy("h1", "h2").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_LG_K))).alias("sites"),
-        F.min(F.struct("id", "pos")).alias("first"),
+        F.min(F.struct("row", "pos")).alias("first"),
     )
     spread = written(spread.where(F.col("sites") >= min_sites - band), "line-spread")
     near = spread.where(F.col("sites") <= min_sites + band).select("h1", "h2")
@@ -75,20 +80,20 @@ def remove_boilerplate(
     writing survives once. No row is dropped: a text made of boilerplate alone
     becomes empty.
 
-    Rows with a null text or id pass unchanged and do not count. A null site
-    is no site. Rows that repeat an id are cleaned alike: a line leaves all of
-    them where it leaves one.
+    Rows with a null text pass unchanged and do not count. A null site is no
+    site. Rows are told apart by id and text, so each text under a null or
+    repeated id loses its own lines only; rows that repeat both are cleaned alike.
     """
     lines = _lines(docs, id_col, site_col, text_col)
     wide = written(widespread_lines(lines, min_sites), "boilerplate")
     gone = (
         lines.join(wide, ["h1", "h2"])
-        .where((F.col("id") != F.col("first.id")) | (F.col("pos") != F.col("first.pos")))
-        .groupBy("id")
+        .where((F.col("row") != F.col("first.row")) | (F.col("pos") != F.col("first.pos")))
+        .groupBy("row")
         .agg(F.array_sort(F.collect_set("pos")).alias("removed_lines"))
     )
     gone = written(gone, "removed-lines")
-    # The list of removed lines grows with the corpus, so it is merged by id at every size, never sent to all tasks.
-    gone = gone.withColumnRenamed("id", "__id").hint("merge")
-    rows = docs.drop("removed_lines").join(gone, F.col(id_col) == F.col("__id"), "left").drop("__id")
+    # The list of removed lines grows with the corpus, so it is merged by row at every size, never sent to all tasks.
+    gone = gone.withColumnRenamed("row", "__row").hint("merge")
+    rows = docs.drop("removed_lines").join(gone, _row(id_col, text_col) == F.col("__row"), "left").drop("__row")
     return rows.withColumn(text_col, _without(F.col(text_col), F.col("removed_lines")))

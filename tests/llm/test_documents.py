@@ -75,18 +75,23 @@ def test_quality_keeps_clean_texts_of_a_rare_language(spark, sf001):
 
 def plain_removal(rows, min_sites=5):
     sites, first = defaultdict(set), {}
+
+    def place(i, text, pos):
+        digest = xxhash.xxh64_intdigest(text.encode(), 42)
+        return i is None, i or 0, digest - (digest >> 63 << 64), pos
+
     for i, text, site in rows:
-        for pos, line in enumerate(text.split("\n") if text is not None and i is not None else []):
+        for pos, line in enumerate((text or "").split("\n")):
             if line.strip():
                 sites[line.strip()] |= {site} - {None}
-                first[line.strip()] = min(first.get(line.strip(), (i, pos)), (i, pos))
+                first[line.strip()] = min(first.get(line.strip(), place(i, text, pos)), place(i, text, pos))
     out = []
     for i, text, _ in rows:
-        if text is None or i is None:
+        if text is None:
             out.append((i, text))
             continue
         wide = [bool(line.strip()) and len(sites[line.strip()]) >= min_sites for line in text.split("\n")]
-        keep = [line for pos, line in enumerate(text.split("\n")) if not wide[pos] or first[line.strip()] == (i, pos)]
+        keep = [line for pos, line in enumerate(text.split("\n")) if not wide[pos] or first[line.strip()] == place(i, text, pos)]
         out.append((i, "\n".join(keep)))
     return Counter(out)
 
@@ -95,6 +100,7 @@ def test_boilerplate_leaves_all_but_the_first_text(spark, docs, odd):
     notice = "all rights are reserved"
     shared = [(i, f"own line of text {i}\n{notice}\n{notice}\nfour sites have this {i % 2 and 'one' or 'or that'}", "en", f"s{i}") for i in range(8)]
     shared += [(9, notice, "en", "s0"), (10, None, "en", "s1"), (None, notice, "en", "s2"), (11, "", None, None)]
+    shared += [(3, "another text under this id\nwith a clean line\nand one more", "en", "s9"), (None, f"no id either\n{notice}", "en", "s3")]
     for df in (made(spark, shared), docs, table(spark, odd), docs.limit(0)):
         got = line_dedup.remove_boilerplate(df)
         assert got.columns == [*df.columns, "removed_lines"]
