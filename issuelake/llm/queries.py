@@ -13,13 +13,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from issuelake.llm import byte_bpe, chat, decontamination, language, line_dedup, quality, sentence_pieces, simhash, token_files, url_filter
+from issuelake.llm import byte_bpe, chat, conversation_trie, decontamination, hard_negatives, language, line_dedup, neighbours, quality, sentence_pieces, simhash, token_files, url_filter
 from issuelake.session import new_run_dir
 from issuelake.sources.tables import read_table
 
 #: Most tokens that a training sequence takes.
 TOKEN_LIMIT = 4_096
 END_OF_DOCUMENT = 2
+#: Rows with ids divisible by these are anchors, or queries of the neighbour search.
+ANCHOR_STEP, QUERY_STEP = 50, 20
 #: Sites and folders with a standing decision.
 SITE_RULES = [
     url_filter.site_rule("block", "net"),
@@ -95,11 +97,38 @@ def chat_round_trip(turns: DataFrame) -> DataFrame:
     )
 
 
+def shared_openings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every distinct opening of conversations, what sharing it saves, and a digest of the conversations that end there."""
+    trie = conversation_trie.build_trie(turns, conversations)
+    digests = conversation_trie.digest_ends(trie.ends)
+    nobody = F.sha2(F.lit("").cast("binary"), 256)
+    return trie.nodes.join(digests, "node", "left").select(
+        "conv_id",
+        "depth",
+        "parent_conv_id",
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        F.col("saved_chars").alias("saved_tokens"),
+        F.coalesce("ends_sha256", nobody).alias("ends_sha256"),
+    )
+
+
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(read_table(spark, tables_dir, "documents"))
 
 
+def mined_negatives(embeddings: DataFrame) -> DataFrame:
+    """Hard negatives for every fiftieth row of embeddings."""
+    return hard_negatives.hard_negatives(embeddings, F.col("vec_id") % ANCHOR_STEP == 0)
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty nearest neighbours of every twentieth row of embeddings."""
+    return neighbours.nearest(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % QUERY_STEP == 0)
+
+
 def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every document, by a model that never saw a quarter of them."""
     docs = read_table(spark, tables_dir, "documents")
