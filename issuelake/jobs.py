@@ -469,7 +469,7 @@ def build_label_metrics(spark: SparkSession, tables_dir: str, run_day=None, ware
     writer = StagedWrite(spark, f"{wh.staging}/labels")
     try:
         staged = writer.stage(gold.label_metrics(_silver_labels(spark, tables_dir), day), schemas.LABEL_METRICS)
-        writer.check(staged, "labels_metrics", schemas.required_columns(schemas.LABEL_METRICS), schemas.LABEL_METRICS_KEY)
+        writer.check(staged, "labels_metrics", schemas.LABEL_METRICS_KEY)
         writer.publish_table(staged, wh.gold("labels_metrics"))
     finally:
         writer.cleanup()
@@ -483,7 +483,7 @@ def build_pr_metrics(spark: SparkSession, tables_dir: str, warehouse: str | None
     writer = StagedWrite(spark, f"{wh.staging}/metrics")
     try:
         staged = writer.stage(_metrics(spark, tables_dir), schemas.PR_METRICS)
-        writer.check(staged, "pull_requests_metrics", schemas.required_columns(schemas.PR_METRICS), schemas.PR_METRICS_KEY)
+        writer.check(staged, "pull_requests_metrics", schemas.PR_METRICS_KEY)
         writer.publish_table(staged, wh.gold("pull_requests_metrics"))
     finally:
         writer.cleanup()
@@ -598,9 +598,9 @@ def quarantine_bad_records(spark: SparkSession, tables_dir: str, warehouse: str
     days = batch.export_days(prs, iss)
     writer = StagedWrite(spark, f"{wh.staging}/quarantine")
     try:
-        staged = writer.stage(batch.quarantined_records(prs, iss), batch.QUARANTINE, partition="export_day")
-        for entity in (batch.PULL_REQUESTS, batch.ISSUES):
-            writer.publish_days(staged.where(F.col("entity") == entity), wh.quarantine(entity), "export_day", days)
+        for entity, raw in ((batch.PULL_REQUESTS, prs), (batch.ISSUES, iss)):
+            staged = writer.stage(batch.quarantined_records(raw, entity), batch.QUARANTINE, "export_day", rebalance=True)
+            writer.publish_days(staged, wh.quarantine(entity), "export_day", days)
     finally:
         writer.cleanup()
     return batch.read_quarantine(spark, wh).select(
@@ -659,6 +659,24 @@ def land_zip_exports(spark: SparkSession, tables_dir: str, landing_root: str | N
     return members
 
 
+#: What the records of each entity load into: the argument of ``batch.load_days``, and its tables.
+_LOADS = {
+    batch.PULL_REQUESTS: ("raw_prs", [batch.PULL_REQUESTS, batch.PULL_REQUESTS_LABELS]),
+    batch.ISSUES: ("raw_issues", [batch.ISSUES]),
+}
+
+
+def _load_records(spark: SparkSession, wh: batch.Warehouse, records: DataFrame) -> dict[str, list[str]]:
+    """Load landed records of both entities, each day that has any; return the days per entity."""
+    found = {}
+    for entity, (argument, targets) in _LOADS.items():
+        raw = written(landing.raw_exports(records, entity).where(F.col("export_day").isNotNull()), f"landed-{entity}")
+        found[entity] = sorted(str(r[0]) for r in raw.select("export_day").distinct().collect())
+        if found[entity]:
+            batch.load_days(spark, wh, found[entity], tables=targets, **{argument: raw})
+    return found
+
+
 def load_landed_days(spark: SparkSession, landing_root: str, warehouse: str) -> DataFrame:
     """Load every day found in a landing folder into the silver tables; return rows per day and table.
 
@@ -667,18 +685,28 @@ def load_landed_days(spark: SparkSession, landing_root: str, warehouse: str) ->
     """
     ensure_utc(spark)
     wh = batch.Warehouse(warehouse)
-    for argument, entity, targets in (
-        ("raw_prs", batch.PULL_REQUESTS, [batch.PULL_REQUESTS, batch.PULL_REQUESTS_LABELS]),
-        ("raw_issues", batch.ISSUES, [batch.ISSUES]),
-    ):
-        landed = landing.landed_exports(spark, landing_root, entity)
-        raw = written(landed.where(F.col("export_day").isNotNull()), f"landed-{entity}")
-        days = sorted(str(r[0]) for r in raw.select("export_day").distinct().collect())
-        if days:
-            batch.load_days(spark, wh, days, tables=targets, **{argument: raw})
+    _load_records(spark, wh, landing.read_landing_folder(spark, landing_root))
     return batch.silver_row_counts(spark, wh)
 
 
+def load_export_folders(
+    spark: SparkSession, export_root: str, from_day=None, to_day=None, warehouse: str | None = None
+) -> DataFrame:
+    """Load the exported files under ``<export_root>/<entity>/<day>`` into the silver tables; return the loaded rows.
+
+    ``export_root`` may hold wildcards. Only the folders of days in [from_day,
+    to_day] (all by default) are read, and each day that has records replaces
+    that day in the silver tables of its entity. Files and lines that can't be
+    read stop nothing; they are listed by day, see ``batch.read_unreadable``.
+    """
+    ensure_utc(spark)
+    wh = _warehouse(spark, warehouse, "export-folders")
+    files = written(landing.read_export_folders(spark, export_root, from_day, to_day), "exported-files")
+    loaded = _load_records(spark, wh, landing.landed_records(files))
+    batch.store_unreadable(spark, wh, files)
+    return batch.silver_rows(spark, wh, loaded)
+
+
 def metrics_from_zip_exports(
     spark: SparkSession, tables_dir: str, landing_root: str | None = None, warehouse: str | None = None
 ) -> DataFrame:

@@ -21,8 +21,10 @@ from pyspark.sql import types as T
 from issuelake import schemas
 from issuelake.operators.dedup import latest_per_key, newest_first
 from issuelake.plans import gold, silver
+from issuelake.sources.landing import corrupt_export_files
 from issuelake.sources.storage import (
     SUCCESS_MARKER,
+    Staged,
     StagedWrite,
     list_subfolders,
     path_exists,
@@ -104,31 +106,18 @@ def _days_filter(df: DataFrame, days: Sequence[dt.date | str]) -> DataFrame:
     return df.where(F.col("export_day").isin(*[F.lit(str(d)).cast("date") for d in days]))
 
 
-def quarantined_records(raw_prs: DataFrame | None, raw_issues: DataFrame | None) -> DataFrame:
-    """Raw rows the silver loads reject, with the first failing check as ``reason``."""
-    parts = []
-    for entity, raw, prepare in (
-        (PULL_REQUESTS, raw_prs, silver.prepare_pull_requests),
-        (ISSUES, raw_issues, silver.prepare_issues),
-    ):
-        if raw is None:
-            continue
-        rejected = prepare(raw).where(F.col("reject_reason").isNotNull())
-        parts.append(
-            rejected.select(
-                F.lit(entity).alias("entity"),
-                "export_file",
-                F.col("id").cast("bigint").alias("id"),
-                F.col("number").cast("bigint").alias("number"),
-                "raw_created_at",
-                F.col("reject_reason").alias("reason"),
-                "export_day",
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def quarantined_records(raw: DataFrame, entity: str) -> DataFrame:
+    """Raw rows of one entity that the silver loads reject, with the first failing check as ``reason``."""
+    prepare = silver.prepare_issues if entity == ISSUES else silver.prepare_pull_requests
+    return prepare(raw).where(F.col("reject_reason").isNotNull()).select(
+        F.lit(entity).alias("entity"),
+        "export_file",
+        F.col("id").cast("bigint").alias("id"),
+        F.col("number").cast("bigint").alias("number"),
+        "raw_created_at",
+        F.col("reject_reason").alias("reason"),
+        "export_day",
+    )
 
 
 def load_days(
@@ -156,7 +145,7 @@ def load_days(
     }
     writer = StagedWrite(spark, f"{wh.staging}/load-{uuid.uuid4().hex[:8]}")
     try:
-        staged: dict[str, DataFrame] = {}
+        staged: dict[str, Staged] = {}
         for table in tables:
             build = builders[table]
             if build is None:
@@ -166,32 +155,22 @@ def load_days(
             writer.check(
                 df,
                 table,
-                required=schemas.required_columns(schema),
                 key=["integrated_at", *SILVER_KEYS[table]] if SILVER_KEYS[table] else (),
                 day_column="integrated_at",
                 days=days,
             )
             staged[table] = df
-        rejected = None
-        if prs is not None or iss is not None:
-            rejected = writer.stage(
-                quarantined_records(prs, iss), QUARANTINE, partition="export_day", rebalance=len(days) > 1
-            )
-        labels = None
+        quarantines = [(quarantined_records(raw, entity), QUARANTINE, entity, "export_day") for entity, raw in ((PULL_REQUESTS, prs), (ISSUES, iss)) if raw is not None]
         if PULL_REQUESTS_LABELS in staged:
-            labels = writer.stage(
-                silver.rejected_label_rows(prs), LABEL_QUARANTINE, partition="integrated_at", rebalance=len(days) > 1
-            )
-        for table, df in staged.items():
-            writer.publish_days(df, wh.silver(table), "integrated_at", days)
-        if labels is not None:
-            writer.publish_days(labels, wh.quarantine(PULL_REQUESTS_LABELS), "integrated_at", days)
-        if rejected is not None:
-            for entity in (PULL_REQUESTS, ISSUES):
-                if (entity == PULL_REQUESTS and prs is None) or (entity == ISSUES and iss is None):
-                    continue
-                part = rejected.where(F.col("entity") == entity)
-                writer.publish_days(part, wh.quarantine(entity), "export_day", days)
+            quarantines.append((silver.rejected_label_rows(prs), LABEL_QUARANTINE, PULL_REQUESTS_LABELS, "integrated_at"))
+        set_aside = [
+            (writer.stage(rows, schema, partition=day, rebalance=len(days) > 1), wh.quarantine(table), day)
+            for rows, schema, table, day in quarantines
+        ]
+        for table, rows in staged.items():
+            writer.publish_days(rows, wh.silver(table), "integrated_at", days)
+        for rows, root, day in set_aside:
+            writer.publish_days(rows, root, day, days)
     finally:
         writer.cleanup()
 
@@ -203,6 +182,40 @@ def read_silver(
     return read_partitioned(spark, wh.silver(table), SILVER_SCHEMAS[table], days)
 
 
+def silver_rows(spark: SparkSession, wh: Warehouse, days: dict[str, list[str]]) -> DataFrame:
+    """The stored pull requests and issues of some days per entity, in the columns that both tables have."""
+    common = ["integrated_at", "repo_name", "number", "id", "title", "state", "created_at", "updated_at", "closed_at"]
+    parts = [read_silver(spark, wh, e, days[e]).select(F.lit(e).alias("entity"), *common) for e in (PULL_REQUESTS, ISSUES)]
+    return parts[0].unionByName(parts[1])
+
+
+UNREADABLE = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("entity", T.StringType()),
+        T.StructField("line_number", T.LongType()),
+        T.StructField("bytes", T.LongType()),
+        T.StructField("export_day", T.DateType()),
+    ]
+)
+
+
+def store_unreadable(spark: SparkSession, wh: Warehouse, files: DataFrame) -> None:
+    """List the files, and lines of JSON Lines files, that can't be read; a rerun replaces the days of ``files``."""
+    writer = StagedWrite(spark, f"{wh.staging}/unreadable-{uuid.uuid4().hex[:8]}")
+    days = [str(r[0]) for r in files.select("export_day").distinct().collect() if r[0] is not None]
+    try:
+        found = corrupt_export_files(files).select(*UNREADABLE.fieldNames())
+        writer.publish_days(writer.stage(found, UNREADABLE, "export_day", rebalance=True), wh.quarantine("files"), "export_day", days)
+    finally:
+        writer.cleanup()
+
+
+def read_unreadable(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """The exported files and lines that could not be read, by export day."""
+    return read_partitioned(spark, wh.quarantine("files"), UNREADABLE)
+
+
 def read_quarantine(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """Stored quarantine rows of both entities."""
     schema = T.StructType([f for f in QUARANTINE.fields])
@@ -226,12 +239,12 @@ def rebuild_gold(spark: SparkSession, wh: Warehouse, run_day: dt.date | str) ->
         labels = writer.stage(
             gold.label_metrics(read_silver(spark, wh, PULL_REQUESTS_LABELS), run_day), schemas.LABEL_METRICS
         )
-        writer.check(labels, "labels_metrics", schemas.required_columns(schemas.LABEL_METRICS), schemas.LABEL_METRICS_KEY)
+        writer.check(labels, "labels_metrics", schemas.LABEL_METRICS_KEY)
         metrics = writer.stage(
             gold.pr_metrics(read_silver(spark, wh, PULL_REQUESTS), read_silver(spark, wh, ISSUES)),
             schemas.PR_METRICS,
         )
-        writer.check(metrics, "pull_requests_metrics", schemas.required_columns(schemas.PR_METRICS), schemas.PR_METRICS_KEY)
+        writer.check(metrics, "pull_requests_metrics", schemas.PR_METRICS_KEY)
         writer.publish_table(labels, wh.gold("labels_metrics"))
         writer.publish_table(metrics, wh.gold("pull_requests_metrics"))
     finally:
@@ -435,7 +448,7 @@ def add_label_day(
         writer.publish_days(staged, wh.state("label_days"), "integrated_at", days)
         state = read_partitioned(spark, wh.state("label_days"), LABEL_STATE)
         metrics = writer.stage(gold.label_metrics(state, run_day), schemas.LABEL_METRICS)
-        writer.check(metrics, "labels_metrics", schemas.required_columns(schemas.LABEL_METRICS), schemas.LABEL_METRICS_KEY)
+        writer.check(metrics, "labels_metrics", schemas.LABEL_METRICS_KEY)
         writer.publish_table(metrics, wh.gold("labels_metrics"))
     finally:
         writer.cleanup()

@@ -57,12 +57,13 @@ _PR_TIES = ", ".join(
         "merged_at",
         "milestone_number",
         "milestone_title",
+        "created_at",
     ]
 )
 
 _ISSUE_TIES = ", ".join(
     f"{c} DESC NULLS LAST"
-    for c in ["pull_request_number", "pull_request_merged_at", "title", "state", "state_reason", "closed_at"]
+    for c in ["pull_request_number", "pull_request_merged_at", "title", "state", "state_reason", "closed_at", "created_at"]
 )
 
 PARSED_CTES = f"""

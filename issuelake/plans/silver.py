@@ -122,6 +122,7 @@ PR_TIE_BREAK = [
     "merged_at",
     "milestone_number",
     "milestone_title",
+    "created_at",
 ]
 ISSUE_TIE_BREAK = [
     "pull_request_number",
@@ -130,6 +131,7 @@ ISSUE_TIE_BREAK = [
     "state",
     "state_reason",
     "closed_at",
+    "created_at",
 ]
 
 

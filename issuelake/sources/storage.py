@@ -1,11 +1,12 @@
 """Parquet storage for the warehouse: day-partitioned snapshots and replaced tables.
 
-Writes go through a staging folder. The staged rows are checked, and only
-then copied into place, so a failed check or an interrupted job leaves the
-published table as it was. Day partitions are replaced with dynamic partition
-overwrite: only the days being loaded change, and rerunning a day is
-idempotent. Parquet overwrite is not atomic, so one writer per table is
-assumed; rerunning after a crash restores a consistent state.
+Writes go through a staging folder. NOT NULL columns are checked while the rows
+are written, days and keys right after, and only then are the files put in
+place, so a failed check leaves the published table as it was. Days and tables
+that are new are published by moving the staged files, so each row is written
+once. Where rows are stored already, Spark overwrites exactly the days being
+loaded, and rerunning a day is idempotent. Publishing is not atomic, so one
+writer per table is assumed; rerunning after a stop restores a consistent state.
 """
 
 from __future__ import annotations
@@ -13,12 +14,13 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from issuelake.operators.checks import validate
+from issuelake.operators.checks import missing_values, validate
 
 SUCCESS_MARKER = "_SUCCESS"
 
@@ -51,6 +53,21 @@ def list_subfolders(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
 
 
+def find_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths of the folders that match a pattern with wildcards."""
+    fs, hpath = _fs_and_path(spark, pattern)
+    return sorted(s.getPath().toString() for s in fs.globStatus(hpath) or [] if s.isDirectory())
+
+
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder to a path that does not exist yet."""
+    fs, from_path = _fs_and_path(spark, source)
+    _, to_path = _fs_and_path(spark, target)
+    fs.mkdirs(to_path.getParent())
+    if not fs.rename(from_path, to_path):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def day_literal(day: dt.date | str) -> str:
     return str(day)
 
@@ -85,80 +102,99 @@ def rebalanced(df: DataFrame, partition: str) -> DataFrame:
     return df.hint("rebalance", partition)
 
 
+@dataclass(frozen=True)
+class Staged:
+    """Rows in a staging folder, with what was counted while they were written."""
+
+    path: str
+    rows: DataFrame
+    missing: dict[str, int]
+
+
 class StagedWrite:
     """Rows written to a staging folder, checked, then published.
 
     Use :meth:`stage` for each table of a load, :meth:`check` on every staged
-    table, and :meth:`publish` only when all checks passed.
+    table, and the ``publish`` methods only when all checks passed. A staged
+    table can be published once, as its files may be moved.
     """
 
     def __init__(self, spark: SparkSession, staging_root: str):
         self.spark = spark
         self.staging_root = staging_root.rstrip("/")
-        self._staged: list[str] = []
+        self._folders: list[str] = []
 
     def stage(
         self, df: DataFrame, schema: T.StructType, partition: str | None = None, rebalance: bool = False
-    ) -> DataFrame:
-        """Write ``df`` to a new staging folder and return it read back with ``schema``.
+    ) -> Staged:
+        """Write ``df`` to a new staging folder, counting NULLs in the columns that ``schema`` declares NOT NULL.
 
         ``rebalance`` groups rows by ``partition`` first; worth its shuffle
         when many days are written at once.
         """
         path = f"{self.staging_root}/{uuid.uuid4().hex}"
+        self._folders.append(path)
         if partition and rebalance:
             df = rebalanced(df, partition)
-        writer = df.write.mode("overwrite")
+        counted = Observation()
+        required = [f.name for f in schema.fields if not f.nullable]
+        writer = df.observe(counted, F.count(F.lit(1)).alias("rows"), *missing_values(required)).write
         if partition:
             writer = writer.partitionBy(partition)
         writer.parquet(path)
-        self._staged.append(path)
-        reader = self.spark.read.schema(schema)
-        if partition:
-            reader = reader.option("basePath", path)
-        return reader.parquet(path)
+        missing = {c: counted.get.get(f"null_{c}") or 0 for c in required}
+        return Staged(path, self.spark.read.schema(schema).option("basePath", path).parquet(path), missing)
 
     def check(
         self,
-        staged: DataFrame,
+        staged: Staged,
         table: str,
-        required: Sequence[str] = (),
         key: Sequence[str] = (),
         day_column: str | None = None,
         days: Sequence[dt.date | str] | None = None,
     ) -> None:
-        validate(staged, table, required=required, key=key, day_column=day_column, days=days)
+        """Raise if required values are missing, days other than ``days`` were written, or ``key`` is not unique.
 
-    def publish_days(
-        self, staged: DataFrame, root: str, partition: str, days: Sequence[dt.date | str]
-    ) -> None:
+        Only the key needs to be read again; days are known from the folders.
+        """
+        written = None
+        if day_column is not None and days is not None:
+            prefix = f"{day_column}="
+            written = [name.removeprefix(prefix) for name in list_subfolders(self.spark, staged.path) if name.startswith(prefix)]
+        validate(staged.rows, table, staged.missing, key, written, days)
+
+    def publish_days(self, staged: Staged, root: str, partition: str, days: Sequence[dt.date | str]) -> None:
         """Replace exactly the partitions of ``days`` under ``root`` with the staged rows.
 
         A day with no staged rows is emptied, so rerunning a day that lost
         all its rows does not leave the old rows behind.
         """
-        existing = [d for d in days if path_exists(self.spark, f"{root}/{partition}={day_literal(d)}")]
-        (
-            staged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition)
-            .parquet(root)
-        )
-        if not existing:
-            return
-        # Days that were stored before but have no staged rows now must end empty.
-        present = {str(r[0]) for r in staged.select(partition).distinct().collect()}
-        empty = staged.limit(0).drop(partition)
-        for day in existing:
-            if day_literal(day) not in present:
-                empty.write.mode("overwrite").parquet(f"{root}/{partition}={day_literal(day)}")
-
-    def publish_table(self, staged: DataFrame, root: str) -> None:
+        new = {name for name in list_subfolders(self.spark, staged.path) if name.startswith(f"{partition}=")}
+        stored = set(list_subfolders(self.spark, root))
+        again = sorted(name.removeprefix(f"{partition}=") for name in new & stored)
+        if again:
+            (
+                staged.rows.where(F.col(partition).isin(*[F.lit(day).cast("date") for day in again]))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(partition)
+                .parquet(root)
+            )
+        for name in sorted(new - stored):
+            move_folder(self.spark, f"{staged.path}/{name}", f"{root}/{name}")
+        emptied = {f"{partition}={day_literal(day)}" for day in days} & stored - new
+        for name in sorted(emptied):
+            staged.rows.limit(0).drop(partition).write.mode("overwrite").parquet(f"{root}/{name}")
+
+    def publish_table(self, staged: Staged, root: str) -> None:
         """Replace every row of an unpartitioned table with the staged rows."""
-        staged.write.mode("overwrite").parquet(root)
+        if path_exists(self.spark, root):
+            staged.rows.write.mode("overwrite").parquet(root)
+        else:
+            move_folder(self.spark, staged.path, root)
 
     def cleanup(self) -> None:
         """Remove this write's own staging folders."""
-        for path in self._staged:
+        for path in self._folders:
             remove_own_folder(self.spark, path)
-        self._staged.clear()
+        self._folders.clear()
