@@ -31,6 +31,7 @@ from issuelake.sources.storage import (
     read_partitioned,
     read_table,
     rebalanced,
+    remove_own_folder,
 )
 
 ISSUES = "issues"
@@ -337,43 +338,36 @@ def backfill_all_days(
 
 # ---------------------------------------------------------------------------
 # Current-state tables: upsert by key, newest version wins.
-#
-# Keys are spread over blocks, neighbouring numbers of a repository together,
-# since a day mostly touches recent ones. Each block has two slots: a merge
-# writes the blocks it touches into their free slots and then names the new
-# slots in a marker, so a stop before the marker leaves the table as it was.
 
-KEY_BLOCKS = 64
-NEIGHBOURS = 500
+#: Partitions of a current-state table, and the numbers of a repository that stay together in one.
+KEY_BLOCKS, NEIGHBOURS = 256, 100
 
 
 def _key_block() -> Column:
+    """A day mostly touches recent numbers, so neighbouring ones share a partition."""
     neighbours = F.floor(F.col("number") / NEIGHBOURS)
     return F.pmod(F.xxhash64("repo_name", neighbours), F.lit(KEY_BLOCKS)).cast("int")
 
 
-def _markers(spark: SparkSession, root: str) -> list[int]:
-    return sorted(int(name[2:]) for name in list_subfolders(spark, f"{root}/_versions") if name.startswith("v="))
-
-
-def _current_slots(spark: SparkSession, root: str) -> dict[int, int]:
-    """The slot that holds each block's rows, by the newest complete marker."""
-    for version in reversed(_markers(spark, root)):
-        marker = f"{root}/_versions/v={version}"
-        if path_exists(spark, f"{marker}/{SUCCESS_MARKER}"):
-            return {r.key_block: r.slot for r in spark.read.schema("key_block int, slot int").json(marker).collect()}
-    return {}
-
-
-def _read_blocks(spark: SparkSession, root: str, schema: T.StructType, slots: dict[int, int]) -> DataFrame:
-    if not slots:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[f"{root}/slot={slot}/key_block={block}" for block, slot in slots.items()])
+def _replace_blocks(spark: SparkSession, merged: str, root: str, schema: T.StructType) -> None:
+    """Overwrite the partitions of the table under ``root`` that ``merged`` holds."""
+    rows = spark.read.schema(T.StructType([*schema.fields, T.StructField("key_block", T.IntegerType())])).parquet(merged)
+    (
+        rebalanced(rows, "key_block")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("key_block")
+        .parquet(root)
+    )
 
 
 def read_current(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """The rows of a current-state table (empty if nothing was merged yet)."""
-    return _read_blocks(spark, root, schema, _current_slots(spark, root))
+    return _with_blocks(spark, root, schema).drop("key_block")
+
+
+def _with_blocks(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    return read_partitioned(spark, root, T.StructType([*schema.fields, T.StructField("key_block", T.IntegerType())]))
 
 
 def merge_current(
@@ -383,28 +377,24 @@ def merge_current(
 
     A row replaces the stored one for its key only when its (updated_at,
     integrated_at, id) is greater, NULL updated_at lowest, so stale resends
-    never win and merging the same rows again changes nothing. Only the blocks
-    that hold incoming keys are read and rewritten.
+    never win and merging the same rows again changes nothing. Only the
+    partitions that hold incoming keys are read and replaced. They are first
+    written in full next to the table; a merge that was stopped while it
+    replaced them is completed from there by the next one.
     """
-    touched = {r[0] for r in incoming.select(_key_block()).distinct().collect()}
-    slots = _current_slots(spark, root)
+    merged = f"{root}_merged"
+    if path_exists(spark, f"{merged}/{SUCCESS_MARKER}"):
+        _replace_blocks(spark, merged, root, schema)
+    # At most KEY_BLOCKS numbers.
+    touched = [r[0] for r in incoming.select(_key_block()).distinct().collect()]
     if touched:
-        stored = _read_blocks(spark, root, schema, {b: s for b, s in slots.items() if b in touched})
+        stored = _with_blocks(spark, root, schema).where(F.col("key_block").isin(touched))
         order = newest_first("updated_at", "integrated_at", "id", *tie_break)
-        merged = latest_per_key(stored.unionByName(incoming.select(*schema.fieldNames())), ["repo_name", "number"], order)
-        slots |= {block: 1 - slots.get(block, 1) for block in touched}
-        slot = F.create_map(*[F.lit(x) for block in sorted(touched) for x in (block, slots[block])])[F.col("key_block")]
-        (
-            rebalanced(merged.withColumn("key_block", _key_block()).withColumn("slot", slot), "key_block")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("slot", "key_block")
-            .parquet(root)
-        )
-        version = max(_markers(spark, root), default=0) + 1
-        marker = spark.createDataFrame(list(slots.items()), "key_block int, slot int").coalesce(1)
-        marker.write.mode("overwrite").json(f"{root}/_versions/v={version}")
-    return _read_blocks(spark, root, schema, slots)
+        both = stored.unionByName(incoming.select(*schema.fieldNames(), _key_block().alias("key_block")))
+        latest_per_key(both, ["repo_name", "number"], order).write.mode("overwrite").parquet(merged)
+        _replace_blocks(spark, merged, root, schema)
+        remove_own_folder(spark, merged)
+    return read_current(spark, root, schema)
 
 
 def merge_days_into_current(

@@ -136,6 +136,33 @@ def test_merge_rewrites_only_the_blocks_it_touches(spark, warehouse):
     assert {r.number: r.title for r in merged.collect()} == {1: "newer", 9000: "A change"}
 
 
+def test_stopped_merge_is_completed_by_the_next(spark, warehouse, monkeypatch):
+    prs = prs_df(spark, [pr("2024-03-01", 1), pr("2024-03-01", 2), pr("2024-03-02", 1, updated_at="2024-03-02T10:00:00Z", title="newer")])
+    wh = batch.Warehouse(warehouse)
+    batch.load_days(spark, wh, ["2024-03-01", "2024-03-02"], raw_prs=prs, tables=["pull_requests"])
+    batch.merge_days_into_current(spark, wh, "pull_requests", ["2024-03-01"])
+
+    def stop(*_):
+        raise InterruptedError("stopped for the test")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(batch, "_replace_blocks", stop)
+        with pytest.raises(InterruptedError):
+            batch.merge_days_into_current(spark, wh, "pull_requests", ["2024-03-02"])
+    merged = batch.merge_days_into_current(spark, wh, "pull_requests", ["2024-03-01"])
+    assert {r.number: r.title for r in merged.collect()} == {1: "newer", 2: "A change"}
+
+
+def test_missing_required_values_publish_nothing(spark, warehouse):
+    good = silver.silver_pull_requests(prs_df(spark, [pr("2024-03-01", 1), pr("2024-03-01", 2)]))
+    writer = StagedWrite(spark, f"{warehouse}/_staging/test")
+    staged = writer.stage(good.withColumn("title", F.when(F.col("number") == 1, F.col("title"))), batch.SILVER_SCHEMAS["pull_requests"])
+    with pytest.raises(DataQualityError, match="1 rows lack title"):
+        writer.check(staged, "pull_requests")
+    writer.cleanup()
+    assert batch.read_silver(spark, batch.Warehouse(warehouse), "pull_requests").count() == 0
+
+
 def test_label_increments_never_double_count(spark, warehouse):
     prs, _ = _two_days(spark)
     wh = batch.Warehouse(warehouse)
