@@ -37,9 +37,8 @@ def parse_instant(c: Column | str) -> Column:
     invalid or impossible values (such as month 00) give NULL.
     """
     s = _col(c)
-    full = F.regexp_replace(s, r"^(\d{4})-?(\d{2})-?(\d{2})T(\d{2}):?(\d{2})(?=[Z+-])", "$1-$2-$3T$4:$5:00")
-    full = F.regexp_replace(full, r"^(\d{4})-?(\d{2})-?(\d{2})T(\d{2}):?(\d{2}):?(\d{2})", "$1-$2-$3T$4:$5:$6")
-    full = F.regexp_replace(full, r"(T.*[+-]\d{2})$", "$1:00")
+    signs = F.regexp_replace(s, r"^(\d{4})-?(\d{2})-?(\d{2})T(\d{2}):?(\d{2}):?", "$1-$2-$3T$4:$5:")
+    full = F.regexp_replace(signs, r":(?=[Z+-])", ":00")
     return F.when(s.rlike(ISO_INSTANT), F.try_to_timestamp(s)).when(s.rlike(SHORT_INSTANT), F.try_to_timestamp(full))
 
 

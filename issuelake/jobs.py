@@ -466,28 +466,22 @@ def build_label_metrics(spark: SparkSession, tables_dir: str, run_day=None, ware
     ensure_utc(spark)
     wh = _warehouse(spark, warehouse, "label-metrics")
     day = run_day or _last_export_day(spark, tables_dir)
-    writer = StagedWrite(spark, f"{wh.staging}/labels")
-    try:
-        staged = writer.stage(gold.label_metrics(_silver_labels(spark, tables_dir), day), schemas.LABEL_METRICS)
-        writer.check(staged, "labels_metrics", schemas.LABEL_METRICS_KEY)
-        writer.publish_table(staged, wh.gold("labels_metrics"))
-    finally:
-        writer.cleanup()
-    return batch.read_gold(spark, wh, "labels_metrics")
+    return batch.replace_gold(spark, wh, "labels_metrics", gold.label_metrics(_silver_labels(spark, tables_dir), day))
 
 
 def build_pr_metrics(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Replace the pull-request metrics table from every export day; return it."""
     ensure_utc(spark)
-    wh = _warehouse(spark, warehouse, "pr-metrics")
-    writer = StagedWrite(spark, f"{wh.staging}/metrics")
-    try:
-        staged = writer.stage(_metrics(spark, tables_dir), schemas.PR_METRICS)
-        writer.check(staged, "pull_requests_metrics", schemas.PR_METRICS_KEY)
-        writer.publish_table(staged, wh.gold("pull_requests_metrics"))
-    finally:
-        writer.cleanup()
-    return batch.read_gold(spark, wh, "pull_requests_metrics")
+    return batch.replace_gold(spark, _warehouse(spark, warehouse, "pr-metrics"), "pull_requests_metrics", _metrics(spark, tables_dir))
+
+
+def metrics_change_feed(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Store and return the metrics rows that each export day added or changed; the stored metrics follow."""
+    ensure_utc(spark)
+    feed = history.metrics_change_feed(_silver_prs(spark, tables_dir), _silver_issues(spark, tables_dir))
+    days = batch.export_days(*_raw(spark, tables_dir))
+    stored = batch.store_change_feed(spark, _warehouse(spark, warehouse, "metrics-changes"), feed, days)
+    return stored.select("export_day", "change_type", *schemas.PR_METRICS.fieldNames())
 
 
 def run_daily_batch(spark: SparkSession, tables_dir: str, load_day=None, warehouse: str | None = None) -> DataFrame:
@@ -502,7 +496,8 @@ def run_daily_batch(spark: SparkSession, tables_dir: str, load_day=None, warehou
     wh = _warehouse(spark, warehouse, "daily")
     day = str(load_day or _last_export_day(spark, tables_dir))
     earlier = [d for d in batch.export_days(prs, iss) if d < day]
-    batch.load_missing_days(spark, wh, prs, iss, earlier)
+    if batch.load_missing_days(spark, wh, prs, iss, earlier):
+        batch.rebuild_gold(spark, wh, earlier[-1])
     return batch.run_daily_batch(spark, wh, prs, iss, day)
 
 
@@ -608,6 +603,15 @@ def quarantine_bad_records(spark: SparkSession, tables_dir: str, warehouse: str
     )
 
 
+def lost_field_values(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Store by export day, and return, the raw values that the silver loads turn into NULL."""
+    ensure_utc(spark)
+    raw = _raw(spark, tables_dir)
+    lost = quality.lost_field_values(*raw)
+    root = batch.store_days(spark, _warehouse(spark, warehouse, "lost-values"), "lost_values", lost, batch.export_days(*raw))
+    return root.select(lost.columns)
+
+
 def pr_state_history(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Store the PR state history table rebuilt from every day; return it."""
     ensure_utc(spark)

@@ -13,6 +13,7 @@ import datetime as dt
 import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from pyspark.sql import types as T
 from issuelake import schemas
 from issuelake.operators.dedup import latest_per_key, newest_first
 from issuelake.plans import gold, silver
+from issuelake.session import written
 from issuelake.sources.landing import corrupt_export_files
 from issuelake.sources.storage import (
     SUCCESS_MARKER,
@@ -50,6 +52,11 @@ SILVER_SCHEMAS = {
 }
 SILVER_KEYS = {ISSUES: ["repo_name", "number"], PULL_REQUESTS: ["repo_name", "number"], PULL_REQUESTS_LABELS: []}
 
+GOLD_TABLES = {
+    "pull_requests_metrics": (schemas.PR_METRICS, schemas.PR_METRICS_KEY),
+    "labels_metrics": (schemas.LABEL_METRICS, schemas.LABEL_METRICS_KEY),
+}
+
 LABEL_QUARANTINE = T.StructType(
     [
         T.StructField("integrated_at", T.DateType()),
@@ -201,15 +208,23 @@ UNREADABLE = T.StructType(
 )
 
 
-def store_unreadable(spark: SparkSession, wh: Warehouse, files: DataFrame) -> None:
-    """List the files, and lines of JSON Lines files, that can't be read; a rerun replaces the days of ``files``."""
-    writer = StagedWrite(spark, f"{wh.staging}/unreadable-{uuid.uuid4().hex[:8]}")
-    days = [str(r[0]) for r in files.select("export_day").distinct().collect() if r[0] is not None]
+def store_days(spark: SparkSession, wh: Warehouse, table: str, rows: DataFrame, days: Sequence[dt.date | str]) -> DataFrame:
+    """Replace ``days`` of a quarantine table partitioned by ``export_day``; return the table."""
+    fields = [f for f in rows.schema.fields if f.name != "export_day"]
+    schema = T.StructType([*[T.StructField(f.name, f.dataType) for f in fields], T.StructField("export_day", T.DateType())])
+    writer = StagedWrite(spark, f"{wh.staging}/{table}-{uuid.uuid4().hex[:8]}")
     try:
-        found = corrupt_export_files(files).select(*UNREADABLE.fieldNames())
-        writer.publish_days(writer.stage(found, UNREADABLE, "export_day", rebalance=True), wh.quarantine("files"), "export_day", days)
+        staged = writer.stage(rows.select(*schema.fieldNames()), schema, "export_day", rebalance=True)
+        writer.publish_days(staged, wh.quarantine(table), "export_day", days)
     finally:
         writer.cleanup()
+    return read_partitioned(spark, wh.quarantine(table), schema)
+
+
+def store_unreadable(spark: SparkSession, wh: Warehouse, files: DataFrame) -> None:
+    """List the files, and lines of JSON Lines files, that can't be read; a rerun replaces the days of ``files``."""
+    days = [str(r[0]) for r in files.select("export_day").distinct().collect() if r[0] is not None]
+    store_days(spark, wh, "files", corrupt_export_files(files), days)
 
 
 def read_unreadable(spark: SparkSession, wh: Warehouse) -> DataFrame:
@@ -229,46 +244,103 @@ def read_label_quarantine(spark: SparkSession, wh: Warehouse) -> DataFrame:
     return read_partitioned(spark, wh.quarantine(PULL_REQUESTS_LABELS), LABEL_QUARANTINE)
 
 
+def rebuild_label_metrics(spark: SparkSession, wh: Warehouse, run_day: dt.date | str) -> None:
+    """Replace labels_metrics from the label rows of every stored day."""
+    replace_gold(spark, wh, "labels_metrics", gold.label_metrics(read_silver(spark, wh, PULL_REQUESTS_LABELS), run_day))
+
+
 def rebuild_gold(spark: SparkSession, wh: Warehouse, run_day: dt.date | str) -> DataFrame:
-    """Rebuild labels_metrics and pull_requests_metrics from every stored silver day.
+    """Rebuild labels_metrics and pull_requests_metrics from every stored silver day; return the pull-request metrics."""
+    rebuild_label_metrics(spark, wh, run_day)
+    metrics = gold.pr_metrics(read_silver(spark, wh, PULL_REQUESTS), read_silver(spark, wh, ISSUES))
+    return replace_gold(spark, wh, "pull_requests_metrics", metrics)
 
-    Both tables are staged and checked for key uniqueness before either
-    replaces the stored table. Returns the stored pull-request metrics.
+
+def replace_gold(spark: SparkSession, wh: Warehouse, table: str, rows: DataFrame) -> DataFrame:
+    """Replace a gold table once its new rows are written and their key is unique; return it."""
+    schema, key = GOLD_TABLES[table]
+    writer = StagedWrite(spark, f"{wh.staging}/{table}-{uuid.uuid4().hex[:8]}")
+    try:
+        staged = writer.stage(rows, schema)
+        writer.check(staged, table, key)
+        writer.publish_table(staged, wh.gold(table))
+    finally:
+        writer.cleanup()
+    return read_gold(spark, wh, table)
+
+
+#: What a load can change in the metrics: pull requests by id, and numbers of issue records.
+Touched = tuple[DataFrame, DataFrame]
+
+
+def touched_by(spark: SparkSession, wh: Warehouse, days: Sequence[dt.date | str]) -> Touched:
+    """The pull requests and issue records in the stored silver rows of some days."""
+    prs = read_silver(spark, wh, PULL_REQUESTS, days).select("id").distinct()
+    issues = read_silver(spark, wh, ISSUES, days).where(F.col("pull_request_number").isNotNull())
+    return written(prs, "touched-prs"), written(issues.select("repo_name", "pull_request_number").distinct(), "touched-issues")
+
+
+def refresh_pr_metrics(spark: SparkSession, wh: Warehouse, *loads: Touched) -> DataFrame:
+    """Bring the stored pull-request metrics up to date after loads, computing only the pull requests they touched.
+
+    A reload also touches what the replaced rows held, so pass both what
+    :func:`touched_by` found before the load and after it. Returns the table.
     """
-    writer = StagedWrite(spark, f"{wh.staging}/gold-{uuid.uuid4().hex[:8]}")
+    prs, issues = read_silver(spark, wh, PULL_REQUESTS), read_silver(spark, wh, ISSUES)
+    ids, numbers = (reduce(DataFrame.union, parts) for parts in zip(*loads, strict=True))
+    same_number = [prs["repo_name"] == numbers["repo_name"], prs["number"].cast("bigint") == numbers["pull_request_number"]]
+    ids = written(ids.union(prs.join(numbers, same_number, "left_semi").select("id")).distinct(), "touched")
+    versions = prs.join(ids, "id", "left_semi")
+    records = versions.select("repo_name", F.col("number").cast("bigint").alias("pull_request_number")).distinct()
+    fresh = gold.pr_metrics(versions, issues.join(records, ["repo_name", "pull_request_number"], "left_semi"))
+    kept = read_gold(spark, wh, "pull_requests_metrics").join(ids.withColumnRenamed("id", "pull_requests_id"), "pull_requests_id", "left_anti")
+    return replace_gold(spark, wh, "pull_requests_metrics", kept.select(*fresh.columns).union(fresh))
+
+
+CHANGE_FEED = T.StructType(
+    [
+        T.StructField("change_type", T.StringType(), False),
+        *schemas.PR_METRICS.fields,
+        T.StructField("export_day", T.DateType(), False),
+    ]
+)
+
+
+def store_change_feed(spark: SparkSession, wh: Warehouse, feed: DataFrame, days: Sequence[dt.date | str]) -> DataFrame:
+    """Store the metrics changes by export day, and the metrics that they add up to; return the stored feed."""
+    writer = StagedWrite(spark, f"{wh.staging}/feed-{uuid.uuid4().hex[:8]}")
     try:
-        labels = writer.stage(
-            gold.label_metrics(read_silver(spark, wh, PULL_REQUESTS_LABELS), run_day), schemas.LABEL_METRICS
-        )
-        writer.check(labels, "labels_metrics", schemas.LABEL_METRICS_KEY)
-        metrics = writer.stage(
-            gold.pr_metrics(read_silver(spark, wh, PULL_REQUESTS), read_silver(spark, wh, ISSUES)),
-            schemas.PR_METRICS,
-        )
-        writer.check(metrics, "pull_requests_metrics", schemas.PR_METRICS_KEY)
-        writer.publish_table(labels, wh.gold("labels_metrics"))
+        staged = writer.stage(feed.select(*CHANGE_FEED.fieldNames()), CHANGE_FEED, partition="export_day", rebalance=True)
+        writer.check(staged, "metrics_changes", ["export_day", "pull_requests_id"], "export_day", days)
+        newest = latest_per_key(staged.rows, ["pull_requests_id"], newest_first("export_day"))
+        metrics = writer.stage(newest.select(*schemas.PR_METRICS.fieldNames()), schemas.PR_METRICS)
+        writer.publish_days(staged, wh.gold("metrics_changes"), "export_day", days)
         writer.publish_table(metrics, wh.gold("pull_requests_metrics"))
     finally:
         writer.cleanup()
-    return read_table(spark, wh.gold("pull_requests_metrics"), schemas.PR_METRICS)
+    return read_partitioned(spark, wh.gold("metrics_changes"), CHANGE_FEED)
 
 
 def read_gold(spark: SparkSession, wh: Warehouse, table: str) -> DataFrame:
-    schema = schemas.PR_METRICS if table == "pull_requests_metrics" else schemas.LABEL_METRICS
-    return read_table(spark, wh.gold(table), schema)
+    return read_table(spark, wh.gold(table), GOLD_TABLES[table][0])
 
 
 def run_daily_batch(
     spark: SparkSession, wh: Warehouse, raw_prs: DataFrame, raw_issues: DataFrame, load_day: dt.date | str
 ) -> DataFrame:
-    """One day's batch: load its three silver partitions, then rebuild both gold tables.
+    """One day's batch: load its three silver partitions, then bring both gold tables up to date.
 
-    The day is recorded as loaded, so a later backfill or daily batch leaves
-    it alone. Returns the stored pull-request metrics over every day loaded so far.
+    Only the metrics of pull requests that the day touches are computed. The
+    day is recorded as loaded, so a later backfill or daily batch leaves it
+    alone. Returns the stored pull-request metrics over every day loaded so far.
     """
+    before = touched_by(spark, wh, [load_day])
     load_days(spark, wh, [load_day], raw_prs, raw_issues)
     record_days(spark, wh, LOADED, [str(load_day)])
-    return rebuild_gold(spark, wh, load_day)
+    rebuild_label_metrics(spark, wh, load_day)
+    if not path_exists(spark, wh.gold("pull_requests_metrics")):
+        return rebuild_gold(spark, wh, load_day)
+    return refresh_pr_metrics(spark, wh, before, touched_by(spark, wh, [load_day]))
 
 
 def export_days(raw_prs: DataFrame, raw_issues: DataFrame) -> list[str]:
@@ -311,14 +383,15 @@ def load_missing_days(
     raw_issues: DataFrame,
     days: Sequence[str],
     batch_days: int = BATCH_DAYS,
-) -> None:
-    """Load those of ``days`` that aren't recorded as loaded, recording each finished batch."""
+) -> list[str]:
+    """Load those of ``days`` that aren't recorded as loaded, recording each finished batch; return them."""
     loaded = completed_days(spark, wh, LOADED)
     todo = [d for d in days if d not in loaded]
     for start in range(0, len(todo), batch_days):
         batch = todo[start : start + batch_days]
         load_days(spark, wh, batch, raw_prs, raw_issues)
         record_days(spark, wh, LOADED, batch)
+    return todo
 
 
 def backfill_all_days(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from issuelake import schemas
@@ -43,7 +43,12 @@ def pr_metrics(silver_prs: DataFrame, silver_iss: DataFrame) -> DataFrame:
         & (F.col("pr.number").cast("bigint") == F.col("iss.pull_request_number")),
         "left",
     )
-    out = joined.select(
+    return conform(joined.select(*metrics_columns()), schemas.PR_METRICS)
+
+
+def metrics_columns() -> list[Column]:
+    """The metrics of a pull request ``pr`` that is joined to its issue record ``iss``."""
+    return [
         F.col("pr.id").alias("pull_requests_id"),
         F.col("pr.repo_name").alias("repo_name"),
         F.col("pr.title").alias("pull_request_title"),
@@ -63,8 +68,7 @@ def pr_metrics(silver_prs: DataFrame, silver_iss: DataFrame) -> DataFrame:
         minutes_between(F.col("pr.created_at"), F.col("pr.closed_at")).alias("pull_request_lead_time_mins"),
         minutes_between(F.col("iss.created_at"), F.col("pr.merged_at")).alias("merge_interval"),
         F.col("pr.updated_at").alias("updated_at"),
-    )
-    return conform(out, schemas.PR_METRICS)
+    ]
 
 
 def label_metrics(silver_labels: DataFrame, run_day: dt.date | str) -> DataFrame:

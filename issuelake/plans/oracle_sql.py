@@ -66,6 +66,17 @@ _ISSUE_TIES = ", ".join(
     for c in ["pull_request_number", "pull_request_merged_at", "title", "state", "state_reason", "closed_at", "created_at"]
 )
 
+#: The metrics of a pull request p and its issue record i.
+_METRICS = f"""p.id AS pull_requests_id, p.repo_name, p.title AS pull_request_title,
+    p.created_at AS pull_request_created_at, i.id AS issue_id, i.number AS issue_number,
+    p.number AS pull_request_number, i.created_at AS issue_created_at, p.merged_at AS pull_request_merged_at,
+    p.state AS pull_request_state, i.state AS issue_state, p.milestone_number, p.milestone_title,
+    p.additions AS lines_additions, p.deletions AS lines_deletions,
+    CAST(p.additions + p.deletions AS INTEGER) AS total_lines_changed,
+    round(({_secs('p.closed_at')} - {_secs('p.created_at')}) / 60.0, 2) AS pull_request_lead_time_mins,
+    round(({_secs('p.merged_at')} - {_secs('i.created_at')}) / 60.0, 2) AS merge_interval,
+    p.updated_at"""
+
 PARSED_CTES = f"""
 pr_parsed AS (
   SELECT export_day, export_file, id, number,
@@ -143,15 +154,7 @@ pr_issue_records AS (
     ORDER BY updated_at DESC NULLS LAST, integrated_at DESC, id DESC, {_ISSUE_TIES}) = 1
 ),
 metrics AS (
-  SELECT p.id AS pull_requests_id, p.repo_name, p.title AS pull_request_title,
-    p.created_at AS pull_request_created_at, i.id AS issue_id, i.number AS issue_number,
-    p.number AS pull_request_number, i.created_at AS issue_created_at, p.merged_at AS pull_request_merged_at,
-    p.state AS pull_request_state, i.state AS issue_state, p.milestone_number, p.milestone_title,
-    p.additions AS lines_additions, p.deletions AS lines_deletions,
-    CAST(p.additions + p.deletions AS INTEGER) AS total_lines_changed,
-    round(({_secs('p.closed_at')} - {_secs('p.created_at')}) / 60.0, 2) AS pull_request_lead_time_mins,
-    round(({_secs('p.merged_at')} - {_secs('i.created_at')}) / 60.0, 2) AS merge_interval,
-    p.updated_at
+  SELECT {_METRICS}
   FROM pr_current p
   LEFT JOIN pr_issue_records i ON p.repo_name = i.repo_name AND CAST(p.number AS BIGINT) = i.pull_request_number
 ),
@@ -188,6 +191,45 @@ LOAD_ISSUES_DAY_SQL = _q(f"SELECT * FROM iss_silver WHERE integrated_at = {LAST_
 LOAD_PR_LABELS_DAY_SQL = _q(f"SELECT * FROM labels_ok WHERE integrated_at = {LAST_DAY}")
 SNAPSHOTS_ALL_DAYS_SQL = _q("SELECT * FROM pr_silver")
 BUILD_PR_METRICS_SQL = _q("SELECT * FROM metrics")
+METRICS_CHANGE_FEED_SQL = _q(
+    f""", days AS (SELECT export_day AS day FROM pr_exports UNION SELECT export_day FROM issue_exports),
+known_prs AS (
+  SELECT * FROM days JOIN pr_silver ON integrated_at <= day
+  QUALIFY row_number() OVER (PARTITION BY day, id ORDER BY updated_at DESC NULLS LAST, integrated_at DESC, {_PR_TIES}) = 1
+),
+known_issues AS (
+  SELECT * FROM days JOIN iss_silver ON integrated_at <= day WHERE pull_request_number IS NOT NULL
+  QUALIFY row_number() OVER (
+    PARTITION BY day, repo_name, pull_request_number
+    ORDER BY updated_at DESC NULLS LAST, integrated_at DESC, id DESC, {_ISSUE_TIES}) = 1
+),
+known AS (
+  SELECT p.day, {_METRICS}
+  FROM known_prs p
+  LEFT JOIN known_issues i ON p.day = i.day AND p.repo_name = i.repo_name AND CAST(p.number AS BIGINT) = i.pull_request_number
+),
+whole AS (SELECT *, row(*COLUMNS(* EXCLUDE day)) AS content FROM known),
+compared AS (SELECT *, lag(content) OVER (PARTITION BY pull_requests_id ORDER BY day) AS before FROM whole)
+SELECT day AS export_day, CASE WHEN before IS NULL THEN 'insert' ELSE 'update' END AS change_type,
+  * EXCLUDE (day, content, before)
+FROM compared WHERE content IS DISTINCT FROM before"""
+)
+
+
+def _lost(entity: str, table: str, field: str, raw: str, kept: str) -> str:
+    return (
+        f"SELECT '{entity}' AS entity, export_day, export_file, id, '{field}' AS field_name, CAST({raw} AS VARCHAR) AS raw_value "
+        f"FROM {table} WHERE {raw} IS NOT NULL AND ({kept}) IS NULL"
+    )
+
+
+_ISSUE_TIMES = {"created_at": "created_at", "updated_at": "updated_at", "closed_at": "closed_at", "pull_request_merged_at": "pull_request.merged_at"}
+LOST_FIELD_VALUES_SQL = "\nUNION ALL\n".join(
+    [_lost("pull_requests", "pr_exports", c, c, _instant(c)) for c in ("created_at", "updated_at", "closed_at", "merged_at")]
+    + [_lost("pull_requests", "pr_exports", c, c, f"TRY_CAST({c} AS INTEGER)") for c in ("number", "additions", "deletions")]
+    + [_lost("issues", "issue_exports", name, c, _instant(c)) for name, c in _ISSUE_TIMES.items()]
+    + [_lost("issues", "issue_exports", "number", "number", "TRY_CAST(number AS INTEGER)")]
+)
 BUILD_LABEL_METRICS_SQL = _q(
     f"""SELECT label_id, label_name, count(DISTINCT pull_request_number) AS nb_pull_requests,
       {LAST_DAY} AS integrated_at FROM labels_ok GROUP BY label_id, label_name"""
@@ -718,6 +760,8 @@ def oracle_queries() -> dict[str, str]:
         "load_pr_labels_day": LOAD_PR_LABELS_DAY_SQL,
         "build_label_metrics": BUILD_LABEL_METRICS_SQL,
         "build_pr_metrics": BUILD_PR_METRICS_SQL,
+        "metrics_change_feed": METRICS_CHANGE_FEED_SQL,
+        "lost_field_values": LOST_FIELD_VALUES_SQL,
         "run_daily_batch": BUILD_PR_METRICS_SQL,
         "report_open_hours": REPORT_OPEN_HOURS_SQL,
         "report_issue_to_merge_hours": REPORT_ISSUE_TO_MERGE_HOURS_SQL,

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from issuelake import schemas
+from issuelake.functions.parsing import parse_instant
 from issuelake.plans import silver
 
 PULL_REQUESTS = "pull_requests"
@@ -272,3 +273,29 @@ def reconcile_prs_with_issue_records(prs: DataFrame, issues: DataFrame) -> DataF
         F.col("pr.id").alias("pull_requests_id"), F.col("issue.id").alias("issue_id"),
         pr_time.alias("pr_updated_at"), issue_time.alias("issue_updated_at"), newer.alias("newer"),
     )
+
+
+#: Raw fields of each entity that must be times, and those that must fit an int.
+TIME_FIELDS = {
+    "pull_requests": {c: c for c in ("created_at", "updated_at", "closed_at", "merged_at")},
+    "issues": {**{c: c for c in ("created_at", "updated_at", "closed_at")}, "pull_request_merged_at": "pull_request.merged_at"},
+}
+INT_FIELDS = {"pull_requests": ("number", "additions", "deletions"), "issues": ("number",)}
+
+
+def lost_field_values(raw_prs: DataFrame, raw_issues: DataFrame) -> DataFrame:
+    """Every raw value that the silver loads turn into NULL, as it does not fit the declared type.
+
+    One row per raw row and such value, so exact copies repeat.
+    """
+
+    def lost(name: str, raw: str, fits: Column) -> Column:
+        value = F.struct(F.lit(name).alias("field_name"), F.col(raw).cast("string").alias("raw_value"))
+        return F.when(F.col(raw).isNotNull() & fits.isNull(), value)
+
+    parts = []
+    for entity, rows in (("pull_requests", raw_prs), ("issues", raw_issues)):
+        found = [lost(name, raw, parse_instant(raw)) for name, raw in TIME_FIELDS[entity].items()]
+        found += [lost(name, name, F.col(name).try_cast("int")) for name in INT_FIELDS[entity]]
+        parts.append(rows.select(F.lit(entity).alias("entity"), "export_day", "export_file", "id", F.inline(F.array_compact(F.array(*found)))))
+    return parts[0].unionByName(parts[1])

@@ -6,7 +6,7 @@ import datetime as dt
 
 from builders import issue, issues_df, pr, prs_df
 
-from issuelake.plans import gold, reports, silver
+from issuelake.plans import gold, quality, reports, silver
 
 
 def test_latest_version_per_key_and_day(spark):
@@ -136,3 +136,13 @@ def test_label_metrics_keep_renamed_labels_apart(spark):
     rows = sorted(tuple(r) for r in gold.label_metrics(labels, "2024-03-02").collect())
     day = dt.date(2024, 3, 2)
     assert rows == [("1", "Bug", 1, day), ("1", "bug", 1, day), ("2", "x", 1, day)]
+
+
+def test_lost_values_are_kept_as_they_came(spark):
+    prs = prs_df(spark, [pr("2024-03-01", 1, additions=3_000_000_000, created_at="0000-00-00T00:00:00Z", closed_at=" "), pr("2024-03-01", 2)])
+    issues = issues_df(spark, [issue("2024-03-01", 1, pr_number=1, pr_merged_at="soon"), issue("2024-03-01", 5_000_000_000)])
+    found = quality.lost_field_values(prs, issues).collect()
+    assert sorted((r.entity, r.field_name, r.raw_value) for r in found) == [
+        ("issues", "number", "5000000000"), ("issues", "pull_request_merged_at", "soon"), ("pull_requests", "additions", "3000000000"),
+        ("pull_requests", "closed_at", " "), ("pull_requests", "created_at", "0000-00-00T00:00:00Z"),
+    ]

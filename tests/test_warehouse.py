@@ -7,7 +7,7 @@ from builders import issue, issues_df, pr, prs_df
 from pyspark.sql import functions as F
 
 from issuelake.operators.checks import DataQualityError
-from issuelake.plans import batch, gold, silver
+from issuelake.plans import batch, gold, history, silver
 from issuelake.sources.storage import StagedWrite
 
 
@@ -163,6 +163,51 @@ def test_missing_required_values_publish_nothing(spark, warehouse):
     assert batch.read_silver(spark, batch.Warehouse(warehouse), "pull_requests").count() == 0
 
 
+def _changing_days(spark):
+    prs = [
+        pr("2024-03-01", 1), pr("2024-03-01", 2), pr("2024-03-02", 3),
+        pr("2024-03-02", 1, updated_at="2024-03-02T10:00:00Z", state="closed", closed_at="2024-03-02T10:00:00Z"),
+        # Sent again, unchanged and stale.
+        pr("2024-03-03", 1, updated_at="2024-03-02T10:00:00Z", state="closed", closed_at="2024-03-02T10:00:00Z"), pr("2024-03-04", 1),
+    ]
+    issues = [issue("2024-03-03", 2, pr_number=2), issue("2024-03-04", 2, pr_number=2, state="closed", updated_at="2024-03-04T09:00:00Z"), issue("2024-03-04", 9)]
+    return prs_df(spark, prs), issues_df(spark, issues)
+
+
+def test_change_feed_lists_what_each_day_changed(spark, warehouse):
+    prs, issues = _changing_days(spark)
+    silver_rows = silver.silver_pull_requests(prs), silver.silver_issues(issues)
+    wh, days = batch.Warehouse(warehouse), [f"2024-03-0{d}" for d in range(1, 5)]
+    for _ in range(2):
+        feed = batch.store_change_feed(spark, wh, history.metrics_change_feed(*silver_rows), days).collect()
+        found = sorted((str(r.export_day)[-1], r.change_type, r.pull_request_number, r.pull_request_state, r.issue_state) for r in feed)
+        assert found == [
+            ("1", "insert", 1, "open", None), ("1", "insert", 2, "open", None), ("2", "insert", 3, "open", None),
+            ("2", "update", 1, "closed", None), ("3", "update", 2, "open", "open"), ("4", "update", 2, "open", "closed"),
+        ]
+    stored = batch.read_gold(spark, wh, "pull_requests_metrics").collect()
+    assert sorted(map(tuple, stored)) == sorted(map(tuple, gold.pr_metrics(*silver_rows).collect()))
+
+
+def test_daily_batches_compute_only_touched_metrics(spark, warehouse, monkeypatch):
+    prs, issues = _changing_days(spark)
+    wh, computed, whole = batch.Warehouse(warehouse), [], gold.pr_metrics
+
+    def counted(silver_prs, silver_issues):
+        computed.append(sorted(r.number for r in silver_prs.select("number").distinct().collect()))
+        return whole(silver_prs, silver_issues)
+
+    monkeypatch.setattr(gold, "pr_metrics", counted)
+    for day in range(1, 5):
+        out = batch.run_daily_batch(spark, wh, prs, issues, f"2024-03-0{day}")
+    assert computed == [[1, 2], [1, 3], [1, 2], [1, 2]]
+    expected = whole(silver.silver_pull_requests(prs), silver.silver_issues(issues)).collect()
+    assert sorted(map(tuple, out.collect())) == sorted(map(tuple, expected))
+    # A day that lost its rows takes their pull request along.
+    out = batch.run_daily_batch(spark, wh, prs.where("number != 3"), issues, "2024-03-02")
+    assert sorted(r.pull_request_number for r in out.collect()) == [1, 2]
+
+
 def test_label_increments_never_double_count(spark, warehouse):
     prs, _ = _two_days(spark)
     wh = batch.Warehouse(warehouse)
