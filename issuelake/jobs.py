@@ -547,10 +547,11 @@ def snapshots_in_range(
     wh = _warehouse(spark, warehouse, "snapshots")
     exported = sorted(str(r[0]) for r in prs.select("export_day").distinct().collect() if r[0] is not None)
     days = [d for d in exported if str(from_day or d) <= d <= str(to_day or d)]
-    stored = batch.completed_days(spark, wh, batch.LOADED)
+    stored = batch.completed_days(spark, wh, batch.LOADED) | batch.completed_days(spark, wh, batch.PULL_REQUESTS)
     missing = [d for d in days if d not in stored]
     if missing:
         batch.load_days(spark, wh, missing, raw_prs=prs, tables=[batch.PULL_REQUESTS])
+        batch.record_days(spark, wh, batch.PULL_REQUESTS, missing)
     return batch.read_silver(spark, wh, batch.PULL_REQUESTS, days)
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from issuelake import schemas
 from issuelake.operators.dedup import latest_per_key, newest_first
+from issuelake.operators.shaping import conform
 from issuelake.plans import gold, silver
 from issuelake.session import written
 from issuelake.sources.landing import corrupt_export_files
@@ -42,7 +43,7 @@ PULL_REQUESTS_LABELS = "pull_requests_labels"
 #: Progress of full day loads, shared by the backfill and the daily batch.
 LOADED = "backfill"
 #: Days loaded and recorded at a time, so that a stop costs at most these.
-BATCH_DAYS = 30
+BATCH_DAYS = 90
 SILVER_TABLES = (ISSUES, PULL_REQUESTS, PULL_REQUESTS_LABELS)
 
 SILVER_SCHEMAS = {
@@ -481,13 +482,14 @@ def merge_days_into_current(
 
 
 # ---------------------------------------------------------------------------
-# Incremental label metrics: per-day distinct state, replaced when a day is re-added.
+# Incremental label metrics: bitmaps of each day's numbers, replaced when a day is added again.
 
 LABEL_STATE = T.StructType(
     [
         T.StructField("label_id", T.StringType()),
         T.StructField("label_name", T.StringType()),
-        T.StructField("pull_request_number", T.IntegerType()),
+        T.StructField("number_range", T.LongType()),
+        T.StructField("numbers", T.BinaryType()),
         T.StructField("integrated_at", T.DateType()),
     ]
 )
@@ -498,21 +500,19 @@ def add_label_day(
 ) -> DataFrame:
     """Fold one or more load days of silver label rows into the label metrics.
 
-    The state keeps each day's distinct (label_id, label_name,
-    pull_request_number) triples; re-adding a day replaces its triples, so a
-    count never rises from a repeat. The metrics are the distinct numbers per
-    label over the state, which is far smaller than the snapshots.
+    The state keeps, for each day and label, bitmaps of the pull-request
+    numbers; adding a day again replaces its bitmaps, so a count never rises
+    from a repeat. The metrics merge the bitmaps of all days, and neither the
+    snapshots nor single numbers are read again.
     """
-    contribution = day_labels.select("label_id", "label_name", "pull_request_number", "integrated_at").distinct()
     writer = StagedWrite(spark, f"{wh.staging}/labelstate-{uuid.uuid4().hex[:8]}")
     try:
-        staged = writer.stage(contribution, LABEL_STATE, partition="integrated_at")
+        numbers = gold.label_numbers(day_labels, "integrated_at").select(*LABEL_STATE.fieldNames())
+        staged = writer.stage(numbers, LABEL_STATE, partition="integrated_at", rebalance=len(days) > 1)
         writer.check(staged, "label_state", day_column="integrated_at", days=days)
         writer.publish_days(staged, wh.state("label_days"), "integrated_at", days)
-        state = read_partitioned(spark, wh.state("label_days"), LABEL_STATE)
-        metrics = writer.stage(gold.label_metrics(state, run_day), schemas.LABEL_METRICS)
-        writer.check(metrics, "labels_metrics", schemas.LABEL_METRICS_KEY)
-        writer.publish_table(metrics, wh.gold("labels_metrics"))
     finally:
         writer.cleanup()
-    return read_gold(spark, wh, "labels_metrics")
+    counts = gold.counted_numbers(read_partitioned(spark, wh.state("label_days"), LABEL_STATE))
+    counts = counts.withColumn("integrated_at", F.lit(str(run_day)).cast("date"))
+    return replace_gold(spark, wh, "labels_metrics", conform(counts, schemas.LABEL_METRICS))

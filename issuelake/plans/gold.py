@@ -84,3 +84,25 @@ def label_metrics(silver_labels: DataFrame, run_day: dt.date | str) -> DataFrame
     return conform(
         counts.withColumn("integrated_at", F.lit(str(run_day)).cast("date")), schemas.LABEL_METRICS
     )
+
+
+def label_numbers(silver_labels: DataFrame, *keys: str) -> DataFrame:
+    """The pull-request numbers of each label as bitmaps, one row per label and range of 32,768 numbers.
+
+    Bitmaps of the same label and range merge, so numbers that arrive again
+    don't count again. Further ``keys`` keep bitmaps apart, such as by day.
+    """
+    position = F.bitmap_bit_position("pull_request_number")
+    return silver_labels.groupBy("label_id", "label_name", F.bitmap_bucket_number("pull_request_number").alias("number_range"), *keys).agg(
+        F.bitmap_construct_agg(position).alias("numbers")
+    )
+
+
+def merged_numbers(numbers: DataFrame) -> DataFrame:
+    """One bitmap per label and range, with the numbers of all its rows."""
+    return numbers.groupBy("label_id", "label_name", "number_range").agg(F.bitmap_or_agg("numbers").alias("numbers"))
+
+
+def counted_numbers(numbers: DataFrame) -> DataFrame:
+    """Distinct pull-request numbers per (label_id, label_name) from bitmaps."""
+    return merged_numbers(numbers).groupBy("label_id", "label_name").agg(F.sum(F.bitmap_count("numbers")).alias("nb_pull_requests"))

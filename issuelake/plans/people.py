@@ -63,7 +63,7 @@ def merges_without_approval(current_prs: DataFrame, raw_prs: DataFrame, reviews:
 def contributor_retention(raw_prs: DataFrame) -> DataFrame:
     """Per repository and month of first pull requests: the share of authors active in each later month.
 
-    Months run up to the latest in the data; those without activity are listed
+    Months run up to the latest with a pull request of a known author and repository; those without activity are listed
     with a share of 0.
     """
     created = parse_instant("created_at")
@@ -72,8 +72,8 @@ def contributor_retention(raw_prs: DataFrame) -> DataFrame:
         F.col("user.id").alias("author"),
         (F.year(created) * 12 + F.month(created) - 1).alias("month"),
     )
-    latest = rows.agg(F.max("month")).first()[0] or 0
     active = rows.dropna().distinct()
+    latest = active.agg(F.max("month")).first()[0] or 0
     first = active.groupBy("repo_name", "author").agg(F.min("month").alias("cohort"))
     later = (F.col("month") - F.col("cohort")).alias("months_later")
     counts = active.join(first, ["repo_name", "author"]).groupBy("repo_name", "cohort", later).agg(F.count("*").alias("active_authors"))

@@ -175,7 +175,7 @@ def land_zip_exports(spark: SparkSession, archives: DataFrame, landing_root: str
     """
     root = landing_root.rstrip("/")
     staging = f"{root}/_staging/{uuid.uuid4().hex}"
-    report_path = f"{root}/_reports/{uuid.uuid4().hex}"
+    report = f"{root}/_reports/{uuid.uuid4().hex}"
     unzip_members(archives).write.parquet(staging)
     try:
         found = spark.read.schema(MEMBER_SCHEMA).parquet(staging)
@@ -199,8 +199,11 @@ def land_zip_exports(spark: SparkSession, archives: DataFrame, landing_root: str
             .partitionBy("entity", "day", "arrived")
             .text(root)
         )
-        members.select("archive_name", "member_name", "entity", "export_day", "bytes", "records").write.parquet(f"{report_path}/members")
-        found.where(~F.col("opened")).select("archive_name", "entity", "export_day").write.parquet(f"{report_path}/rejected")
+        found.where(F.col("lines").isNull()).drop("archive", "lines").write.parquet(report)
     finally:
         remove_own_folder(spark, staging)
-    return spark.read.parquet(f"{report_path}/members"), spark.read.parquet(f"{report_path}/rejected")
+    reported = spark.read.parquet(report)
+    return (
+        reported.where("opened").select("archive_name", "member_name", "entity", "export_day", "bytes", "records"),
+        reported.where("not opened").select("archive_name", "entity", "export_day"),
+    )

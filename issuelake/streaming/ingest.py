@@ -16,9 +16,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from issuelake import schemas
 from issuelake.functions.parsing import parse_instant, repo_from_resource_url
-from issuelake.plans import silver
+from issuelake.plans import gold, silver
 from issuelake.plans.batch import merge_current, read_current
-from issuelake.sources.storage import path_exists
+from issuelake.sources.storage import SUCCESS_MARKER, list_subfolders, path_exists
 
 CURRENT_COLUMNS = [
     "id",
@@ -83,37 +83,46 @@ def start_label_counts(
 ) -> StreamingQuery:
     """Distinct PR numbers per (label_id, label_name), maintained by the stream.
 
-    Label rows are derived as in the daily label load; a streaming
-    deduplication keeps each (label, PR number) once in the state store and
-    the count per label is updated from it. Each micro-batch writes the
-    complete counts, replacing the previous table.
+    Label rows are derived as in the daily label load, and those it would
+    reject go to the quarantine with the first missing field. Each micro-batch
+    merges its numbers, as bitmaps, with those known before it and writes the
+    result in a folder named by the batch id, so a replayed batch changes nothing.
     """
-    labels = silver.silver_pr_labels(source)
-    counts = (
-        labels.dropDuplicates(["label_id", "label_name", "pull_request_number"])
-        .groupBy("label_id", "label_name")
-        .agg(F.count(F.lit(1)).alias("nb_pull_requests"))
-    )
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_folder(f"{table_root}/snapshots", batch_id))
+    def fold(rows: DataFrame, batch_id: int) -> None:
+        spark = rows.sparkSession
+        rows = rows.persist()
+        try:
+            silver.rejected_label_rows(rows).write.mode("overwrite").parquet(_batch_folder(f"{table_root}/quarantine", batch_id))
+            known = _known_numbers(spark, table_root, before=batch_id)
+            new = gold.label_numbers(silver.silver_pr_labels(rows))
+            merged = gold.merged_numbers(new if known is None else known.unionByName(new))
+            merged.write.mode("overwrite").parquet(_batch_folder(f"{table_root}/snapshots", batch_id))
+        finally:
+            rows.unpersist()
 
-    writer = (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(publish)
-        .option("checkpointLocation", checkpoint)
-    )
-    return _run(writer, available_now)
+    return _run(source.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint), available_now)
+
+
+def _known_numbers(spark: SparkSession, table_root: str, before: int | None = None) -> DataFrame | None:
+    """The newest bitmaps of label numbers, or those before a batch."""
+    snapshots = f"{table_root}/snapshots"
+    batches = [int(name.split("=")[1]) for name in list_subfolders(spark, snapshots) if name.startswith("batch_id=")]
+    batches = [b for b in batches if (before is None or b < before) and path_exists(spark, f"{_batch_folder(snapshots, b)}/{SUCCESS_MARKER}")]
+    return spark.read.parquet(_batch_folder(snapshots, max(batches))) if batches else None
 
 
 def read_label_counts(spark: SparkSession, table_root: str) -> DataFrame:
-    """The label counts written by the latest micro-batch."""
-    snaps = f"{table_root}/snapshots"
-    if not path_exists(spark, snaps):
+    """The label counts after the latest micro-batch."""
+    known = _known_numbers(spark, table_root)
+    if known is None:
         return spark.createDataFrame([], "label_id string, label_name string, nb_pull_requests bigint")
-    all_snaps = spark.read.parquet(snaps)
-    last = all_snaps.agg(F.max("batch_id")).first()[0]
-    return all_snaps.where(F.col("batch_id") == last).drop("batch_id")
+    return gold.counted_numbers(known)
+
+
+def read_rejected_labels(spark: SparkSession, table_root: str) -> DataFrame:
+    """The label rows that the stream set aside, with the first missing field as ``reason``."""
+    return spark.read.parquet(f"{table_root}/quarantine").drop("batch_id")
 
 
 def start_hourly_activity(

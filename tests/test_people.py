@@ -23,7 +23,7 @@ def test_first_review_by_someone_else_counts(spark):
 
 
 def test_months_without_activity_are_listed(spark):
-    made = [(1, "2023-12-05"), (2, "2023-12-06"), (1, "2024-02-01"), (1, "2024-02-01"), (3, "2024-02-09"), (None, "2024-02-09")]
+    made = [(1, "2023-12-05"), (2, "2023-12-06"), (1, "2024-02-01"), (1, "2024-02-01"), (3, "2024-02-09"), (None, "2024-06-09")]
     raw = spark.createDataFrame([(URL, (i,), f"{d}T00:00:00Z") for i, d in made], "url string, user struct<id: long>, created_at string")
     got = sorted(tuple(r) for r in people.contributor_retention(raw).collect())
     assert got == [

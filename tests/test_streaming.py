@@ -12,6 +12,7 @@ ROWS = [
     pr("2024-03-01", 2, updated_at="2024-03-01T10:30:00Z", labels=[(2, "docs")]),
     pr("2024-03-02", 1, updated_at="2024-03-02T10:00:00Z", state="closed", closed_at="2024-03-02T10:00:00Z"),
     pr("2024-03-02", 3, title=None),
+    pr("2024-03-02", 4, url=None, labels=[(1, "bug")]),
     pr("2024-03-03", 2, updated_at="2024-02-28T10:00:00Z", title="stale resend", labels=[(5, "late")]),
     pr("2024-03-03", 2, updated_at="2024-03-01T10:30:00Z", labels=[(2, "docs")]),
 ]
@@ -52,6 +53,9 @@ def test_label_counts_and_hourly_activity(spark, tmp_path):
     got = sorted(map(tuple, ingest.read_label_counts(spark, labels_root).collect()))
     expected = gold.label_metrics(silver.silver_pr_labels(prs_df(spark, ROWS)), "2024-03-03")
     assert got == sorted((r.label_id, r.label_name, r.nb_pull_requests) for r in expected.collect())
+    rejected = silver.rejected_label_rows(prs_df(spark, ROWS))
+    assert sorted(map(tuple, ingest.read_rejected_labels(spark, labels_root).collect())) == sorted(map(tuple, rejected.collect()))
+    assert rejected.count() > 0
     ingest.start_hourly_activity(_stream(spark, folder), hourly_root, f"{hourly_root}/_cp").awaitTermination()
     hourly = {(r.window_start.isoformat(), r.versions, r.prs) for r in ingest.read_hourly_activity(spark, hourly_root).collect()}
     # PRs 1 and 2, plus PR 3 whose missing title does not matter here; the resend of PR 2 counts once.
