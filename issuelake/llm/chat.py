@@ -3,7 +3,8 @@
 Records come as JSON: lists of messages, prompts with completions,
 instructions with outputs. The set of field paths in a record, hashed, names
 its layout; each layout has a mapping that says where roles and texts stand.
-All records become the same list of turns, which one template writes out.
+Fields that no mapping uses don't count for the layout. All records become the
+same list of turns, which one template writes out.
 """
 
 from __future__ import annotations
@@ -76,7 +77,20 @@ def fingerprint(paths: Iterable[str]) -> str:
     return hashlib.sha256("\n".join(sorted(paths)).encode()).hexdigest()[:16]
 
 
-BY_FINGERPRINT = {fingerprint(layout.paths()): layout for layout in LAYOUTS}
+#: Every path that some layout uses. Others, such as ids and sources, don't tell layouts apart.
+USED_PATHS = frozenset().union(*(layout.paths() for layout in LAYOUTS))
+#: A list without entries has no fields to show, so each list layout is known by its empty list too.
+BY_FINGERPRINT = {fingerprint(layout.paths()): layout for layout in LAYOUTS} | {
+    fingerprint({layout.items, f"{layout.items}[]"}): layout for layout in LAYOUTS if layout.items
+}
+
+
+def layout_of(value: object) -> tuple[str, Layout | None]:
+    """The fingerprint of a JSON value's layout and its mapping; without a mapping, the fingerprint covers all fields."""
+    paths = field_paths(value)
+    known = fingerprint(paths & USED_PATHS)
+    layout = BY_FINGERPRINT.get(known)
+    return (known, layout) if layout else (fingerprint(paths), None)
 
 
 def _text(item: dict | None, name: str) -> str:
@@ -84,17 +98,26 @@ def _text(item: dict | None, name: str) -> str:
     return "" if value is None else str(value)
 
 
-def canonical_turns(record: str | None) -> list[tuple[str, str]] | None:
-    """The (role, text) turns of a JSON record, or None if it has no known layout. Null texts become empty."""
+def parsed(record: str | None) -> object:
+    """The JSON value of a record, or None if it is null or broken."""
     try:
-        value = json.loads(record or "")
+        return json.loads(record or "")
     except ValueError:
         return None
-    layout = BY_FINGERPRINT.get(fingerprint(field_paths(value)))
+
+
+def canonical_turns(record: str | None) -> list[tuple[str, str]] | None:
+    """The (role, text) turns of a JSON record, or None if it has no known layout. Null texts become empty."""
+    value = parsed(record)
+    return turns_by(layout_of(value)[1], value)
+
+
+def turns_by(layout: Layout | None, value: dict) -> list[tuple[str, str]] | None:
+    """The (role, text) turns of a record by its layout's mapping."""
     if layout is None:
         return None
     if layout.items:
-        pairs = [(_text(item, layout.role), _text(item, layout.text)) for item in value[layout.items]]
+        pairs = [(_text(item, layout.role), _text(item, layout.text)) for item in value[layout.items] or []]
         return [(ROLE_NAMES.get(role, role), text) for role, text in pairs]
     turns: list[tuple[str, str]] = []
     for name, role in layout.fields:
@@ -148,14 +171,18 @@ def format_records(records: DataFrame, id_col: str = "conv_id", record_col: str
 
     Returns ``id_col``, ``formatted``, ``loss_spans`` (start and end of every
     assistant text, in characters) and ``layout`` (its fingerprint). A record
-    that is null, broken or of unknown layout has a null text and no spans.
+    of unknown layout has a null text and no spans, but a fingerprint to count
+    and map it by; one that is null or broken has none. Very long texts are
+    written whole.
     """
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            turns = [canonical_turns(r) for r in batch["record"]]
+            values = [parsed(r) for r in batch["record"]]
+            layouts = [layout_of(v) if v is not None else (None, None) for v in values]
+            turns = [turns_by(layout, v) for (_, layout), v in zip(layouts, values, strict=True)]
             done = [write_turns(t) if t is not None else (None, []) for t in turns]
-            names = [fingerprint(field_paths(json.loads(r))) if t is not None else None for r, t in zip(batch["record"], turns, strict=True)]
+            names = [name for name, _ in layouts]
             yield pd.DataFrame(
                 {"id": batch["id"], "formatted": [d[0] for d in done], "loss_spans": [[list(s) for s in d[1]] for d in done], "layout": names}
             )

@@ -26,7 +26,8 @@ NO_LANGUAGE = "und"
 MAX_SAMPLE = 4_000
 CALIBRATION_SHARE = 0.2
 EPOCHS, ALPHA, BETA, L1, L2 = 3, 0.5, 1.0, 0.02, 0.02
-_LETTER = re.compile(r"[^\W\d_]")
+#: Characters of words; some of them are numbers, such as ² and ½.
+_WORD_SIGN = re.compile(r"[^\W\d_]")
 _PLAIN = np.where([chr(c).isalpha() for c in range(128)], np.arange(128), 32).astype(np.uint32)
 
 
@@ -48,6 +49,10 @@ def weighted(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
     return vector / (np.linalg.norm(vector) or 1.0)
 
 
+def has_letter(text: str) -> bool:
+    return any(sign[0].isalpha() for sign in _WORD_SIGN.finditer(text))
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """Fitted weights; ``predict`` gives the likeliest language and its probability."""
@@ -58,7 +63,7 @@ class LanguageModel:
     temperature: float
 
     def predict(self, text: str) -> tuple[str, float]:
-        if not self.languages or not _LETTER.search(text):
+        if not self.languages or not has_letter(text):
             return NO_LANGUAGE, 0.0
         scores = softmax(weighted(features(text), self.idf) @ self.weights / self.temperature)
         best = int(np.argmax(scores))

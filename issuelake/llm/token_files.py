@@ -177,9 +177,25 @@ def read_token_files(spark: SparkSession, folder: str, id_col: str = "doc_id") -
     Returns ``id_col``, ``part``, ``number`` (its block), ``offset`` (tokens before it in
     the block) and ``token_bytes`` (its ids as little-endian unsigned 32-bit numbers).
     """
+    return _unpacked(spark.read.parquet(f"{folder}/blocks"), folder, id_col)
+
+
+def read_documents(spark: SparkSession, folder: str, ids: list, id_col: str = "doc_id") -> DataFrame:
+    """Unpack only the documents with the given ids, as :func:`read_token_files` returns them.
+
+    Blocks without any of them are passed over, and in the others only their
+    frames are opened. Ids that are not stored give no rows.
+    """
+    blocks = spark.read.parquet(f"{folder}/blocks")
+    wanted = F.array(*[F.lit(i) for i in ids]).cast(blocks.schema["ids"].dataType)
+    return _unpacked(blocks.where(F.arrays_overlap("ids", wanted)), folder, id_col, frozenset(ids))
+
+
+def _unpacked(blocks: DataFrame, folder: str, id_col: str, wanted: frozenset | None = None) -> DataFrame:
+    """Open the frames of blocks: all of them, or those of the ``wanted`` ids."""
+    spark = blocks.sparkSession
     names = spark.read.parquet(f"{folder}/dictionary").collect()
     shared = spark.sparkContext.broadcast({r["dictionary"]: bytes(r["content"]) for r in names})
-    blocks = spark.read.parquet(f"{folder}/blocks")
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         openers = {k: zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(v)) for k, v in shared.value.items()}
@@ -189,17 +205,16 @@ def read_token_files(spark: SparkSession, folder: str, id_col: str = "doc_id") -
                 frames, ends = memoryview(block["frames"].as_buffer()), block["frame_ends"].as_py()
                 opener, width = openers[block["dictionary"].as_py()], block["width"].as_py()
                 counts = np.array(block["counts"].as_py(), dtype=np.int64)
-                found = [
-                    np.frombuffer(opener.decompress(frames[a:b]), dtype=width).astype("<u4").tobytes()
-                    for a, b in zip([0, *ends], ends, strict=False)
-                ]
+                ids, starts = block["ids"].values, [0, *ends]
+                at = range(len(ids)) if wanted is None else [k for k, one in enumerate(ids.to_pylist()) if one in wanted]
+                found = [np.frombuffer(opener.decompress(frames[starts[k] : ends[k]]), dtype=width).astype("<u4").tobytes() for k in at]
                 n = len(found)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        block["ids"].values,
+                        ids if wanted is None else ids.take(pa.array(at, pa.int64())),
                         pa.array([block["part"].as_py()] * n, pa.int32()),
                         pa.array([block["number"].as_py()] * n, pa.int64()),
-                        pa.array(np.cumsum(counts) - counts),
+                        pa.array((np.cumsum(counts) - counts)[list(at)]),
                         pa.array(found, pa.binary()),
                     ],
                     ["id", "part", "number", "offset", "token_bytes"],

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
 
@@ -36,6 +37,35 @@ def test_layouts_become_the_same_turns():
     assert all(chat.canonical_turns(r) is None for r in (None, "", "{", "[]", '{"other": 1}', "3"))
 
 
+def test_fields_that_no_layout_uses_hide_nothing(spark):
+    turn = {"role": "user", "content": "hi"}
+    known = [{"id": 7, "messages": [{**turn, "name": "Ann"}, turn]}, {"messages": []}, {"messages": None}, {"prompt": "a", "completion": "b" * 300_000, "source": {"url": "x"}}]
+    unknown = [{"speech": "hi"}, {"speech": "ho"}, {"speech": {"de": "hi"}}]
+    records = spark.createDataFrame([(i, json.dumps(r)) for i, r in enumerate([*known, *unknown])] + [(90, "{"), (91, None)], "conv_id long, record string")
+    found = {r.conv_id: r for r in chat.format_records(records).collect()}
+    assert chat.read_turns(found[0].formatted) == [("user", "hi")] * 2
+    assert found[1].formatted == "" and found[1].layout
+    assert chat.read_turns(found[3].formatted) == [("user", "a"), ("assistant", "b" * 300_000)]
+    assert found[4].formatted is None and found[4].layout == found[5].layout != found[6].layout
+    assert [(found[i].formatted, found[i].layout) for i in (90, 91)] == [(None, None)] * 2
+
+
+def test_digests_equal_plain_values(spark):
+    # Made-up turns, among them texts that look like the marks of chat templates.
+    turns = {5: [("user", "a\nb"), ("assistant", "é 🙂"), ("assistant", "")], -7: [("user", TRICKY[0]), ("assistant", TRICKY[0])]}
+    rows = [(c, i, role, text or None) for c, said in turns.items() for i, (role, text) in enumerate(said)]
+    found = queries.chat_round_trip(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+
+    def digest(text):
+        return hashlib.sha256(text.encode()).hexdigest()
+
+    assert {r.conv_id: tuple(r)[1:5] for r in found} == {
+        c: (len(said), digest("".join(f"{role}\n{text}\n" for role, text in said)), len(learned), digest(learned))
+        for c, said in turns.items()
+        for learned in ["".join(text for role, text in said if role == "assistant")]
+    }
+
+
 def test_conversations_read_back_in_order(spark):
     rows = [(1, 1, "assistant", "yes"), (1, 0, "user", None), (2, 0, None, "x"), (None, 0, "assistant", "y"), (1, 2, "assistant", "[INST]"), (1, 2, "assistant", "[INST]")]
     turns = spark.createDataFrame([(*r, "z") for r in rows], "conv_id long, turn long, role string, text string, record string")
@@ -77,3 +107,16 @@ def test_site_rules_equal_a_plain_match(spark, odd):
             assert row.verdict == (verdict or ("block" if row.word_rule else "allow"))
     judged = {r.page_id: r.verdict for r in url_filter.judge_urls(pages, queries.SITE_RULES).collect()}
     assert (judged[13], judged[14], judged[15]) == ("block", "block", "allow")
+
+
+def test_long_rule_lists_come_as_a_table(spark):
+    sites = [(f"site{i}.example/", "block") for i in range(4_000)] + [(f"site{i}.example/ok/", "allow") for i in range(0, 4_000, 2)]
+    sites += [("net", "block"), ("net/pub", "allow"), ("bücher/", "block"), (None, "block"), ("site1.example/", "block")]
+    urls = {
+        "https://www.site2.example/a": "block", "https://site2.example/ok/a": "allow", "https://site3.example/ok/a": "block", "https://site4000.example/": "allow",
+        "https://a.net/x": "block", "https://a.net/public": "allow", "https://bücher/": "block", "https://a.site11.example/" + "x" * 100_000: "block",
+    }
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    rules = url_filter.site_rule_table(spark.createDataFrame(sites, "rule string, verdict string"))
+    found = {r.page_id: r.verdict for r in url_filter.judge_urls(pages, rules, []).collect()}
+    assert [found[i] for i in range(len(urls))] == list(urls.values())

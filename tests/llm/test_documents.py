@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import pytest
@@ -226,3 +227,15 @@ def test_the_pipeline_ends_in_token_ids_that_decode_to_the_texts(spark, docs):
     encoded = corpus_pipeline.STAGES[-1][1](spark, docs, "")
     decoded = byte_bpe.decode_ids(encoded, queries.tokenizer_file("byte_bpe_50k.tiktoken"))
     assert Counter((r.doc_id, r.decoded.decode()) for r in decoded.collect()) == Counter((r.doc_id, r.text or "") for r in docs.collect())
+
+
+def test_numbers_are_no_letters(spark, docs):
+    model = language.train(docs)
+    assert [model.predict(text)[0] for text in ("² ½", "٣ 7 _", "")] == ["und"] * 3
+    assert model.predict("½ a")[0] != "und"
+
+
+def test_held_out_documents_follow_a_plain_checksum(spark, sf001):
+    found = queries.predicted_languages(spark, sf001).select("doc_id", "held_out").collect()
+    assert {r.held_out for r in found} == {True, False}
+    assert all(r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 4 == 2) for r in found)

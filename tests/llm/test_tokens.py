@@ -126,3 +126,14 @@ def test_checksums_of_packed_files(spark, odd, tmp_path):
         want.append((i, at, len(ids), zlib.crc32(b"".join(n.to_bytes(4, "little") for n in ids))))
         at += len(ids)
     assert sorted(map(tuple, queries.packed_tokens(spark, odd, folder=str(tmp_path / "files")).collect())) == want
+
+
+def test_chosen_documents_are_read_alone(spark, docs, odd, tmp_path):
+    for name, df in (("made", docs), ("table", table_docs(spark, odd))):
+        folder = os.path.join(tmp_path, name)
+        token_files.write_token_files(df, queries.tokenizer_file("byte_bpe_50k.json"), folder)
+        everything = [tuple(r) for r in token_files.read_token_files(spark, folder).collect()]
+        ids = [r[0] for r in everything if r[0] is not None][::7]
+        found = token_files.read_documents(spark, folder, [*ids, 10**12]).collect()
+        assert sorted(map(tuple, found)) == sorted(r for r in everything if r[0] in ids)
+        assert len(found) >= len(ids) > 0
