@@ -419,6 +419,32 @@ def pr_review_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return people.pr_review_latency(current, tables.pr_exports(spark, tables_dir), reviews)
 
 
+def pr_cycle_time_stages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the time until a merge goes: first review, approval, merge; per repository and month."""
+    ensure_utc(spark)
+    reviews = tables.read_table(spark, tables_dir, "pr_reviews")
+    return people.pr_cycle_time_stages(_current_prs(spark, tables_dir), tables.pr_exports(spark, tables_dir), reviews)
+
+
+def suggest_reviewers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Three reviewers for every open pull request, by what they reviewed before."""
+    ensure_utc(spark)
+    reviews = tables.read_table(spark, tables_dir, "pr_reviews")
+    return people.suggest_reviewers(_current_prs(spark, tables_dir), tables.pr_exports(spark, tables_dir), reviews)
+
+
+def contributor_absence_factor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How few contributors made half of each repository's merged pull requests."""
+    ensure_utc(spark)
+    return people.contributor_absence_factor(silver.current_authors(tables.pr_exports(spark, tables_dir)))
+
+
+def milestone_release_notes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Release notes of every milestone as Markdown."""
+    ensure_utc(spark)
+    return analysis.milestone_release_notes(_current_prs(spark, tables_dir))
+
+
 def contributor_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each month's new authors who open pull requests again in later months."""
     ensure_utc(spark)

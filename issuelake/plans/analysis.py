@@ -289,6 +289,18 @@ def milestone_progress(current_prs: DataFrame) -> DataFrame:
     )
 
 
+def milestone_release_notes(current_prs: DataFrame) -> DataFrame:
+    """Per repository milestone, a Markdown list of its merged PRs and the issues they close, by number."""
+    merged = current_prs.where(F.col("milestone_number").isNotNull() & F.col("merged_at").isNotNull())
+    closes = F.concat(F.lit(", closes #"), linked_issue_number("body", strict=True).cast("string"))
+    title = F.regexp_replace("title", r"\r\n|\r|\n", " ")
+    line = F.concat(F.lit("- "), title, F.lit(" (#"), F.col("number").cast("string"), F.lit(")"), F.coalesce(closes, F.lit("")))
+    lines = F.array_sort(F.collect_list(F.struct("number", "id", line.alias("line"))))
+    notes = merged.groupBy("repo_name", "milestone_number").agg(F.count("*").alias("merged_prs"), F.array_join(lines["line"], "\n").alias("notes"))
+    titles = milestone_progress(current_prs).select("repo_name", "milestone_number", "milestone_title")
+    return titles.join(notes, ["repo_name", "milestone_number"])
+
+
 def draft_and_mergeable_mix(current_prs: DataFrame) -> DataFrame:
     """Current PRs by draft flag and mergeable state per repository."""
     return current_prs.groupBy("repo_name", "draft", "mergeable_state").agg(

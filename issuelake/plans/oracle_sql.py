@@ -686,6 +686,54 @@ MERGES_WITHOUT_APPROVAL_SQL = _q(
 )
 
 
+#: Reviews that have a time and a reviewer other than the authors.
+_COUNTED_REVIEWS = f"""SELECT r.pull_request_id AS pr, r."user".id AS reviewer, upper(r.state) AS state, {_instant('r.submitted_at')} AS at
+  FROM pr_reviews r
+  WHERE {_instant('r.submitted_at')} IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM pr_exports a WHERE a.id = r.pull_request_id AND a."user".id = r."user".id)"""
+
+PR_CYCLE_TIME_STAGES_SQL = _q(
+    f""", steps AS (
+  SELECT p.id, p.repo_name, p.created_at, p.merged_at, min(r.at) AS first, min(r.at) FILTER (r.state = 'APPROVED') AS approved
+  FROM pr_current p LEFT JOIN ({_COUNTED_REVIEWS}) r ON r.pr = p.id AND r.at <= p.merged_at
+  WHERE p.merged_at IS NOT NULL GROUP BY ALL
+)
+SELECT repo_name, strftime(merged_at, '%Y-%m') AS merge_month, count(*) AS merged_prs, count(approved) AS approved_prs,
+  avg({_secs('first')} - {_secs('created_at')}) FILTER (approved IS NOT NULL) / 3600 AS mean_hours_to_first_review,
+  avg({_secs('approved')} - {_secs('first')}) / 3600 AS mean_hours_to_approval,
+  avg({_secs('merged_at')} - {_secs('approved')}) / 3600 AS mean_hours_to_merge,
+  avg({_secs('merged_at')} - {_secs('created_at')}) FILTER (approved IS NOT NULL) / 3600 AS mean_hours_total
+FROM steps GROUP BY ALL"""
+)
+CONTRIBUTOR_ABSENCE_FACTOR_SQL = _q(
+    f""", of_day AS (
+  SELECT * FROM pr_parsed
+  WHERE id IS NOT NULL AND number IS NOT NULL AND repo_name IS NOT NULL AND title IS NOT NULL AND state IS NOT NULL AND created_at IS NOT NULL
+  QUALIFY row_number() OVER (
+    PARTITION BY export_day, repo_name, number ORDER BY updated_at DESC NULLS LAST, id DESC, {_PR_TIES}, export_file DESC NULLS LAST) = 1
+),
+newest AS (
+  SELECT * FROM of_day
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC NULLS LAST, export_day DESC, {_PR_TIES}) = 1
+),
+shares AS (
+  SELECT repo_name, author.id AS who, count(*) AS prs FROM newest
+  WHERE merged_at IS NOT NULL AND author.id IS NOT NULL AND author.type IS DISTINCT FROM 'Bot' GROUP BY ALL
+),
+added AS (SELECT *, sum(prs) OVER (PARTITION BY repo_name ORDER BY prs DESC, who ROWS UNBOUNDED PRECEDING) AS together FROM shares),
+totals AS (SELECT repo_name, sum(prs) AS total, count(*) AS people FROM shares GROUP BY ALL)
+SELECT repo_name, CAST(total AS BIGINT) AS merged_prs, people AS contributors, 1 + count(*) FILTER (2 * together < total) AS absence_factor
+FROM added JOIN totals USING (repo_name) GROUP BY ALL"""
+)
+MILESTONE_RELEASE_NOTES_SQL = _q(
+    f"""SELECT repo_name, milestone_number,
+  arg_max(milestone_title, (coalesce(epoch_us(updated_at), -4611686018427387904), id)) AS milestone_title, count(merged_at) AS merged_prs,
+  string_agg('- ' || regexp_replace(title, '\\r\\n|\\r|\\n', ' ', 'g') || ' (#' || number || ')' || coalesce(', closes #' || {_linked_strict('body')}, ''),
+    chr(10) ORDER BY number, id) FILTER (merged_at IS NOT NULL) AS notes
+FROM pr_current WHERE milestone_number IS NOT NULL GROUP BY ALL HAVING count(merged_at) > 0"""
+)
+
+
 def _stored_label_ids(c: str) -> str:
     return (
         f"list_sort(list_distinct(list_filter(coalesce(list_transform("
@@ -752,6 +800,19 @@ REPORTS_FROM_STORED_TABLES_SQL = " UNION ALL ".join(
 )
 
 
+SUGGEST_REVIEWERS_SQL = _q(
+    f""", labelled AS (SELECT id, repo_name, number, lower(state) = 'open' AS is_open, {_stored_label_ids('labels')} AS labels FROM pr_current),
+reviewed AS (SELECT DISTINCT l.*, r.reviewer FROM labelled l JOIN ({_COUNTED_REVIEWS}) r ON r.pr = l.id WHERE r.reviewer IS NOT NULL)
+SELECT p.id, CAST(row_number() OVER (
+    PARTITION BY p.id ORDER BY count(*) FILTER (list_has_any(r.labels, p.labels)) DESC, count(*) DESC, r.reviewer) AS INTEGER) AS rank,
+  p.repo_name, p.number, r.reviewer AS reviewer_id, count(*) FILTER (list_has_any(r.labels, p.labels)) AS similar_prs, count(*) AS reviewed_prs
+FROM labelled p JOIN reviewed r ON r.repo_name = p.repo_name
+WHERE p.is_open AND NOT EXISTS (SELECT 1 FROM reviewed x WHERE x.id = p.id AND x.reviewer = r.reviewer)
+  AND NOT EXISTS (SELECT 1 FROM pr_exports a WHERE a.id = p.id AND a."user".id = r.reviewer)
+GROUP BY p.id, p.repo_name, p.number, r.reviewer QUALIFY rank <= 3"""
+)
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL stating its result."""
     return {
@@ -760,6 +821,10 @@ def oracle_queries() -> dict[str, str]:
         "load_pr_labels_day": LOAD_PR_LABELS_DAY_SQL,
         "build_label_metrics": BUILD_LABEL_METRICS_SQL,
         "build_pr_metrics": BUILD_PR_METRICS_SQL,
+        "pr_cycle_time_stages": PR_CYCLE_TIME_STAGES_SQL,
+        "contributor_absence_factor": CONTRIBUTOR_ABSENCE_FACTOR_SQL,
+        "milestone_release_notes": MILESTONE_RELEASE_NOTES_SQL,
+        "suggest_reviewers": SUGGEST_REVIEWERS_SQL,
         "metrics_change_feed": METRICS_CHANGE_FEED_SQL,
         "lost_field_values": LOST_FIELD_VALUES_SQL,
         "run_daily_batch": BUILD_PR_METRICS_SQL,

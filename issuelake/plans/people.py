@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from issuelake import schemas
 from issuelake.functions import parse_instant, repo_from_resource_url, seconds_between
 from issuelake.operators.quantiles import with_quantiles
 from issuelake.session import written
@@ -60,6 +61,90 @@ def merges_without_approval(current_prs: DataFrame, raw_prs: DataFrame, reviews:
     return found.where(F.col("approvals") == 0).drop("approvals")
 
 
+def pr_cycle_time_stages(current_prs: DataFrame, raw_prs: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Mean hours to the first review, from there to the approval and on to the merge, per repository and month of merge.
+
+    Only reviews by others up to the merge count, and the means cover pull
+    requests that were approved by then.
+    """
+    merged = current_prs.where(F.col("merged_at").isNotNull()).select("id", "repo_name", "created_at", "merged_at")
+    in_time = merged.select(F.col("id").alias("pull_request_id"), "merged_at").join(_reviews_by_others(raw_prs, reviews.drop("id")), "pull_request_id").where(
+        F.col("submitted_at") <= F.col("merged_at")
+    )
+    approved = F.when(F.upper("state") == "APPROVED", F.col("submitted_at"))
+    steps = in_time.groupBy(F.col("pull_request_id").alias("id")).agg(F.min("submitted_at").alias("reviewed_at"), F.min(approved).alias("approved_at"))
+    rows = merged.join(steps, "id", "left")
+
+    def mean_hours(start: str, end: str) -> Column:
+        return F.avg(F.when(F.col("approved_at").isNotNull(), seconds_between(start, end))) / 3600
+
+    return rows.groupBy("repo_name", F.date_format("merged_at", "yyyy-MM").alias("merge_month")).agg(
+        F.count("*").alias("merged_prs"),
+        F.count("approved_at").alias("approved_prs"),
+        mean_hours("created_at", "reviewed_at").alias("mean_hours_to_first_review"),
+        mean_hours("reviewed_at", "approved_at").alias("mean_hours_to_approval"),
+        mean_hours("approved_at", "merged_at").alias("mean_hours_to_merge"),
+        mean_hours("created_at", "merged_at").alias("mean_hours_total"),
+    )
+
+
+def contributor_absence_factor(current_authors: DataFrame) -> DataFrame:
+    """Per repository, the smallest number of contributors who together made half of its merged pull requests; bots don't count."""
+    is_bot = F.coalesce(F.col("user.type") == "Bot", F.lit(False))
+    merged = current_authors.where(F.col("merged_at").isNotNull() & F.col("user.id").isNotNull() & ~is_bot)
+    shares = merged.groupBy("repo_name", F.col("user.id").alias("author")).agg(F.count("*").alias("prs"))
+    largest_first = Window.partitionBy("repo_name").orderBy(F.col("prs").desc(), "author")
+    before = F.coalesce(F.sum("prs").over(largest_first.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    total = F.sum("prs").over(Window.partitionBy("repo_name"))
+    needed = shares.withColumns({"total": total, "needed": before * 2 < total})
+    return needed.groupBy("repo_name").agg(
+        F.sum("prs").alias("merged_prs"), F.count("*").alias("contributors"), F.count_if("needed").alias("absence_factor")
+    )
+
+
+def suggest_reviewers(current_prs: DataFrame, raw_prs: DataFrame, reviews: DataFrame, most: int = 3) -> DataFrame:
+    """For every open pull request, the people who reviewed the most pull requests of its repository that share a label with it.
+
+    People are ranked once per repository and set of labels, not per pull
+    request. Each pull request then takes the first ones that are neither its
+    authors nor among its reviewers.
+    """
+    label_ids = F.from_json("labels", schemas.LABELS)["id"]
+    prs = current_prs.select(
+        "id", "repo_name", "number", (F.lower("state") == "open").alias("is_open"),
+        F.array_sort(F.array_distinct(F.array_compact(F.coalesce(label_ids, F.array().cast("array<bigint>"))))).alias("labels"),
+    )
+    prs = written(prs, "labelled-prs")
+    known = _reviews_by_others(raw_prs, reviews).where(F.col("reviewer").isNotNull()).select(F.col("pull_request_id").alias("id"), "reviewer").distinct()
+    reviewed = written(known.join(prs, "id"), "reviewed-prs")
+    people = reviewed.groupBy("repo_name", "reviewer").agg(F.count("*").alias("reviewed_prs"))
+    by_labels = reviewed.groupBy("repo_name", F.col("labels").alias("theirs"), "reviewer").agg(F.count("*").alias("prs"))
+    wanted = prs.where("is_open").select("repo_name", "labels").distinct()
+    sharing = (
+        wanted.withColumn("label", F.explode("labels"))
+        .join(by_labels.select("repo_name", "theirs").distinct().withColumn("label", F.explode("theirs")), ["repo_name", "label"])
+        .select("repo_name", "labels", "theirs")
+        .distinct()
+    )
+    similar = sharing.join(by_labels, ["repo_name", "theirs"]).groupBy("repo_name", "labels", "reviewer").agg(F.sum("prs").alias("similar_prs"))
+    best_first = [F.col("similar_prs").desc(), F.col("reviewed_prs").desc(), F.col("reviewer")]
+    ranked = (
+        wanted.join(people, "repo_name")
+        .join(similar, ["repo_name", "labels", "reviewer"], "left")
+        .fillna(0, ["similar_prs"])
+        .withColumn("place", F.row_number().over(Window.partitionBy("repo_name", "labels").orderBy(*best_first)))
+    )
+    authors = raw_prs.select("id", F.col("user.id").alias("reviewer")).where(F.col("reviewer").isNotNull())
+    involved = authors.union(known).distinct()
+    n_involved = involved.groupBy("id").agg(F.count("*").alias("involved"))
+    open_prs = prs.where("is_open").join(n_involved, "id", "left").fillna(0, ["involved"])
+    free = open_prs.join(ranked, ["repo_name", "labels"]).where(F.col("place") <= F.col("involved") + most).join(involved, ["id", "reviewer"], "left_anti")
+    rank = F.row_number().over(Window.partitionBy("id").orderBy("place"))
+    return free.withColumn("rank", rank).where(F.col("rank") <= most).select(
+        "id", "rank", "repo_name", "number", F.col("reviewer").alias("reviewer_id"), "similar_prs", "reviewed_prs"
+    )
+
+
 def contributor_retention(raw_prs: DataFrame) -> DataFrame:
     """Per repository and month of first pull requests: the share of authors active in each later month.
 

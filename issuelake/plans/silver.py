@@ -226,6 +226,12 @@ def current_pull_requests(silver_prs: DataFrame) -> DataFrame:
     return latest_per_key(silver_prs, ["id"], newest_first("updated_at", "integrated_at", *PR_TIE_BREAK))
 
 
+def current_authors(raw: DataFrame) -> DataFrame:
+    """The current version of each pull request id as in :func:`current_pull_requests`, with the ``user`` of its raw row."""
+    valid = prepare_pull_requests(raw).where(F.col("reject_reason").isNull()).withColumn("integrated_at", F.col("export_day"))
+    return latest_per_key(_latest_per_day(valid, PR_TIE_BREAK), ["id"], newest_first("updated_at", "integrated_at", *PR_TIE_BREAK))
+
+
 def newest_pull_requests_by_number(silver_prs: DataFrame) -> DataFrame:
     """The newest version of each (repo_name, number) pull request across all loaded days."""
     return latest_per_key(
