@@ -133,21 +133,38 @@ def _pieces(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> Iterator[tuple
     yield records, None
 
 
+def _member_rows(row: tuple) -> Iterator[tuple]:
+    """The rows of one archive in the order of ``_COLUMNS``."""
+    head = (row.archive, row.archive_name, row.entity, row.export_day)
+    try:
+        archive = zipfile.ZipFile(io.BytesIO(bytes(row.content)))
+    except (*_BROKEN, TypeError):
+        yield (*head, False, None, None, None, None)
+        return
+    for member in archive.infolist():
+        name = member.filename
+        if name.endswith((".json", ".jsonl")) and not name.startswith("__MACOSX/"):
+            for records, lines in _pieces(archive, member):
+                yield (*head, True, name, member.file_size, records, lines)
+
+
 def _unzip(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Unpack archives; rows leave the task together until their text reaches the size of a piece."""
+
+    def frame(rows: list[tuple]) -> pd.DataFrame:
+        return pd.DataFrame(rows, columns=_COLUMNS).astype({"bytes": "Int64", "records": "Int64"})
+
     for batch in batches:
+        held, size = [], 0
         for row in batch.itertuples(index=False):
-            head = (row.archive, row.archive_name, row.entity, row.export_day)
-            try:
-                archive = zipfile.ZipFile(io.BytesIO(bytes(row.content)))
-            except (*_BROKEN, TypeError):
-                yield pd.DataFrame([(*head, False, None, None, None, None)], columns=_COLUMNS)
-                continue
-            for member in archive.infolist():
-                name = member.filename
-                if name.endswith((".json", ".jsonl")) and not name.startswith("__MACOSX/"):
-                    for records, lines in _pieces(archive, member):
-                        found = (*head, True, name, member.file_size, records, lines)
-                        yield pd.DataFrame([found], columns=_COLUMNS).astype({"records": "Int64"})
+            for found in _member_rows(row):
+                held.append(found)
+                size += len(found[-1] or "")
+                if size >= PIECE_CHARS:
+                    yield frame(held)
+                    held, size = [], 0
+        if held:
+            yield frame(held)
 
 
 def unzip_members(archives: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ Reads are split into ranges of a numeric key so several tasks read at once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def publish_table(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None) -> None:
@@ -49,9 +48,3 @@ def read_table(
         numPartitions=int(slices),
         properties=props,
     )
-
-
-def conform_read(df: DataFrame, like: DataFrame) -> DataFrame:
-    """Cast a table read back over JDBC to the column names and types of ``like``."""
-    by_lower = {c.lower(): c for c in df.columns}
-    return df.select(*[F.col(by_lower[f.name.lower()]).cast(f.dataType).alias(f.name) for f in like.schema.fields])

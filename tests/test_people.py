@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from issuelake.plans import people
+from builders import pr, prs_df
 
+from issuelake.plans import analysis, people, silver
+
+REVIEWS = "id long, pull_request_id long, user struct<id: long>, submitted_at string, state string"
 URL = "https://api.forge.example/repos/acme/api/pulls/1"
 
 
@@ -30,3 +33,38 @@ def test_months_without_activity_are_listed(spark):
         ("acme/api", "2023-12", 0, 2, 2, 1.0), ("acme/api", "2023-12", 1, 2, 0, 0.0), ("acme/api", "2023-12", 2, 2, 1, 0.5),
         ("acme/api", "2024-02", 0, 1, 1, 1.0),
     ]
+
+
+def test_suggested_reviewers_know_the_labels(spark):
+    labels = {1: [(1, "bug")], 2: [(1, "Bug"), (2, "docs")], 3: [(2, "docs")], 4: None}
+    raw = prs_df(spark, [pr("2024-03-01", n, labels=of, state="open" if n in (1, 4) else "closed") for n, of in labels.items()] + [pr("2024-03-01", 9, repo="acme/web")])
+    # Reviewer 20 saw both labelled ones, 21 the documentation twice, 22 the bug in question, 7 is the author of all.
+    given = [(2, 20), (3, 20), (3, 21), (3, 21), (1, 22), (2, 22), (4, 23), (2, 7), (3, None), (9, 30)]
+    reviews = spark.createDataFrame([(i, 1_000_000 + n, (who,), "2024-03-02T09:00:00Z", "COMMENTED") for i, (n, who) in enumerate(given)], REVIEWS)
+    current = silver.current_pull_requests(silver.silver_pull_requests(raw))
+    found = people.suggest_reviewers(current, raw, reviews).collect()
+    assert sorted((r.number, r["rank"], r.reviewer_id, r.similar_prs, r.reviewed_prs) for r in found) == [
+        (1, 1, 20, 1, 2), (1, 2, 21, 0, 1), (1, 3, 23, 0, 1), (4, 1, 20, 0, 2), (4, 2, 22, 0, 2), (4, 3, 21, 0, 1),
+    ]
+
+
+def test_stages_add_up_and_end_with_the_merge(spark):
+    merged = {"created_at": "2024-03-01T10:00:00Z", "merged_at": "2024-03-02T10:00:00Z", "state": "closed"}
+    raw = prs_df(spark, [pr("2024-03-02", 1, **merged), pr("2024-03-02", 2, **merged), pr("2024-03-02", 3)])
+    given = [(1, "commented", "01T12"), (1, "approved", "01T16"), (1, "APPROVED", "01T20"), (2, "APPROVED", "02T11"), (3, "APPROVED", "01T11")]
+    reviews = spark.createDataFrame([(i, 1_000_000 + n, (20,), f"2024-03-{at}:00:00Z", state) for i, (n, state, at) in enumerate(given)], REVIEWS)
+    current = silver.current_pull_requests(silver.silver_pull_requests(raw))
+    assert [tuple(r) for r in people.pr_cycle_time_stages(current, raw, reviews).collect()] == [("acme/api", "2024-03", 2, 1, 2.0, 4.0, 18.0, 24.0)]
+
+
+def test_few_people_made_half_of_the_merges(spark):
+    rows = [(1, "User"), (1, "User"), (2, None), (3, "User"), (4, "User"), (9, "Bot"), (9, "Bot"), (None, "User")]
+    current = spark.createDataFrame([("acme/api", who, "2024-03-02") for who in rows] + [("acme/web", (1, "User"), None)], "repo_name string, user struct<id: long, type: string>, merged_at string")
+    assert [tuple(r) for r in people.contributor_absence_factor(current).collect()] == [("acme/api", 5, 4, 2)]
+
+
+def test_release_notes_list_merged_titles(spark):
+    merged = {"merged_at": "2024-03-02T10:00:00Z", "milestone": (1, "9.5")}
+    rows = [pr("2024-03-02", 12, title="Two\r\nlines", body="Fixes #3", **merged), pr("2024-03-02", 2, title="First", body="prefix #4", **merged), pr("2024-03-02", 3, milestone=(1, "9.5"))]
+    found = analysis.milestone_release_notes(silver.current_pull_requests(silver.silver_pull_requests(prs_df(spark, rows)))).collect()
+    assert [tuple(r) for r in found] == [("acme/api", 1, "9.5", 2, "- First (#2)\n- Two lines (#12), closes #3")]
