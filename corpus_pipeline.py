@@ -4,6 +4,10 @@
 and returns a DataFrame; all but the last return the columns of ``documents``.
 ``run`` applies them to the documents of a corpus folder and writes every
 stage's result as a table before the next one reads it.
+
+Every stage takes an empty table, texts of any length, and null or repeated
+ids, as it tells rows apart by id and text. Further columns are carried along,
+whatever their names; only ``__row_key`` is taken.
 """
 
 from __future__ import annotations
@@ -34,21 +38,30 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the documents that pass the quality rules."""
+    """Keep the documents that pass the quality rules.
+
+    Null and empty texts have too few words and go. Repeated rows share their verdict.
+    """
     keyed = _keyed(docs)
     verdicts = quality.judge_texts(keyed, queries.tokenizer_file("piece_bpe_32k.model"), id_col=KEY)
     return _without(keyed, verdicts.where(~F.col("kept"))).drop(KEY)
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Take lines that many sites share out of the texts; ``n_chars`` follows."""
+    """Take lines that many sites share out of the texts; ``n_chars`` follows.
+
+    Null texts stay null, and every row stays, even if no line of it is left.
+    """
     cleaned = line_dedup.remove_boilerplate(docs)
     n_chars = F.when(F.col("removed_lines").isNull(), F.col("n_chars")).otherwise(F.length("text"))
     return cleaned.withColumn("n_chars", n_chars.cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each near-duplicate group: the one with the least id and text hash."""
+    """Keep one document of each near-duplicate group: the one with the least id and text hash.
+
+    Repeated rows count as copies. So do texts without words, null ones too.
+    """
     keyed = _keyed(docs)
     groups = simhash.near_duplicates(keyed.withColumn(KEY, F.struct("doc_id", KEY)), id_col=KEY)
     others = groups.where(F.col(KEY) != F.col("component_id")).select(F.col(f"{KEY}.{KEY}").alias(KEY))
@@ -57,14 +70,17 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the documents that hold no benchmark passage."""
+    """Keep the documents that hold no benchmark passage; null and empty texts hold none."""
     keyed = _keyed(docs)
     found = decontamination.contamination(keyed, read_table(spark, tables_dir, "benchmark"), id_col=KEY)
     return _without(keyed, found.where("contaminated")).drop(KEY)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of every remaining document, with digests of the ids and of what they decode to."""
+    """Token ids of every remaining document, with digests of the ids and of what they decode to.
+
+    Null and empty texts have no ids. Repeated rows stay repeated.
+    """
     return queries.bpe_ids(docs)
 
 
