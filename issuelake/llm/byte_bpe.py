@@ -1,11 +1,12 @@
-"""Byte-level BPE over whole texts, long ones in overlapping chunks.
-
-Short texts are encoded where they are read. A longer one is cut into
-chunks that overlap; the chunks go to different tasks, which pre-tokenise and
-encode them on their own. A chunk may begin in the middle of a word, but its
-pre-tokens fall in step with those of the chunk before as soon as both have a
-boundary at the same place. The text's ids are stitched together at those
-places. Decoding looks up the bytes of each id and joins them.
+"""Byte-level BPE over whole texts, in overlapping chunks.
+
+Texts are pre-tokenised chunk by chunk. A text of one chunk has no seam and is
+encoded where it is read. The chunks of a longer one overlap and go to
+different tasks. A chunk may begin in the middle of a word, but its pre-tokens
+fall in step with those of the chunk before as soon as both have a boundary at
+the same place. There the text is stitched together again, and the stretches
+between these places are encoded, again by different tasks. Decoding looks up
+the bytes of each id and joins them.
 """
 
 from __future__ import annotations
@@ -16,58 +17,45 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from issuelake.llm.pieces import flat, from_offsets, list_column, sliced, text_bytes
+from issuelake.llm.pieces import PieceCache, flat, from_offsets, list_column, sliced, text_bytes
+from issuelake.llm.token_files import bpe_pieces
 
 #: Splits a text into the pre-tokens that merges stay within.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK_BYTES = 32_768
 OVERLAP_BYTES = 1_024
-#: Before the end of a chunk, more than the pattern needs to see of what follows.
-UNSURE_BYTES = 16
 
 
 class ByteVocabulary:
-    """Merge ranks with their split pattern, and the bytes of every id."""
+    """The ids of pre-tokens by merge ranks, and the bytes of every id."""
 
-    def __init__(self, ranks_file: bytes, pattern: str):
-        import regex
+    def __init__(self, ranks_file: bytes):
         import tiktoken
 
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks_file.splitlines())}
-        self.encoding = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
-        self.pattern = regex.compile(pattern)
+        encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.cache = PieceCache(lambda found: [encoding.encode_ordinary(piece.decode()) for piece in found])
         by_id = {rank: token for token, rank in ranks.items()}
         self.tokens = pa.array([by_id.get(i) for i in range(max(by_id) + 1)], pa.large_binary())
-        self.lengths = np.array([len(by_id.get(i, b"")) for i in range(max(by_id) + 1)], dtype=np.int64)
 
-    def encode(self, text: bytes) -> np.ndarray:
-        return self.encoding.encode_to_numpy(text.decode(), disallowed_special=()).astype(np.int32)
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text, from those of its pre-tokens."""
+        data, offsets = flat(texts)
+        ids, ends = self.cache.tokens(data, offsets, bpe_pieces(data, offsets))
+        return list_column(ids.astype(np.int32), ends)
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """The bytes of each text, given all ids end to end and the texts' offsets among them."""
         data, ends = flat(self.tokens.take(pa.array(ids)))
         return from_offsets(data, ends[offsets])
 
-    def boundaries(self, text: bytes, stretches: list[tuple[int, int]]) -> list[int]:
-        """Byte positions within ``stretches`` where a pre-token ends.
-
-        The last bytes are left out, as the text may go on behind them and
-        split otherwise.
-        """
-        found, at = [], 0
-        for match in self.pattern.finditer(text.decode()):
-            at += len(match[0].encode())
-            if at < len(text) - UNSURE_BYTES and any(low <= at <= high for low, high in stretches):
-                found.append(at)
-        return found
-
 
 @lru_cache(maxsize=2)
-def vocabulary(ranks_file: bytes, pattern: str) -> ByteVocabulary:
-    return ByteVocabulary(ranks_file, pattern)
+def vocabulary(ranks_file: bytes) -> ByteVocabulary:
+    return ByteVocabulary(ranks_file)
 
 
 def cut(text: bytes, chunk: int, overlap: int) -> list[tuple[int, int]]:
@@ -82,34 +70,60 @@ def cut(text: bytes, chunk: int, overlap: int) -> list[tuple[int, int]]:
     return list(zip([0, *(whole(c - overlap) for c in cuts)], [*(whole(c + overlap) for c in cuts), len(text)], strict=True))
 
 
-def stitch(parts: list[dict], words: ByteVocabulary) -> np.ndarray:
-    """Join the ids of a text's chunks where the pre-tokens of neighbours meet.
+def pre_tokenised_chunks(texts: DataFrame, chunk_bytes: int, overlap_bytes: int) -> DataFrame:
+    """Cut texts (text_key, text) into chunks, and find the pre-token boundaries where chunks overlap.
 
-    Neighbours without a common boundary (a word or a blank longer than the
-    overlap) leave no safe place to join; the text is then put together from
-    the chunks' bytes and encoded whole.
+    Returns (text_key, start, chunk, bounds), with places counted in bytes from
+    the start of the text. Copies of a text are cut alike, so each chunk is kept once.
     """
-    ends = [np.cumsum(words.lengths[part["ids"]]) + part["start"] for part in parts]
-    meets = []
-    for left, right in zip(parts, parts[1:], strict=False):
-        common = set(left["bounds"]) & set(right["bounds"])
-        after = [at for at in common if not meets or at > meets[-1]]
-        if not after:
-            break
-        meets.append(min(after))
-    if len(meets) < len(parts) - 1:
-        text, at = [], 0
-        for part in parts:
-            whole = words.decode(part["ids"], np.array([0, len(part["ids"])]))[0].as_py()
-            text.append(whole[at - part["start"] :])
-            at = part["start"] + len(whole)
-        return words.encode(b"".join(text))
-    joined = []
-    for part, end, low, high in zip(parts, ends, [0, *meets], [*meets, None], strict=True):
-        first = np.searchsorted(end, low, side="right")
-        last = len(end) if high is None else np.searchsorted(end, high, side="right")
-        joined.append(part["ids"][first:last])
-    return np.concatenate(joined)
+
+    def to_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, text in zip(batch.column("text_key"), batch.column("text"), strict=True):
+                whole = text.as_py()
+                spans = cut(whole, chunk_bytes, overlap_bytes)
+                starts, chunks = [low for low, _ in spans], [whole[low:high] for low, high in spans]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([key.as_py()] * len(spans), pa.string()), pa.array(starts, pa.int64()), pa.array(chunks, pa.binary())],
+                    ["text_key", "start", "chunk"],
+                )
+
+    def find_bounds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Chunk ends are moved to whole characters, by up to three bytes.
+        edge = 2 * overlap_bytes + 4
+        for batch in sliced(batches, "chunk"):
+            data, offsets = flat(batch.column("chunk"))
+            found = bpe_pieces(data, offsets)
+            bounds = []
+            for start, low, high in zip(batch.column("start").to_pylist(), offsets, offsets[1:], strict=False):
+                own = found[np.searchsorted(found, low) : np.searchsorted(found, high)] - low
+                bounds.append(start + own[(own <= edge) | (own >= high - low - edge)])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(bounds, pa.list_(pa.int64()))], [*batch.schema.names, "bounds"])
+
+    schema = "text_key string, start long, chunk binary"
+    chunks = texts.mapInArrow(to_chunks, schema).dropDuplicates(["text_key", "start"])
+    return chunks.mapInArrow(find_bounds, f"{schema}, bounds array<long>")
+
+
+def stitched(chunks: DataFrame) -> DataFrame:
+    """Stretches of text (text_key, number, text) that begin and end with pre-tokens and don't overlap.
+
+    Neighbouring chunks part at the first boundary that both have. Where they
+    have none in common (a word or a blank longer than the overlap), they
+    become one stretch.
+    """
+    order = Window.partitionBy("text_key").orderBy("start")
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    meeting = F.array_min(F.array_intersect("bounds", F.lead("bounds").over(order)))
+    parts = (
+        chunks.withColumn("meeting", meeting)
+        .withColumn("stop", F.coalesce("meeting", F.col("start") + F.octet_length("chunk")))
+        .withColumn("begin", F.coalesce(F.lag("stop").over(order), F.lit(0)))
+        .withColumn("number", F.count("meeting").over(earlier))
+    )
+    own = F.substring("chunk", (F.col("begin") - F.col("start") + 1).cast("int"), (F.col("stop") - F.col("begin")).cast("int"))
+    in_order = F.array_sort(F.collect_list(F.struct("begin", own.cast("string").alias("part"))))
+    return parts.groupBy("text_key", "number").agg(F.array_join(in_order["part"], "").cast("binary").alias("text"))
 
 
 def encode_texts(
@@ -117,78 +131,36 @@ def encode_texts(
     ranks_path: str,
     id_col: str = "doc_id",
     text_col: str = "text",
-    pattern: str = SPLIT_PATTERN,
     chunk_bytes: int = CHUNK_BYTES,
     overlap_bytes: int = OVERLAP_BYTES,
 ) -> DataFrame:
     """Encode every text by merge ranks; returns ``id_col`` and ``ids`` (array of int), a row per input row.
 
-    A null text counts as empty and gets no ids. Repeated rows stay repeated,
-    also where a long text is cut into chunks. Special tokens are neither
-    added nor recognised. ``pattern`` must not look behind itself. Other
-    columns are not read, whatever their names.
+    A null text counts as empty and gets no ids. Repeated rows stay repeated;
+    a long text is encoded once for all its copies. Special tokens are neither
+    added nor recognised. ``chunk_bytes`` must be more than twice
+    ``overlap_bytes``. Other columns are not read, whatever their names.
     """
     with open(ranks_path, "rb") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
-    id_type = docs.schema[id_col].dataType.simpleString()
-    rows = docs.select(F.col(id_col).alias("id"), text_bytes(text_col).alias("text"))
 
-    def encode_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = vocabulary(shared.value, pattern)
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = vocabulary(shared.value)
         for batch in sliced(batches, "text"):
-            ids = [words.encode(text) for text in batch.column("text").to_pylist()]
-            offsets = np.concatenate(([0], np.cumsum([len(i) for i in ids])))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), list_column(np.concatenate(ids), offsets)], ["id", "ids"])
+            kept = [name for name in batch.schema.names if name != "text"]
+            yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in kept), words.encode(batch.column("text"))], [*kept, "ids"])
 
-    def to_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i, row in enumerate(batch.to_pylist()):
-                spans = cut(row["text"], chunk_bytes, overlap_bytes)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array([row["id"]] * len(spans), batch.schema.field("id").type),
-                        pa.array([row["text_key"]] * len(spans), pa.string()),
-                        pa.array([low for low, _ in spans], pa.int64()),
-                        pa.array([row["text"][low:high] for low, high in spans], pa.binary()),
-                    ],
-                    ["id", "text_key", "start", "chunk"],
-                )
+    id_type = docs.schema[id_col].dataType.simpleString()
+    rows = docs.select(F.col(id_col).alias("id"), text_bytes(text_col).alias("text"))
+    one_chunk = F.octet_length("text") <= chunk_bytes + overlap_bytes
+    short = rows.where(one_chunk).mapInArrow(encode, f"id {id_type}, ids array<int>")
 
-    def encode_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = vocabulary(shared.value, pattern)
-        for batch in sliced(batches, "chunk"):
-            ids, bounds = [], []
-            for start, chunk in zip(batch.column("start").to_pylist(), batch.column("chunk").to_pylist(), strict=True):
-                edges = [(0, 2 * overlap_bytes + 4), (len(chunk) - 2 * overlap_bytes - 4, len(chunk))]
-                ids.append(words.encode(chunk))
-                bounds.append([start + at for at in words.boundaries(chunk, edges)])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), batch.column("text_key"), batch.column("start"), pa.array(ids, pa.list_(pa.int32())), pa.array(bounds, pa.list_(pa.int64()))],
-                ["id", "text_key", "start", "ids", "bounds"],
-            )
-
-    def stitch_text(table: pa.Table) -> pa.Table:
-        words = vocabulary(shared.value, pattern)
-        copies = table.column("start").to_pylist().count(0)
-        order = np.argsort(table.column("start").to_numpy(), kind="stable")[::copies]
-        parts = [
-            {"start": row["start"].as_py(), "ids": row["ids"].values.to_numpy(), "bounds": row["bounds"].as_py()}
-            for row in ({name: table.column(name)[int(i)] for name in ("start", "ids", "bounds")} for i in order)
-        ]
-        ids = pa.array([stitch(parts, words)] * copies, pa.list_(pa.int32()))
-        return pa.table({"id": table.column("id").slice(0, copies), "ids": ids})
-
-    is_long = F.octet_length("text") > chunk_bytes + overlap_bytes
-    short = rows.where(~is_long).mapInArrow(encode_whole, f"id {id_type}, ids array<int>")
-    chunks = (
-        rows.where(is_long)
-        .withColumn("text_key", F.sha2("text", 256))
-        .mapInArrow(to_chunks, f"id {id_type}, text_key string, start long, chunk binary")
-        .repartition("text_key", "start")
-        .mapInArrow(encode_chunks, f"id {id_type}, text_key string, start long, ids array<int>, bounds array<long>")
-    )
-    long = chunks.groupBy("id", "text_key").applyInArrow(stitch_text, f"id {id_type}, ids array<int>")
-    return short.unionByName(long).withColumnRenamed("id", id_col)
+    long = rows.where(~one_chunk).withColumn("text_key", F.sha2("text", 256))
+    stretches = stitched(pre_tokenised_chunks(long.select("text_key", "text"), chunk_bytes, overlap_bytes))
+    encoded = stretches.repartition("text_key", "number").mapInArrow(encode, "text_key string, number long, ids array<int>")
+    in_order = F.array_sort(F.collect_list(F.struct("number", "ids")))
+    whole = encoded.groupBy("text_key").agg(F.flatten(in_order["ids"]).alias("ids"))
+    return short.unionByName(long.select("id", "text_key").join(whole, "text_key").select("id", "ids")).withColumnRenamed("id", id_col)
 
 
 def decode_ids(encoded: DataFrame, ranks_path: str, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:
@@ -200,7 +172,7 @@ def decode_ids(encoded: DataFrame, ranks_path: str, id_col: str = "doc_id", ids_
         shared = encoded.sparkSession.sparkContext.broadcast(file.read())
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = vocabulary(shared.value, SPLIT_PATTERN)
+        words = vocabulary(shared.value)
         for batch in batches:
             for row in range(0, batch.num_rows, 2_000):
                 part = batch.slice(row, 2_000)

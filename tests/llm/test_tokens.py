@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import random
 import zlib
 
 import pytest
@@ -77,6 +78,17 @@ def test_bpe_ids_equal_the_library_and_decode_to_the_text(spark, docs, odd):
         assert sorted(got, key=sort_key) == sorted(want, key=sort_key)
 
 
+def test_texts_split_anywhere_encode_like_whole_ones(spark):
+    """Made-up texts of characters that split in odd ways, cut every few bytes."""
+    draw = random.Random(5)
+    signs = ["a", "Bc", "é", "中", "🙂", "7", "²", " ", "  ", "\n", "\t", "\u00a0", "\u3000", "'", "'s", "'ll", ".", ",", "!?", "_", "\r\n"]
+    texts = ["".join(draw.choices(signs, k=draw.randrange(400))) for _ in range(1_500)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    encoded = byte_bpe.encode_texts(df, queries.tokenizer_file("byte_bpe_50k.tiktoken"), chunk_bytes=50, overlap_bytes=12)
+    library = ranks_encoding()
+    assert {r.doc_id: list(r.ids) for r in encoded.collect()} == {i: library.encode_ordinary(t) for i, t in enumerate(texts)}
+
+
 def test_decoding_keeps_null_and_empty_ids(spark):
     rows = spark.createDataFrame([(1, None), (2, []), (3, [64, 65])], "doc_id long, ids array<int>")
     got = {r.doc_id: r.decoded for r in byte_bpe.decode_ids(rows, queries.tokenizer_file("byte_bpe_50k.tiktoken")).collect()}
