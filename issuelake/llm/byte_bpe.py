@@ -27,35 +27,28 @@ from issuelake.llm.token_files import bpe_pieces
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK_BYTES = 32_768
 OVERLAP_BYTES = 1_024
+#: This tokenizer is quick to encode a piece again, so a worker remembers fewer of them than others do.
+CACHED_PIECES = 200_000
 
 
-class ByteVocabulary:
-    """The ids of pre-tokens by merge ranks, and the bytes of every id."""
+def merge_ranks(ranks_file: bytes) -> dict[bytes, int]:
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks_file.splitlines())}
 
-    def __init__(self, ranks_file: bytes):
-        import tiktoken
 
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks_file.splitlines())}
-        encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.cache = PieceCache(lambda found: [encoding.encode_ordinary(piece.decode()) for piece in found])
-        by_id = {rank: token for token, rank in ranks.items()}
-        self.tokens = pa.array([by_id.get(i) for i in range(max(by_id) + 1)], pa.large_binary())
-
-    def encode(self, texts: pa.Array) -> pa.Array:
-        """The ids of each text, from those of its pre-tokens."""
-        data, offsets = flat(texts)
-        ids, ends = self.cache.tokens(data, offsets, bpe_pieces(data, offsets))
-        return list_column(ids.astype(np.int32), ends)
+@lru_cache(maxsize=2)
+def token_cache(ranks_file: bytes) -> PieceCache:
+    """The worker's cache of pre-tokens and their ids."""
+    import tiktoken
 
-    def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
-        """The bytes of each text, given all ids end to end and the texts' offsets among them."""
-        data, ends = flat(self.tokens.take(pa.array(ids)))
-        return from_offsets(data, ends[offsets])
+    encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=merge_ranks(ranks_file), special_tokens={})
+    return PieceCache(lambda found: [encoding.encode_ordinary(piece.decode()) for piece in found], CACHED_PIECES)
 
 
 @lru_cache(maxsize=2)
-def vocabulary(ranks_file: bytes) -> ByteVocabulary:
-    return ByteVocabulary(ranks_file)
+def token_bytes(ranks_file: bytes) -> pa.Array:
+    """The bytes of every id."""
+    by_id = {rank: token for token, rank in merge_ranks(ranks_file).items()}
+    return pa.array([by_id.get(i) for i in range(max(by_id) + 1)], pa.large_binary())
 
 
 def cut(text: bytes, chunk: int, overlap: int) -> list[tuple[int, int]]:
@@ -145,10 +138,12 @@ def encode_texts(
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = vocabulary(shared.value)
+        cache = token_cache(shared.value)
         for batch in sliced(batches, "text"):
+            data, offsets = flat(batch.column("text"))
+            ids, ends = cache.tokens(data, offsets, bpe_pieces(data, offsets))
             kept = [name for name in batch.schema.names if name != "text"]
-            yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in kept), words.encode(batch.column("text"))], [*kept, "ids"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in kept), list_column(ids.astype(np.int32), ends)], [*kept, "ids"])
 
     id_type = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), text_bytes(text_col).alias("text"))
@@ -172,13 +167,14 @@ def decode_ids(encoded: DataFrame, ranks_path: str, id_col: str = "doc_id", ids_
         shared = encoded.sparkSession.sparkContext.broadcast(file.read())
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = vocabulary(shared.value)
+        tokens = token_bytes(shared.value)
         for batch in batches:
             for row in range(0, batch.num_rows, 2_000):
                 part = batch.slice(row, 2_000)
                 ids = part.column("ids")
                 lengths = ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-                decoded = words.decode(ids.flatten().to_numpy(zero_copy_only=False), np.concatenate(([0], np.cumsum(lengths, dtype=np.int64))))
+                data, ends = flat(tokens.take(ids.flatten()))
+                decoded = from_offsets(data, ends[np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))])
                 if ids.null_count:
                     decoded = pa.array([None if not ok else x for ok, x in zip(ids.is_valid().to_pylist(), decoded.to_pylist(), strict=True)], pa.large_binary())
                 yield pa.RecordBatch.from_arrays([part.column("id"), ids, decoded.cast(pa.binary())], ["id", "ids", "decoded"])
