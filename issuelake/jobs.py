@@ -16,7 +16,7 @@ from issuelake import schemas
 from issuelake.plans import analysis, batch, duplicates, gold, history, models, people, quality, reports, silver
 from issuelake.session import ensure_utc, new_run_dir, shared_dir, written
 from issuelake.sources import archives, landing, tables
-from issuelake.sources.storage import StagedWrite
+from issuelake.sources.storage import StagedWrite, store_bucketed
 
 
 def _silver_prs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -501,6 +501,25 @@ def build_pr_metrics(spark: SparkSession, tables_dir: str, warehouse: str | None
     return batch.replace_gold(spark, _warehouse(spark, warehouse, "pr-metrics"), "pull_requests_metrics", _metrics(spark, tables_dir))
 
 
+def metrics_from_bucketed_tables(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Store current PRs and their issue records as tables bucketed by repository and number; return the metrics joined from them.
+
+    The tables are ``pull_requests_by_number`` and ``issue_records_by_number``
+    in the session's current database. Joins between them on these two columns
+    don't shuffle. Given a ``warehouse``, they are built from its stored days.
+    """
+    ensure_utc(spark)
+    wh = _warehouse(spark, warehouse, "by-number")
+    if warehouse:
+        prs, issues = (batch.read_silver(spark, wh, table) for table in (batch.PULL_REQUESTS, batch.ISSUES))
+    else:
+        prs, issues = _silver_prs(spark, tables_dir), _silver_issues(spark, tables_dir)
+    return gold.joined_metrics(
+        store_bucketed(gold.numbered(silver.current_pull_requests(prs)), "pull_requests_by_number", wh.root, gold.RECORD_KEY),
+        store_bucketed(gold.issue_records_of_prs(issues), "issue_records_by_number", wh.root, gold.RECORD_KEY),
+    )
+
+
 def metrics_change_feed(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Store and return the metrics rows that each export day added or changed; the stored metrics follow."""
     ensure_utc(spark)

@@ -13,6 +13,9 @@ from issuelake.operators.dedup import latest_per_key, newest_first
 from issuelake.operators.shaping import conform
 from issuelake.plans.silver import ISSUE_TIE_BREAK, current_pull_requests
 
+#: Ties a pull request to its issue record.
+RECORD_KEY = ["repo_name", "pull_request_number"]
+
 
 def issue_records_of_prs(silver_iss: DataFrame) -> DataFrame:
     """The newest issue record of each pull request, keyed by (repo_name, pull_request_number).
@@ -23,7 +26,7 @@ def issue_records_of_prs(silver_iss: DataFrame) -> DataFrame:
     linked = silver_iss.where(F.col("pull_request_number").isNotNull())
     return latest_per_key(
         linked,
-        ["repo_name", "pull_request_number"],
+        RECORD_KEY,
         newest_first("updated_at", "integrated_at", "id", *ISSUE_TIE_BREAK),
     )
 
@@ -35,14 +38,18 @@ def pr_metrics(silver_prs: DataFrame, silver_iss: DataFrame) -> DataFrame:
     request seen on many days joins exactly one issue row. The left join keeps
     pull requests without an issue record, with NULL issue columns.
     """
-    prs = current_pull_requests(silver_prs).alias("pr")
-    issues = issue_records_of_prs(silver_iss).alias("iss")
-    joined = prs.join(
-        issues,
-        (F.col("pr.repo_name") == F.col("iss.repo_name"))
-        & (F.col("pr.number").cast("bigint") == F.col("iss.pull_request_number")),
-        "left",
-    )
+    return joined_metrics(numbered(current_pull_requests(silver_prs)), issue_records_of_prs(silver_iss))
+
+
+def numbered(prs: DataFrame) -> DataFrame:
+    """Pull requests with ``pull_request_number``, of the type that issue records have it in."""
+    return prs.withColumn("pull_request_number", F.col("number").cast("bigint"))
+
+
+def joined_metrics(prs: DataFrame, records: DataFrame) -> DataFrame:
+    """The metrics of numbered current pull requests, each with its issue record if it has one."""
+    same = [F.col(f"pr.{key}") == F.col(f"iss.{key}") for key in RECORD_KEY]
+    joined = prs.alias("pr").join(records.alias("iss"), same, "left")
     return conform(joined.select(*metrics_columns()), schemas.PR_METRICS)
 
 

@@ -828,6 +828,7 @@ def oracle_queries() -> dict[str, str]:
         "metrics_change_feed": METRICS_CHANGE_FEED_SQL,
         "lost_field_values": LOST_FIELD_VALUES_SQL,
         "run_daily_batch": BUILD_PR_METRICS_SQL,
+        "metrics_from_bucketed_tables": BUILD_PR_METRICS_SQL,
         "report_open_hours": REPORT_OPEN_HOURS_SQL,
         "report_issue_to_merge_hours": REPORT_ISSUE_TO_MERGE_HOURS_SQL,
         "report_label_distribution": REPORT_LABEL_DISTRIBUTION_SQL,

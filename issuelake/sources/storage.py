@@ -92,6 +92,22 @@ def read_table(spark: SparkSession, root: str, schema: T.StructType) -> DataFram
     return spark.read.schema(schema).parquet(root)
 
 
+def store_bucketed(df: DataFrame, table: str, folder: str, keys: Sequence[str], buckets: int | None = None) -> DataFrame:
+    """Store ``df`` as the catalog table ``table``, in one file per bucket, sorted by ``keys``; return it.
+
+    Tables with equally many buckets over keys of the same types join and
+    group by these keys without a shuffle. There are as many buckets as the
+    session has shuffle partitions, unless ``buckets`` says otherwise. Each call
+    writes a new folder under ``folder`` and then points the table to it, so
+    queries that still read the former files can finish.
+    """
+    spark = df.sparkSession
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writer = df.repartition(buckets, *keys).write.format("parquet").bucketBy(buckets, *keys).sortBy(*keys)
+    writer.option("path", f"{folder}/{table}-{uuid.uuid4().hex[:12]}").mode("overwrite").saveAsTable(table)
+    return spark.table(table)
+
+
 def rebalanced(df: DataFrame, partition: str) -> DataFrame:
     """Group rows by the output partition before a partitioned write.
 

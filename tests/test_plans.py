@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from builders import pr, prs_df
+from builders import issue, issues_df, pr, prs_df
 
 from issuelake import jobs
 from issuelake.plans import batch
@@ -49,3 +49,23 @@ def test_metrics_reports_never_read_bodies_or_labels(spark, sf001):
     for line in scans:
         columns = line.split("FileScan parquet [", 1)[1].split("]", 1)[0]
         assert "body" not in columns and "labels" not in columns
+
+
+def test_bucketed_tables_join_without_a_shuffle(spark, warehouse):
+    days = ["2024-03-01", "2024-03-02"]
+    prs = prs_df(spark, [pr(days[0], 1), pr(days[0], 2), pr(days[1], 1, title="Renamed", updated_at=f"{days[1]}T00:00:00Z")])
+    issues = issues_df(spark, [issue(days[0], 1, pr_number=1), issue(days[1], 9)])
+    batch.load_days(spark, batch.Warehouse(warehouse), days, raw_prs=prs, raw_issues=issues)
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for _ in range(2):  # Storing again replaces the tables.
+            found = jobs.metrics_from_bucketed_tables(spark, "", warehouse)
+            plan = _plan(found)
+            assert "SortMergeJoin" in plan and "Exchange" not in plan
+            rows = {(r.pull_request_number, r.pull_request_title == "Renamed", r.issue_id is not None) for r in found.collect()}
+            assert rows == {(1, True, True), (2, False, False)} and found.count() == 2
+            per_key = spark.table("pull_requests_by_number").groupBy("repo_name", "pull_request_number").count()
+            assert "Exchange" not in _plan(per_key)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
