@@ -12,7 +12,7 @@ the bytes of each id and joins them.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -27,7 +27,7 @@ from issuelake.llm.token_files import bpe_pieces
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK_BYTES = 32_768
 OVERLAP_BYTES = 1_024
-#: This tokenizer is quick to encode a piece again, so a worker remembers fewer of them than others do.
+#: Distinct pre-tokens that a task remembers. This tokenizer is quick to encode one again.
 CACHED_PIECES = 200_000
 
 
@@ -36,12 +36,11 @@ def merge_ranks(ranks_file: bytes) -> dict[bytes, int]:
 
 
 @lru_cache(maxsize=2)
-def token_cache(ranks_file: bytes) -> PieceCache:
-    """The worker's cache of pre-tokens and their ids."""
+def encoder(ranks_file: bytes) -> Callable[[str], list[int]]:
+    """Turns a pre-token into ids."""
     import tiktoken
 
-    encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=merge_ranks(ranks_file), special_tokens={})
-    return PieceCache(lambda found: [encoding.encode_ordinary(piece.decode()) for piece in found], CACHED_PIECES)
+    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=merge_ranks(ranks_file), special_tokens={}).encode_ordinary
 
 
 @lru_cache(maxsize=2)
@@ -138,12 +137,16 @@ def encode_texts(
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = token_cache(shared.value)
+        # Kept for one task only, as the worker lives on to run other stages.
+        ids_of = encoder(shared.value)
+        cache = PieceCache(lambda found: [ids_of(piece.decode()) for piece in found], CACHED_PIECES)
         for batch in sliced(batches, "text"):
             data, offsets = flat(batch.column("text"))
             ids, ends = cache.tokens(data, offsets, bpe_pieces(data, offsets))
             kept = [name for name in batch.schema.names if name != "text"]
             yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in kept), list_column(ids.astype(np.int32), ends)], [*kept, "ids"])
+        del cache
+        pa.default_memory_pool().release_unused()
 
     id_type = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), text_bytes(text_col).alias("text"))
