@@ -136,7 +136,8 @@ def close_pairs(values: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     at_home = values.mapInArrow(settle, "anchor long, a long")
     visitors = values.mapInArrow(visit, "anchor long, b long")
     close = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
-    return at_home.join(visitors, "anchor").where((F.col("a") < F.col("b")) & close).select("a", "b")
+    # A fingerprint makes dozens of visits, but Spark takes the visitors for as few as the values and would broadcast them.
+    return at_home.join(visitors.hint("merge"), "anchor").where((F.col("a") < F.col("b")) & close).select("a", "b")
 
 
 def near_duplicates(

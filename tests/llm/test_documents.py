@@ -151,6 +151,11 @@ def test_every_close_pair_meets_at_an_anchor(spark):
     assert {tuple(sorted(p)) for p in zip(values.tolist(), near.tolist(), strict=True)} <= got
 
 
+def test_visits_of_fingerprints_are_never_broadcast(spark):
+    plan = simhash.close_pairs(spark.range(100).select(F.col("id").alias("fp")))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def plain_words(text):
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
 
