@@ -160,8 +160,10 @@ def near_duplicates(
     prints = written(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
     classes = written(prints.groupBy("fp").agg(F.min("id").alias("least")), "fingerprint-classes")
     roots = component_roots(close_pairs(classes.select("fp"), max_bits))
+    # These tables grow with the texts, so joins merge them at every size.
+    roots = roots.hint("merge")
     linked = classes.join(roots, classes["fp"] == roots["node"], "left").select("fp", F.coalesce("root", "fp").alias("root"), "least")
-    components = linked.join(linked.groupBy("root").agg(F.min("least").alias("component")), "root").select("fp", "component")
-    return prints.join(components, "fp").select(
+    components = linked.join(linked.groupBy("root").agg(F.min("least").alias("component")).hint("merge"), "root").select("fp", "component")
+    return prints.join(components.hint("merge"), "fp").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), F.col("component").alias("component_id")
     )

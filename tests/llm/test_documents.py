@@ -156,6 +156,13 @@ def test_visits_of_fingerprints_are_never_broadcast(spark):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_groups_of_near_duplicates_are_never_broadcast(spark):
+    texts = spark.createDataFrame([(1, "one two three four"), (2, "one two three four"), (3, "five")], "doc_id long, text string")
+    found = simhash.near_duplicates(texts)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {r.doc_id: r.component_id for r in found.collect()} == {1: 1, 2: 1, 3: 3}
+
+
 def plain_words(text):
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
 
