@@ -5,7 +5,8 @@ least node around it, then each node's smaller neighbours are. Paths shrink by
 about half each time, so the number of rounds follows the logarithm of the
 longest chain, not its length. A round is a few joins and aggregations keyed
 by node, so a node with many neighbours is spread by adaptive skew handling,
-and its links are written as a table in the cluster's checkpoint folder: the
+and merge both sides, as a broadcast table would pass through the driver in
+every round. Its links are written as a table in the cluster's checkpoint folder: the
 plan never grows, and a lost executor only repeats the current round.
 """
 
@@ -37,10 +38,10 @@ def component_roots(edges: DataFrame) -> DataFrame:
             links.select(F.col("low").alias("node"), F.col("high").alias("other"))
         )
         least = around.groupBy("node").agg(F.min("other").alias("least")).withColumn("least", F.least("node", "least"))
-        tied = around.where(F.col("other") > F.col("node")).join(least, "node")
+        tied = around.where(F.col("other") > F.col("node")).join(least.hint("merge"), "node")
         tied = tied.select(F.col("other").alias("high"), F.col("least").alias("low")).distinct()
         least = tied.groupBy("high").agg(F.min("low").alias("least"))
-        below = tied.join(least, "high").where(F.col("low") != F.col("least"))
+        below = tied.join(least.hint("merge"), "high").where(F.col("low") != F.col("least"))
         links = written(
             below.select(F.col("low").alias("high"), F.col("least").alias("low"))
             .unionByName(least.select("high", F.col("least").alias("low")))
@@ -71,6 +72,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, group: str, node: s
     return (
         nodes.select(group, node)
         .distinct()
-        .join(roots, [group, node], "left")
+        .join(roots.hint("merge"), [group, node], "left")
         .withColumn("component", F.coalesce("component", node))
     )

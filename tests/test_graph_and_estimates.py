@@ -108,3 +108,11 @@ def test_a_long_chain_is_one_component(spark):
     nodes = spark.range(1, 1003).selectExpr("'r' AS repo", "id AS number")
     sizes = connected_components(nodes, chain, "repo", "number").groupBy("component").count().collect()
     assert sorted(map(tuple, sizes)) == [(1, 1000), (1001, 1), (1002, 1)]
+
+
+def test_components_are_never_broadcast(spark):
+    nodes = spark.createDataFrame([("acme/api", n) for n in range(5)], "repo_name string, number long")
+    edges = spark.createDataFrame([("acme/api", 1, 2), ("acme/api", 2, 4)], "repo_name string, src long, dst long")
+    found = connected_components(nodes, edges, "repo_name", "number")
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {r.number: r.component for r in found.collect()} == {0: 0, 1: 1, 2: 1, 3: 3, 4: 1}
