@@ -119,7 +119,12 @@ def suggest_reviewers(current_prs: DataFrame, raw_prs: DataFrame, reviews: DataF
     reviewed = written(known.join(prs, "id"), "reviewed-prs")
     people = reviewed.groupBy("repo_name", "reviewer").agg(F.count("*").alias("reviewed_prs"))
     by_labels = reviewed.groupBy("repo_name", F.col("labels").alias("theirs"), "reviewer").agg(F.count("*").alias("prs"))
-    wanted = prs.where("is_open").select("repo_name", "labels").distinct()
+    authors = raw_prs.select("id", F.col("user.id").alias("reviewer")).where(F.col("reviewer").isNotNull())
+    involved = written(authors.union(known).distinct(), "involved")
+    n_involved = involved.groupBy("id").agg(F.count("*").alias("involved"))
+    open_prs = written(prs.where("is_open").join(n_involved, "id", "left").fillna(0, ["involved"]), "open-prs")
+    # No pull request passes over more people than are involved in it, so its labels need no more places than these.
+    wanted = open_prs.groupBy("repo_name", "labels").agg((F.max("involved") + most).alias("places"))
     sharing = (
         wanted.withColumn("label", F.explode("labels"))
         .join(by_labels.select("repo_name", "theirs").distinct().withColumn("label", F.explode("theirs")), ["repo_name", "label"])
@@ -127,17 +132,25 @@ def suggest_reviewers(current_prs: DataFrame, raw_prs: DataFrame, reviews: DataF
         .distinct()
     )
     similar = sharing.join(by_labels, ["repo_name", "theirs"]).groupBy("repo_name", "labels", "reviewer").agg(F.sum("prs").alias("similar_prs"))
+    similar = written(similar.join(people, ["repo_name", "reviewer"]), "similar-reviewers")
+    found = wanted.join(similar.groupBy("repo_name", "labels").agg(F.count("*").alias("found")), ["repo_name", "labels"], "left").fillna(0, ["found"])
+    busiest = people.withColumn("at", F.row_number().over(Window.partitionBy("repo_name").orderBy(F.col("reviewed_prs").desc(), "reviewer")))
+    # The busiest people fill the places left; as many of them as were found already may be among those.
+    others = (
+        found.where(F.col("found") < F.col("places"))
+        .select("repo_name", "labels", F.explode(F.sequence(F.lit(1), (F.col("found") + F.col("places")).cast("int"))).alias("at"))
+        .join(busiest, ["repo_name", "at"])
+        .join(similar, ["repo_name", "labels", "reviewer"], "left_anti")
+        .withColumn("similar_prs", F.lit(0).cast("long"))
+    )
     best_first = [F.col("similar_prs").desc(), F.col("reviewed_prs").desc(), F.col("reviewer")]
     ranked = (
-        wanted.join(people, "repo_name")
-        .join(similar, ["repo_name", "labels", "reviewer"], "left")
-        .fillna(0, ["similar_prs"])
+        similar.unionByName(others.select(*similar.columns))
         .withColumn("place", F.row_number().over(Window.partitionBy("repo_name", "labels").orderBy(*best_first)))
+        .join(wanted, ["repo_name", "labels"])
+        .where(F.col("place") <= F.col("places"))
+        .drop("places")
     )
-    authors = raw_prs.select("id", F.col("user.id").alias("reviewer")).where(F.col("reviewer").isNotNull())
-    involved = authors.union(known).distinct()
-    n_involved = involved.groupBy("id").agg(F.count("*").alias("involved"))
-    open_prs = prs.where("is_open").join(n_involved, "id", "left").fillna(0, ["involved"])
     free = open_prs.join(ranked, ["repo_name", "labels"]).where(F.col("place") <= F.col("involved") + most).join(involved, ["id", "reviewer"], "left_anti")
     rank = F.row_number().over(Window.partitionBy("id").orderBy("place"))
     return free.withColumn("rank", rank).where(F.col("rank") <= most).select(

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+import re
+
 from builders import pr, prs_df
 
 from issuelake.plans import analysis, people, silver
@@ -48,6 +51,23 @@ def test_suggested_reviewers_know_the_labels(spark):
     ]
 
 
+def test_reviewers_are_ranked_only_as_far_as_needed(spark):
+    draw = random.Random(4)
+    labels = {n: draw.sample(range(1, 7), draw.randrange(3)) for n in range(1, 41)}
+    raw = prs_df(spark, [pr("2024-03-01", n, labels=[(i, "x") for i in of], state="open" if n % 2 else "closed") for n, of in labels.items()])
+    seen = {(draw.randrange(1, 41), int(100 + 25 * draw.random() ** 2)) for _ in range(150)}
+    reviews = spark.createDataFrame([(i, 1_000_000 + n, (who,), "2024-03-02T09:00:00Z", "COMMENTED") for i, (n, who) in enumerate(sorted(seen))], REVIEWS)
+    found = people.suggest_reviewers(silver.current_pull_requests(silver.silver_pull_requests(raw)), raw, reviews)
+    want = []
+    for n in range(1, 41, 2):
+        of = {who: [m for m, w in seen if w == who] for _, who in seen if (n, who) not in seen}
+        best = sorted((-sum(bool({*labels[n]} & {*labels[m]}) for m in ms), -len(ms), who) for who, ms in of.items())[:3]
+        want += [(n, i, who, -similar, -reviewed) for i, (similar, reviewed, who) in enumerate(best, 1)]
+    assert sorted((r.number, r["rank"], r.reviewer_id, r.similar_prs, r.reviewed_prs) for r in found.collect()) == want
+    # Joining by repository alone would pair all of its labels with all of its people.
+    assert not re.search(r"Join \[repo_name#\d+\], \[repo_name#\d+\]", found._jdf.queryExecution().executedPlan().toString())
+
+
 def test_stages_add_up_and_end_with_the_merge(spark):
     merged = {"created_at": "2024-03-01T10:00:00Z", "merged_at": "2024-03-02T10:00:00Z", "state": "closed"}
     raw = prs_df(spark, [pr("2024-03-02", 1, **merged), pr("2024-03-02", 2, **merged), pr("2024-03-02", 3)])
