@@ -214,3 +214,24 @@ def test_only_wanted_days_are_opened(spark, tmp_path):
     files = landing.read_export_folders(spark, f"{tmp_path}/*", from_day="2024-03-02")
     assert {path.split("/")[-2] for path in files.inputFiles()} == {"2024-03-02", "2024-03-03"}
     assert landing.read_export_folders(spark, f"{tmp_path}/*", from_day="2025-01-01").collect() == []
+
+
+def test_many_small_files_take_few_tasks(spark, tmp_path):
+    # Made-up exports: a file a day.
+    days = [f"2024-{month:02}-{day:02}" for month in range(1, 4) for day in range(1, 29)]
+    for day in days:
+        (tmp_path / "issues" / day).mkdir(parents=True)
+        (tmp_path / "issues" / day / "a.json").write_text(json.dumps([{"title": f"\u00fc {day}"}], ensure_ascii=False))
+    context, size = spark.sparkContext, "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    context.setJobGroup("small-files", "small files")
+    spark.conf.set(size, "1")  # Each file becomes a split of its own.
+    try:
+        found = landing.read_export_folders(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.set(size, before)
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert sorted((str(r.export_day), r.entity, r.content) for r in found) == [(d, "issues", f'[{{"title": "\u00fc {d}"}}]') for d in days]
+    status = context.statusTracker()
+    stages = [status.getStageInfo(s) for job in status.getJobIdsForGroup("small-files") for s in status.getJobInfo(job).stageIds]
+    assert len(stages) >= 2 and max(s.numTasks for s in stages if s) <= 4 * context.defaultParallelism < len(days)
