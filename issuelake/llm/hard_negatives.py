op12_hard_negatives: scan a few anchors at once

Symptom: The search for hard negatives used far more CPU time than its arithmetic needs.
Evidence: 20.0 of 24.1 CPU seconds on 51,282 embeddings were spent in Python. A profile shows them in the scan, which took one anchor at a time, multiplied integers without a matrix library and copied the remaining rows before each step.
Fix: Sixteen anchors are scanned together, still dimension by dimension with the same bounds. Numbers are multiplied as floats where these hold every possible score exactly, else as integers. Rows are copied only once half of them can be left out.
Effect: at 0.6 GB of input CPU 244 -> 213 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 6546 -> 2060 s, shuffle 5.92 -> 5.92 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 142 -> 32 s, peak JVM execution memory of a task 346 -> 346 MB; with hot keys, at 0.6 GB of input CPU 238 -> 190 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -1,11 +1,11 @@
 """Hard negatives: texts close to an anchor that are labelled differently.
 
-The search reads vectors dimension by dimension, as BOND does. For every
-anchor, the dimensions in which it is largest come first. What the unread
-dimensions can still add lies between bounds from each column's least and
-greatest value, so rows whose possible scores can't matter are dropped early,
-and only the rest are read to the end. Vectors are rounded to whole numbers
-first, which makes scores exact.
+The search reads vectors dimension by dimension, as BOND does, for a few
+anchors at once. The dimensions in which these are largest come first. What the
+unread dimensions can still add lies between bounds from each column's least
+and greatest value, so rows whose possible scores can't matter to any of them
+are dropped early, and only the rest are read to the end. Vectors are rounded
+to whole numbers first, which makes scores exact.
 
 Rows and anchors are dealt into parts of bounded size. Each pair of parts is
 one piece of work, and its few best rows per anchor are merged afterwards.
@@ -26,27 +26,31 @@ from issuelake.session import written
 
 #: Rows and anchors of one piece of work.
 PART_ROWS, PART_ANCHORS = 4_096, 1_024
-#: Dimensions read between two looks at the bounds.
-DIMENSIONS_AT_ONCE = 8
+#: Dimensions read between two looks at the bounds, and anchors that are scanned together.
+DIMENSIONS_AT_ONCE, ANCHORS_AT_ONCE = 16, 16
 
 
-def scan(columns: np.ndarray, anchor: np.ndarray, live: np.ndarray, may_matter: Callable[[np.ndarray, np.ndarray], np.ndarray], reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Inner products of an anchor with those of the ``live`` rows that stay possible.
+def scan(columns: np.ndarray, anchors: np.ndarray, may_matter: Callable[[np.ndarray, np.ndarray], np.ndarray], reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Inner products of a few anchors with all rows that may matter to one of them, and perhaps some more.
 
     ``columns`` has one line per dimension, and ``reach`` each one's least and
     greatest value. ``may_matter`` takes the least and greatest possible
-    scores and says which rows stay. Returns the rows left and their scores.
+    scores, one line per anchor, and says which may matter. Returns the rows
+    left and their scores.
     """
-    order = np.argsort(-np.abs(anchor), kind="stable")
-    ends = np.sort(reach * anchor, axis=0)[:, order]
-    unread = ends.sum(axis=1)
-    scores = np.zeros(len(live), dtype=np.int64)
+    order = np.argsort(-np.abs(anchors).sum(axis=0), kind="stable")
+    ends = np.sort(reach[:, None] * anchors, axis=0)
+    unread = ends.sum(axis=2, keepdims=True)
+    live = np.arange(columns.shape[1])
+    scores = np.zeros((len(anchors), len(live)), dtype=columns.dtype)
     for at in range(0, len(order), DIMENSIONS_AT_ONCE):
         read = order[at : at + DIMENSIONS_AT_ONCE]
-        scores += anchor[read] @ columns[read[:, None], live]
-        unread = unread - ends[:, at : at + DIMENSIONS_AT_ONCE].sum(axis=1)
-        stays = may_matter(scores + unread[0], scores + unread[1])
-        live, scores = live[stays], scores[stays]
+        scores += anchors[:, read] @ columns[read]
+        unread = unread - ends[:, :, read].sum(axis=2, keepdims=True)
+        stays = may_matter(scores + unread[0], scores + unread[1]).any(axis=0)
+        # Leaving rows out means copying the others, which pays once they are few.
+        if 2 * np.count_nonzero(stays) <= len(live):
+            live, scores, columns = live[stays], scores[:, stays], columns[:, stays]
         if not len(live):
             break
     return live, scores
@@ -54,7 +58,10 @@ def scan(columns: np.ndarray, anchor: np.ndarray, live: np.ndarray, may_matter:
 
 def _best(ids: np.ndarray, scores: np.ndarray, most: int) -> np.ndarray:
     """Positions of the highest scores, ties by smaller id."""
-    return np.lexsort((ids, -scores))[:most]
+    if len(scores) <= most:
+        return np.lexsort((ids, -scores))
+    high = np.flatnonzero(scores >= np.partition(scores, -most)[-most])
+    return high[np.lexsort((ids[high], -scores[high]))[:most]]
 
 
 def _in_parts(
@@ -69,29 +76,45 @@ def _in_parts(
     return left.groupBy(*key).cogroup(right.groupBy(*key)).applyInArrow(work, schema)
 
 
-def _columns(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Ids, labels, one line per dimension, and each dimension's least and greatest value."""
+def _numbers(rows: pa.Table, anchors: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One line per dimension of the rows, each one's least and greatest value, and the anchors' vectors.
+
+    Floats multiply many times faster, so they are used where they hold every possible score exactly.
+    """
     columns = np.ascontiguousarray(matrix(rows.column("vector"), np.int64).T)
-    ids, labels = (rows.column(name).to_numpy() for name in ("id", "label"))
-    return ids, labels, columns, np.stack([columns.min(axis=1), columns.max(axis=1)])
+    reach, vectors = np.stack([columns.min(axis=1), columns.max(axis=1)]), matrix(anchors.column("vector"), np.int64)
+    largest = np.abs(reach.astype(float)).max(axis=0) @ np.abs(vectors.astype(float)).max(axis=0)
+    kind = np.float64 if largest < 2**52 else np.int64
+    return columns.astype(kind, copy=False), reach.astype(kind), vectors.astype(kind)
+
+
+def _groups(chosen: np.ndarray) -> list[np.ndarray]:
+    return [chosen[at : at + ANCHORS_AT_ONCE] for at in range(0, len(chosen), ANCHORS_AT_ONCE)]
 
 
 def _nearest_alike(most: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def work(rows: pa.Table, anchors: pa.Table) -> pa.Table:
         found = []
         if len(rows) and len(anchors):
-            ids, labels, columns, reach = _columns(rows)
-            of_label = {label: np.flatnonzero(labels == label) for label in set(anchors.column("label").to_pylist())}
-
-            def may_matter(least: np.ndarray, greatest: np.ndarray) -> np.ndarray:
-                if len(least) <= most:
-                    return np.ones(len(least), dtype=bool)
-                return greatest >= np.partition(least, -most)[-most]
-
-            for anchor, label, vector in zip(anchors.column("id").to_pylist(), anchors.column("label").to_pylist(), matrix(anchors.column("vector"), np.int64), strict=True):
-                alike = of_label[label]
-                live, scores = scan(columns, vector, alike[ids[alike] != anchor], may_matter, reach)
-                found += [(anchor, int(ids[live[i]]), int(scores[i])) for i in _best(ids[live], scores, most)]
+            columns, reach, vectors = _numbers(rows, anchors)
+            ids, labels, anchor_ids, anchor_labels = (t.column(name).to_numpy() for t in (rows, anchors) for name in ("id", "label"))
+            for label in set(anchors.column("label").to_pylist()):
+                alike = np.flatnonzero(labels == label)
+                columns_alike = columns[:, alike]
+                for group in _groups(np.flatnonzero(anchor_labels == label)):
+                    # An anchor's own rows are no company, but may be among the highest scores.
+                    enough = most + np.count_nonzero(ids[alike] == anchor_ids[group, None], axis=1).max()
+
+                    def may_matter(least: np.ndarray, greatest: np.ndarray, enough: int = enough) -> np.ndarray:
+                        if least.shape[1] <= enough:
+                            return np.ones(least.shape, dtype=bool)
+                        return greatest >= np.partition(least, -enough, axis=1)[:, [-enough]]
+
+                    live, scores = scan(columns_alike, vectors[group], may_matter, reach)
+                    live_ids = ids[alike[live]]
+                    for anchor, its_scores in zip(anchor_ids[group].tolist(), scores, strict=True):
+                        others = np.flatnonzero(live_ids != anchor)
+                        found += [(anchor, int(live_ids[i]), int(its_scores[i])) for i in others[_best(live_ids[others], its_scores[others], most)]]
         return pa.Table.from_arrays([pa.array(c, pa.int64()) for c in (zip(*found, strict=True) if found else ([], [], []))], ["anchor", "other", "score"])
 
     return work
@@ -101,25 +124,24 @@ def _in_windows(most: int, percent: tuple[int, int]) -> Callable[[pa.Table, pa.T
     def work(rows: pa.Table, anchors: pa.Table) -> pa.Table:
         found = []
         if len(rows) and len(anchors):
-            ids, labels, columns, reach = _columns(rows)
-            for anchor, label, vector, positives in zip(
-                anchors.column("id").to_pylist(),
-                anchors.column("label").to_pylist(),
-                matrix(anchors.column("vector"), np.int64),
-                anchors.column("positives").to_pylist(),
-                strict=True,
-            ):
-                # The whole scores that lie within the two percentages of each positive's.
-                windows = [(p["number"], -(-percent[0] * p["score"] // 100), percent[1] * p["score"] // 100) for p in positives]
-                windows = [w for w in windows if w[1] <= w[2]]
-                if not windows:
-                    continue
-                bottom, top = min(w[1] for w in windows), max(w[2] for w in windows)
-                different = np.flatnonzero((labels != label) & (ids != anchor))
-                live, scores = scan(columns, vector, different, lambda least, greatest, b=bottom, t=top: (greatest >= b) & (least <= t), reach)
-                for number, low, high in windows:
-                    fits = np.flatnonzero((scores >= low) & (scores <= high))
-                    found += [(anchor, number, int(ids[live[i]]), int(scores[i])) for i in fits[_best(ids[live[fits]], scores[fits], most)]]
+            columns, reach, vectors = _numbers(rows, anchors)
+            ids, labels, anchor_ids, anchor_labels = (t.column(name).to_numpy() for t in (rows, anchors) for name in ("id", "label"))
+            # The whole scores that lie within the two percentages of each positive's.
+            windows = [
+                [(p["number"], low, high) for p in positives if (low := -(-percent[0] * p["score"] // 100)) <= (high := percent[1] * p["score"] // 100)]
+                for positives in anchors.column("positives").to_pylist()
+            ]
+            for group in _groups(np.array([i for i, its in enumerate(windows) if its], dtype=int)):
+                bottom = np.array([[min(low for _, low, _ in windows[i])] for i in group])
+                top = np.array([[max(high for _, _, high in windows[i])] for i in group])
+                live, scores = scan(columns, vectors[group], lambda least, greatest, b=bottom, t=top: (greatest >= b) & (least <= t), reach)
+                for i, its_scores in zip(group, scores, strict=True):
+                    anchor = int(anchor_ids[i])
+                    different = np.flatnonzero((labels[live] != anchor_labels[i]) & (ids[live] != anchor))
+                    others, its_scores = ids[live[different]], its_scores[different]
+                    for number, low, high in windows[i]:
+                        fits = np.flatnonzero((its_scores >= low) & (its_scores <= high))
+                        found += [(anchor, number, int(others[k]), int(its_scores[k])) for k in fits[_best(others[fits], its_scores[fits], most)]]
         return pa.Table.from_arrays([pa.array(c, pa.int64()) for c in (zip(*found, strict=True) if found else ([], [], [], []))], ["anchor", "number", "other", "score"])
 
     return work

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,6 +46,25 @@ def test_negatives_equal_a_plain_search(spark, monkeypatch):
     assert set(map(tuple, found)) == plain_negatives(rows, 10)
 
 
+def test_anchors_are_scanned_together(monkeypatch):
+    scanned = []
+    scan = hard_negatives.scan
+    monkeypatch.setattr(hard_negatives, "scan", lambda *given: scanned.append(1) or scan(*given))
+    # The larger scores don't fit a float; ids repeat, also those of anchors.
+    for size in (100, 2**29):
+        vectors = np.random.default_rng(5).integers(-size, size, (90, 20))
+        ids, labels = np.arange(90) % 80, np.arange(90) % 80 % 2
+        rows = pa.table({"id": ids, "label": labels, "vector": list(vectors)})
+        found = hard_negatives._nearest_alike(3)(rows, rows.slice(0, 30)).to_pylist()
+        want = []
+        for anchor in range(30):
+            scores = [(-sum(int(a) * int(b) for a, b in zip(vectors[anchor], v, strict=True)), int(i)) for i, v in zip(ids, vectors, strict=True) if i != anchor and i % 2 == anchor % 2]
+            want += [(anchor, i, -score) for score, i in sorted(scores)[:3]]
+        assert sorted(tuple(f.values()) for f in found) == sorted(want)
+    # Fifteen anchors have each label.
+    assert len(scanned) == 4
+
+
 def plain_neighbours(rows: list[tuple], step: int, most: int) -> dict[int, list[int]]:
     ids, vectors = np.array([r[0] for r in rows]), np.array([r[1] for r in rows], dtype=np.float64)
     found = {}
