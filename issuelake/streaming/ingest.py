@@ -59,14 +59,15 @@ def start_pr_ingest(
 
     def upsert(rows: DataFrame, batch_id: int) -> None:
         rows = rows.persist()
+        accepted = silver.silver_pull_requests(rows).persist()
         try:
-            accepted = silver.silver_pull_requests(rows)
             merge_current(rows.sparkSession, f"{table_root}/current", accepted, schemas.SILVER_PULL_REQUESTS, silver.PR_TIE_BREAK)
             rejected = silver.prepare_pull_requests(rows).where(F.col("reject_reason").isNotNull()).select(
                 "export_day", "export_file", "id", "number", "raw_created_at", F.col("reject_reason").alias("reason")
             )
             rejected.write.mode("overwrite").parquet(_batch_folder(f"{table_root}/quarantine", batch_id))
         finally:
+            accepted.unpersist()
             rows.unpersist()
 
     writer = source.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from builders import PR_SCHEMA, pr, prs_df
 
+from issuelake import schemas
 from issuelake.plans import batch, gold, silver
 from issuelake.streaming import ingest
 
@@ -61,3 +62,36 @@ def test_label_counts_and_hourly_activity(spark, tmp_path):
     # PRs 1 and 2, plus PR 3 whose missing title does not matter here; the resend of PR 2 counts once.
     assert ("2024-03-01T10:00:00", 3, 3) in hourly
     assert ("2024-02-28T10:00:00", 1, 1) in hourly
+
+
+def test_accepted_rows_of_a_batch_are_computed_once(spark, tmp_path, monkeypatch):
+    kept = []
+    merge = ingest.merge_current
+
+    def watched(session, root, incoming, *more):
+        kept.append(incoming.storageLevel.useMemory)
+        merge(session, root, incoming, *more)
+
+    monkeypatch.setattr(ingest, "merge_current", watched)
+    folder, root = str(tmp_path / "in"), str(tmp_path / "current")
+    prs_df(spark, ROWS).coalesce(1).write.parquet(folder)
+    ingest.start_pr_ingest(_stream(spark, folder), root, f"{root}/_checkpoint").awaitTermination()
+    # The merge uses them twice.
+    assert kept == [True]
+    assert ingest.read_current_prs(spark, root).count() == 2
+
+
+def test_current_table_is_listed_by_few_tasks(spark, tmp_path):
+    root = str(tmp_path / "current")
+    rows = silver.silver_pull_requests(prs_df(spark, [pr("2024-03-01", n * batch.NEIGHBOURS) for n in range(1, 80)]))
+    batch.merge_current(spark, root, rows, schemas.SILVER_PULL_REQUESTS)
+    context = spark.sparkContext
+    context.setJobGroup("current-listing", "")
+    try:
+        found = batch.read_current(spark, root, schemas.SILVER_PULL_REQUESTS)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    status = context.statusTracker()
+    stages = [status.getStageInfo(s) for job in status.getJobIdsForGroup("current-listing") for s in status.getJobInfo(job).stageIds]
+    assert stages and max(s.numTasks for s in stages) <= 4 * context.defaultParallelism
+    assert found.count() == 79
